@@ -11,11 +11,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from perpscope.operators import fill_reports as V
+from perpscope.operators import leaderboards as L
+from perpscope.operators import positions as D
 from perpscope.operators import profiles as P
+from perpscope.operators import reports as RP
 from perpscope.operators import rollups as R
+from perpscope.operators import signals as S
+from perpscope.operators import summaries as SU
 from perpscope.session import new_run_dir
 from perpscope.sources.tables import read_fills
 
+# Default clock for time-relative reports: the end of the data span
+# (2026-03-16T00:00:00Z), in epoch milliseconds.
+DEFAULT_AS_OF = 1773619200000
+
 
 # Building blocks shared by the jobs -----------------------------------------
 
@@ -72,5 +82,352 @@ def trader_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_traders_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Traders, volume, PnL, mean Sharpe and maker share per class."""
-    from perpscope.operators import summaries as S
-    return S.top_traders_by_type(profiles_of(spark, folder))
+    return SU.top_traders_by_type(profiles_of(spark, folder))
+
+
+def trader_type_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return SU.trader_type_stats(profiles_of(spark, folder))
+
+
+def dataset_stats(spark: SparkSession, folder: str) -> DataFrame:
+    fills = fills_of(spark, folder)
+    return SU.dataset_stats(R.trader_daily(fills), R.coin_daily(fills))
+
+
+def maker_taker_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return SU.maker_taker_stats(daily_of(spark, folder))
+
+
+def smart_money_users(spark: SparkSession, folder: str) -> DataFrame:
+    return smart_users_of(spark, folder)
+
+
+def sharpe_population(spark: SparkSession, folder: str) -> DataFrame:
+    return P.sharpe_population(daily_of(spark, folder))
+
+
+# Leaderboards -----------------------------------------------------------------
+
+def top_traders(spark: SparkSession, folder: str) -> DataFrame:
+    return L.top_traders(profiles_of(spark, folder))
+
+
+def worst_traders(spark: SparkSession, folder: str) -> DataFrame:
+    return L.worst_traders(profiles_of(spark, folder))
+
+
+def top_winners(spark: SparkSession, folder: str) -> DataFrame:
+    return L.top_winners(profiles_of(spark, folder))
+
+
+def top_losers(spark: SparkSession, folder: str) -> DataFrame:
+    return L.top_losers(profiles_of(spark, folder))
+
+
+def most_active(spark: SparkSession, folder: str) -> DataFrame:
+    return L.most_active(profiles_of(spark, folder))
+
+
+def high_edge(spark: SparkSession, folder: str) -> DataFrame:
+    return L.high_edge(profiles_of(spark, folder))
+
+
+def top_hft(spark: SparkSession, folder: str) -> DataFrame:
+    return L.top_hft(profiles_of(spark, folder))
+
+
+def hft_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return L.hft_summary(L.top_hft(profiles_of(spark, folder)))
+
+
+def top_smart(spark: SparkSession, folder: str) -> DataFrame:
+    return L.top_smart(profiles_of(spark, folder))
+
+
+def smart_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return L.smart_summary(L.top_smart(profiles_of(spark, folder)))
+
+
+def top_liquidators(spark: SparkSession, folder: str) -> DataFrame:
+    return L.top_liquidators(profiles_of(spark, folder))
+
+
+def high_win_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return L.high_win_rate(profiles_of(spark, folder))
+
+
+def best_sharpe(spark: SparkSession, folder: str) -> DataFrame:
+    return L.best_sharpe(profiles_of(spark, folder))
+
+
+def profitable_by_sharpe(spark: SparkSession, folder: str) -> DataFrame:
+    return L.profitable_by_sharpe(profiles_of(spark, folder))
+
+
+def fee_destroyed(spark: SparkSession, folder: str) -> DataFrame:
+    return L.fee_destroyed(profiles_of(spark, folder))
+
+
+def top_twap_users(spark: SparkSession, folder: str) -> DataFrame:
+    return L.top_twap_users(profiles_of(spark, folder))
+
+
+def consistency(spark: SparkSession, folder: str) -> DataFrame:
+    daily = daily_of(spark, folder)
+    return L.consistency(daily, P.trader_profiles(daily))
+
+
+# Reports over profiles ----------------------------------------------------------
+
+def overview(spark: SparkSession, folder: str) -> DataFrame:
+    return RP.overview(profiles_of(spark, folder))
+
+
+def time_range(spark: SparkSession, folder: str) -> DataFrame:
+    return RP.time_range(profiles_of(spark, folder))
+
+
+def dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    return RP.dashboard(profiles_of(spark, folder))
+
+
+def type_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    return RP.type_breakdown(profiles_of(spark, folder))
+
+
+def pnl_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    return RP.pnl_by_type(profiles_of(spark, folder))
+
+
+def edge_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return RP.edge_distribution(profiles_of(spark, folder))
+
+
+def edge_points(spark: SparkSession, folder: str) -> DataFrame:
+    return RP.edge_points(profiles_of(spark, folder))
+
+
+def sharpe_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    return RP.sharpe_by_type(profiles_of(spark, folder))
+
+
+def fee_efficiency(spark: SparkSession, folder: str) -> DataFrame:
+    return RP.fee_efficiency(profiles_of(spark, folder))
+
+
+def twap_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    return RP.twap_by_type(profiles_of(spark, folder))
+
+
+def position_size_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    return RP.position_size_by_type(profiles_of(spark, folder))
+
+
+def active_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return RP.active_summary(profiles_of(spark, folder))
+
+
+def pnl_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return RP.pnl_percentiles(profiles_of(spark, folder))
+
+
+def approx_pnl_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return RP.approx_pnl_percentiles(profiles_of(spark, folder))
+
+
+def pnl_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    return RP.pnl_buckets(profiles_of(spark, folder))
+
+
+def pnl_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return RP.pnl_histogram(profiles_of(spark, folder))
+
+
+def maker_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    return RP.maker_buckets(profiles_of(spark, folder))
+
+
+def win_rate_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    return RP.win_rate_buckets(profiles_of(spark, folder))
+
+
+# Market reports over the rollups --------------------------------------------------
+
+def top_coins(spark: SparkSession, folder: str) -> DataFrame:
+    return RP.top_coins(R.coin_daily(fills_of(spark, folder)))
+
+
+def coin_liquidations(spark: SparkSession, folder: str) -> DataFrame:
+    return RP.coin_liquidations(R.coin_daily(fills_of(spark, folder)))
+
+
+def top_builders(spark: SparkSession, folder: str) -> DataFrame:
+    return RP.top_builders(R.builder_daily(fills_of(spark, folder)))
+
+
+def daily_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return RP.daily_trend(daily_of(spark, folder))
+
+
+def daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return RP.daily_summary(RP.daily_trend(daily_of(spark, folder)))
+
+
+def cumulative_pnl(spark: SparkSession, folder: str) -> DataFrame:
+    return RP.cumulative_pnl(RP.daily_trend(daily_of(spark, folder)))
+
+
+# Reports straight from fills ------------------------------------------------------
+
+def volume_by_trader(spark: SparkSession, folder: str) -> DataFrame:
+    return V.volume_by_trader(fills_of(spark, folder))
+
+
+def pnl_by_trader(spark: SparkSession, folder: str) -> DataFrame:
+    return V.pnl_by_trader(fills_of(spark, folder))
+
+
+def maker_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    return V.maker_ratio(fills_of(spark, folder))
+
+
+def close_win_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return V.close_win_rate(fills_of(spark, folder))
+
+
+def volume_by_coin(spark: SparkSession, folder: str) -> DataFrame:
+    return V.volume_by_coin(fills_of(spark, folder))
+
+
+def quick_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return V.quick_profile(fills_of(spark, folder))
+
+
+def fills_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return V.fills_summary(fills_of(spark, folder))
+
+
+def direction_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return V.direction_counts(fills_of(spark, folder))
+
+
+def audit_sample(spark: SparkSession, folder: str) -> DataFrame:
+    return V.audit_sample(fills_of(spark, folder))
+
+
+def trade_pair(spark: SparkSession, folder: str) -> DataFrame:
+    fills = fills_of(spark, folder)
+    return V.trade_pair(fills, V.audit_sample(fills))
+
+
+# Positions and trades ---------------------------------------------------------------
+
+def lifetime_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return D.lifetime_stats(fills_of(spark, folder))
+
+
+def daily_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return D.daily_stats(fills_of(spark, folder))
+
+
+def closed_trades(spark: SparkSession, folder: str) -> DataFrame:
+    return D.closed_trades(fills_of(spark, folder))
+
+
+def trade_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return D.trade_metrics(D.closed_trades(fills_of(spark, folder)))
+
+
+def turnover(spark: SparkSession, folder: str) -> DataFrame:
+    return D.turnover(fills_of(spark, folder))
+
+
+def net_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    return D.net_exposure(fills_of(spark, folder))
+
+
+def max_drawdown(spark: SparkSession, folder: str) -> DataFrame:
+    return D.max_drawdown(daily_of(spark, folder))
+
+
+def _behaviour_inputs(spark: SparkSession, folder: str):
+    fills = fills_of(spark, folder)
+    return (P.trader_profiles(R.trader_daily(fills)), D.turnover(fills),
+            D.trade_metrics(D.closed_trades(fills)))
+
+
+def classify_behaviour(spark: SparkSession, folder: str) -> DataFrame:
+    return D.classify_behaviour(*_behaviour_inputs(spark, folder))
+
+
+def classify_strict(spark: SparkSession, folder: str) -> DataFrame:
+    return D.classify_strict(*_behaviour_inputs(spark, folder))
+
+
+# Smart money and screens -------------------------------------------------------------
+
+def smart_positions_of(spark: SparkSession, folder: str) -> DataFrame:
+    fills = fills_of(spark, folder)
+    users = P.smart_money_users(P.trader_profiles(R.trader_daily(fills)))
+    return S.smart_money_positions(fills, users)
+
+
+def smart_money_positions(spark: SparkSession, folder: str) -> DataFrame:
+    return smart_positions_of(spark, folder)
+
+
+def smart_money_daily(spark: SparkSession, folder: str) -> DataFrame:
+    daily = daily_of(spark, folder)
+    return S.smart_money_daily(daily, P.smart_money_users(P.trader_profiles(daily)))
+
+
+def smart_money_watchlist(spark: SparkSession, folder: str) -> DataFrame:
+    return S.smart_money_watchlist(profiles_of(spark, folder))
+
+
+def smart_money_by_coin(spark: SparkSession, folder: str) -> DataFrame:
+    return S.smart_money_by_coin(smart_positions_of(spark, folder))
+
+
+def recent_smart_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return S.recent_smart_activity(smart_positions_of(spark, folder))
+
+
+def whale_positions(spark: SparkSession, folder: str) -> DataFrame:
+    return S.whale_positions(smart_positions_of(spark, folder))
+
+
+def smart_money_zscore(spark: SparkSession, folder: str) -> DataFrame:
+    return S.smart_money_zscore(smart_positions_of(spark, folder))
+
+
+def conviction_signals(spark: SparkSession, folder: str) -> DataFrame:
+    return S.conviction_signals(S.smart_money_zscore(smart_positions_of(spark, folder)))
+
+
+def fresh_wallets(spark: SparkSession, folder: str) -> DataFrame:
+    return S.fresh_wallets(profiles_of(spark, folder))
+
+
+def liquidation_events(spark: SparkSession, folder: str) -> DataFrame:
+    return S.liquidation_events(fills_of(spark, folder)).drop("_raw")
+
+
+def recent_liquidations(spark: SparkSession, folder: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    return S.recent_liquidations(fills_of(spark, folder), as_of)
+
+
+def confluence_alerts(spark: SparkSession, folder: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    fills = fills_of(spark, folder)
+    users = P.smart_money_users(P.trader_profiles(R.trader_daily(fills)))
+    return S.confluence_alerts(fills, users, as_of)
+
+
+def fresh_wallet_flow(spark: SparkSession, folder: str) -> DataFrame:
+    fills = fills_of(spark, folder)
+    return S.fresh_wallet_flow(fills, R.coin_daily(fills))
+
+
+def retail_extremes(spark: SparkSession, folder: str) -> DataFrame:
+    fills = fills_of(spark, folder)
+    return S.retail_extremes(fills, P.trader_profiles(R.trader_daily(fills)))
