@@ -11,6 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from perpscope.operators import clustering as M
+from perpscope.operators import enrich as E
 from perpscope.operators import fill_reports as V
 from perpscope.operators import leaderboards as L
 from perpscope.operators import positions as D
@@ -19,8 +23,10 @@ from perpscope.operators import reports as RP
 from perpscope.operators import rollups as R
 from perpscope.operators import signals as S
 from perpscope.operators import summaries as SU
+from perpscope.plans import adhoc, archive_profiles, refresh, screening
 from perpscope.session import new_run_dir
-from perpscope.sources.tables import read_fills
+from perpscope.sources import archive, blocks, explorer, fill_store, ledger
+from perpscope.sources.tables import read_fills, read_raw_fills, read_table
 
 # Default clock for time-relative reports: the end of the data span
 # (2026-03-16T00:00:00Z), in epoch milliseconds.
@@ -431,3 +437,179 @@ def fresh_wallet_flow(spark: SparkSession, folder: str) -> DataFrame:
 def retail_extremes(spark: SparkSession, folder: str) -> DataFrame:
     fills = fills_of(spark, folder)
     return S.retail_extremes(fills, P.trader_profiles(R.trader_daily(fills)))
+
+
+# Enrichment and approximate rollups ------------------------------------------------
+
+def fill_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+    return E.fill_enrichment(fills_of(spark, folder))
+
+
+def approx_daily_coin_traders(spark: SparkSession, folder: str) -> DataFrame:
+    return E.approx_daily_coin_traders(fills_of(spark, folder))
+
+
+# Archive, explorer and loading ------------------------------------------------------
+
+def archive_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    return archive.archive_catalog(read_table(spark, folder, "archive_files"))
+
+
+def archive_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return archive.archive_coverage(archive.archive_catalog(read_table(spark, folder, "archive_files")))
+
+
+def block_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return explorer.block_summary(read_table(spark, folder, "explorer_blocks"))
+
+
+def action_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return explorer.action_counts(read_table(spark, folder, "explorer_blocks"))
+
+
+def ingest_block_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode archive lines; invalid lines go to a quarantine table and the
+    fills are staged by file date and hour, then read back."""
+    root = new_run_dir(spark, "ingest")
+    parsed = blocks.parse_blocks(blocks.distinct_lines(read_table(spark, folder, "block_lines")))
+    blocks.quarantine(parsed).write.mode("overwrite").parquet(f"{root}/quarantine")
+    fills = blocks.block_fills(parsed)
+    blocks.write_staged(fills, f"{root}/staged")
+    return spark.read.schema(blocks.with_file_hour(fills).schema).parquet(f"{root}/staged") \
+                .select(*blocks.STAGED_FILL_COLUMNS)
+
+
+def load_pending_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load archive files missing from the ledger; the ledger starts as a
+    copy of the folder's load_progress table."""
+    root = new_run_dir(spark, "load")
+    read_table(spark, folder, "load_progress").select("file_id", "rows_loaded", "loaded_at") \
+        .write.mode("overwrite").parquet(f"{root}/ledger")
+    catalog = archive.archive_catalog(read_table(spark, folder, "archive_files"))
+    return ledger.load_pending_files(spark, catalog, read_table(spark, folder, "block_lines"),
+                                     f"{root}/ledger", f"{root}/fills", f"{root}/report")
+
+
+def write_fill_table(spark: SparkSession, folder: str) -> DataFrame:
+    path = new_run_dir(spark, "fill_table")
+    fill_store.write_fill_table(read_raw_fills(spark, folder), path)
+    return fill_store.read_fill_table(spark, path)
+
+
+def read_fills_range(spark: SparkSession, folder: str, start_date: str | None = None,
+                     end_date: str | None = None) -> DataFrame:
+    """Distinct fills of a UTC date range, read from the day-partitioned
+    fill table (written first from the folder's raw fills)."""
+    path = new_run_dir(spark, "fill_table")
+    fill_store.write_fill_table(read_raw_fills(spark, folder), path)
+    cols = ["tid", "side", "time", "user_address", "coin", "px", "sz", "dir", "closed_pnl", "fee", "crossed"]
+    return fill_store.read_fills_range(spark, path, start_date, end_date).select(*cols)
+
+
+def profiles_from_archive(spark: SparkSession, folder: str) -> DataFrame:
+    return archive_profiles.profiles_from_archive(
+        spark, read_table(spark, folder, "block_lines"), new_run_dir(spark, "archive_profiles"))
+
+
+# Refresh and snapshots -----------------------------------------------------------------
+
+def refresh_recent_rollups(spark: SparkSession, folder: str, as_of: int = DEFAULT_AS_OF,
+                           lookback_days: int | None = 7) -> DataFrame:
+    """Build the stored rollups from all fills, then refresh the window days
+    as of ``as_of`` and return the refreshed trader rows."""
+    root = new_run_dir(spark, "rollups")
+    store = {n: f"{root}/{n}" for n in ("trader_daily", "coin_daily", "builder_daily")}
+    fills = fills_of(spark, folder)
+    refresh.refresh_rollups(fills, store, as_of=2**62, lookback_days=None, lag_ms=0)
+    refresh.refresh_rollups(fills, store, as_of=as_of, lookback_days=lookback_days)
+    like = R.report(R.trader_daily(fills))
+    stored = refresh.read_rollup(spark, store["trader_daily"], like)
+    return refresh.window_days(stored, as_of, lookback_days).select(*refresh.REFRESH_COLUMNS)
+
+
+def refresh_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh.refresh_snapshots(spark, fills_of(spark, folder), new_run_dir(spark, "snapshots"))
+
+
+# Screening ---------------------------------------------------------------------------
+
+def new_smart_money_screen(spark: SparkSession, folder: str) -> DataFrame:
+    """Screen the watchlist and write the records as JSON lines."""
+    watch = S.smart_money_watchlist(profiles_of(spark, folder))
+    screen = screening.new_smart_money_screen(watch, read_table(spark, folder, "wallet_history"))
+    path = new_run_dir(spark, "screen")
+    screening.write_jsonl(screen, path)
+    return spark.read.schema(screen.schema).json(path).select(*screening.SCREEN_COLUMNS)
+
+
+def capital_efficient_new(spark: SparkSession, folder: str) -> DataFrame:
+    watch = S.smart_money_watchlist(profiles_of(spark, folder))
+    screen = screening.new_smart_money_screen(watch, read_table(spark, folder, "wallet_history"))
+    return screening.capital_efficient_new(screen)
+
+
+# Ad hoc SQL -----------------------------------------------------------------------------
+
+DEFAULT_AD_HOC_SQL = """
+SELECT p.trader_type, COUNT(*) AS traders, SUM(p.total_volume) AS volume,
+       SUM(p.net_pnl) AS net_pnl, COUNT(DISTINCT d.day) AS active_days
+FROM trader_profiles p JOIN trader_daily d ON p.user_address = d.user_address
+GROUP BY p.trader_type
+"""
+
+
+def ad_hoc_sql(spark: SparkSession, folder: str, sql: str = DEFAULT_AD_HOC_SQL) -> DataFrame:
+    adhoc.register_views(spark, folder)
+    return adhoc.query(spark, sql)
+
+
+# Clustering and statistics -----------------------------------------------------------------
+
+def _standardized(spark: SparkSession, folder: str) -> DataFrame:
+    """Standardized features, written once so every k-means run and every
+    report on the labels reads the same stored rows."""
+    path = new_run_dir(spark, "features")
+    M.standardize(M.cluster_features(profiles_of(spark, folder))).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def cluster_features(spark: SparkSession, folder: str) -> DataFrame:
+    return M.cluster_features(profiles_of(spark, folder))
+
+
+def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
+    return M.standardize(M.cluster_features(profiles_of(spark, folder)))
+
+
+def cluster_elbow(spark: SparkSession, folder: str) -> DataFrame:
+    return M.elbow(_standardized(spark, folder))
+
+
+def _labels(spark: SparkSession, folder: str) -> DataFrame:
+    path = new_run_dir(spark, "clusters")
+    M.cluster_traders(_standardized(spark, folder)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def trader_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return _labels(spark, folder)
+
+
+def project_2d(spark: SparkSession, folder: str) -> DataFrame:
+    return M.project_2d(_standardized(spark, folder))
+
+
+def cluster_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    return M.cluster_profiles(_labels(spark, folder), profiles_of(spark, folder))
+
+
+def interpret_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return M.interpret_clusters(M.cluster_profiles(_labels(spark, folder), profiles_of(spark, folder)))
+
+
+def cluster_pnl_box(spark: SparkSession, folder: str) -> DataFrame:
+    return M.cluster_pnl_box(_labels(spark, folder), profiles_of(spark, folder))
+
+
+def metric_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    return M.metric_correlations(profiles_of(spark, folder))
