@@ -7,6 +7,8 @@ over closing fills.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -99,7 +101,7 @@ def fills_summary(fills: DataFrame) -> DataFrame:
     return g.select(
         "fills", F.expr("fills div 2").alias("trades"), "traders", "coins",
         to_money("_v").alias("volume_raw"),
-        to_money(F.col("_v") / F.lit(2)).alias("volume_one_sided"),
+        to_money(F.col("_v").cast("decimal(36,16)") * F.lit(Decimal("0.5"))).alias("volume_one_sided"),
         "first_time", "last_time",
     )
 
@@ -133,3 +135,44 @@ def trade_pair(fills: DataFrame, trades: DataFrame) -> DataFrame:
     ids = trades.select("tid").distinct()
     return (fills.join(ids, "tid", "left_semi")
                  .select("tid", "side", "user_address", "coin", "px", "sz", "dir", "crossed"))
+
+
+# Reference SQL (DuckDB) over the raw fill table.
+def _fsql(body: str) -> str:
+    from perpscope.operators.rollups import FILL_VALUES_CTE, FILLS_CTE, sql_with
+    return sql_with([FILLS_CTE, FILL_VALUES_CTE], body)
+
+
+VOLUME_BY_TRADER_SQL = _fsql("""SELECT user_address, SUM(n)::DOUBLE / 2.0 AS volume, COUNT(*)::DOUBLE / 2.0 AS trades
+  FROM fv GROUP BY user_address ORDER BY volume DESC, user_address LIMIT 10""")
+
+PNL_BY_TRADER_SQL = _fsql("""SELECT user_address, CAST(SUM(pnl) AS DECIMAL(38,10)) AS realized_pnl,
+  CAST(SUM(fee_n) AS DECIMAL(38,10)) AS fees, CAST(SUM(pnl) - SUM(fee_n) AS DECIMAL(38,10)) AS net_pnl
+  FROM fv GROUP BY user_address ORDER BY net_pnl DESC, user_address LIMIT 10""")
+
+MAKER_RATIO_SQL = _fsql("""SELECT user_address, COUNT(*) AS total_trades,
+  COUNT(*) FILTER (WHERE NOT crossed) AS maker_trades,
+  COUNT(*) FILTER (WHERE NOT crossed) * 100.0 / COUNT(*) AS maker_pct
+  FROM fv WHERE crossed IS NOT NULL GROUP BY user_address HAVING COUNT(*) >= 10
+  ORDER BY maker_pct DESC, total_trades DESC, user_address LIMIT 10""")
+
+CLOSE_WIN_RATE_SQL = _fsql("""SELECT user_address, COUNT(*) AS total_closes, COUNT(*) FILTER (WHERE pnl > 0) AS wins,
+  COUNT(*) FILTER (WHERE pnl > 0) * 100.0 / COUNT(*) AS win_rate
+  FROM fv WHERE starts_with(dir, 'Close') GROUP BY user_address HAVING COUNT(*) >= 5
+  ORDER BY win_rate DESC, total_closes DESC, user_address LIMIT 10""")
+
+VOLUME_BY_COIN_SQL = _fsql("""SELECT coin, SUM(n)::DOUBLE / 2.0 AS volume, COUNT(*)::DOUBLE / 2.0 AS trades,
+  COUNT(DISTINCT user_address) AS unique_traders FROM fv GROUP BY coin ORDER BY volume DESC, coin LIMIT 10""")
+
+QUICK_PROFILE_SQL = _fsql("""SELECT user_address, SUM(n)::DOUBLE / 2.0 AS volume, COUNT(*)::DOUBLE / 2.0 AS trades,
+  (SUM(pnl) - SUM(fee_n))::DOUBLE AS net_pnl, COUNT(*) FILTER (WHERE NOT crossed) * 100.0 / COUNT(*) AS maker_pct,
+  CASE WHEN COUNT(*) FILTER (WHERE starts_with(dir, 'Close')) > 0
+       THEN COUNT(*) FILTER (WHERE starts_with(dir, 'Close') AND pnl > 0) * 100.0
+            / COUNT(*) FILTER (WHERE starts_with(dir, 'Close')) END AS win_rate,
+  COUNT(DISTINCT coin) AS coins_traded FROM fv GROUP BY user_address""")
+
+FILLS_SUMMARY_SQL = _fsql("""SELECT COUNT(*) AS fills, COUNT(*) // 2 AS trades, COUNT(DISTINCT user_address) AS traders,
+  COUNT(DISTINCT coin) AS coins, CAST(SUM(n) AS DECIMAL(38,10)) AS volume_raw,
+  CAST(SUM(n) * CAST(0.5 AS DECIMAL(2,1)) AS DECIMAL(38,10)) AS volume_one_sided, MIN(time) AS first_time, MAX(time) AS last_time FROM fv""")
+
+DIRECTION_COUNTS_SQL = _fsql("""SELECT dir, COUNT(*) AS fills FROM fv GROUP BY dir ORDER BY fills DESC, dir NULLS FIRST""")

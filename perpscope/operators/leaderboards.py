@@ -234,3 +234,102 @@ def consistency(daily: DataFrame, p: DataFrame, min_days: int = 10,
                        "profitable_day_pct", to_money("net_pnl").alias("net_pnl"),
                        F.col("sharpe_ratio").alias("sharpe")))
     return _top(out, [F.desc("profitable_day_pct"), F.desc("net_pnl")], n)
+
+
+# Reference SQL (DuckDB) over the raw fill table, via the profile CTEs.
+def _board(where: str, order: str, n: int | None, cols: str) -> str:
+    from perpscope.operators.profiles import profile_sql
+    limit = f" LIMIT {n}" if n is not None else ""
+    return profile_sql(f"SELECT {cols} FROM prof WHERE {where} ORDER BY {order}, user_address{limit}")
+
+
+
+
+def _profile_ctes() -> list[str]:
+    from perpscope.operators.profiles import PROFILE_CTES
+    return PROFILE_CTES
+
+_TRADER_ROW_SQL = ("user_address, trader_type, total_fills AS trades, "
+                   "CAST(total_volume AS DECIMAL(38,10)) AS volume, CAST(net_pnl AS DECIMAL(38,10)) AS net_pnl, "
+                   "maker_pct * 100.0 AS maker_pct, win_rate * 100.0 AS win_rate, mtm_tv * 10000.0 AS edge_bps, "
+                   "sharpe_ratio AS sharpe")
+
+TOP_TRADERS_SQL = _board("trading_days >= 7", "net_pnl DESC", None,
+                         "user_address, trader_type, CAST(net_pnl AS DECIMAL(38,10)) AS net_pnl, "
+                         "CAST(total_volume AS DECIMAL(38,10)) AS total_volume, sharpe_ratio, win_rate, maker_pct, "
+                         "trading_days, total_fills")
+WORST_TRADERS_SQL = _board("trading_days >= 7", "net_pnl ASC", None,
+                           "user_address, trader_type, CAST(net_pnl AS DECIMAL(38,10)) AS net_pnl, "
+                           "CAST(total_volume AS DECIMAL(38,10)) AS total_volume, sharpe_ratio, win_rate, maker_pct, "
+                           "trading_days")
+TOP_WINNERS_SQL = _board("TRUE", "net_pnl DESC", 20, _TRADER_ROW_SQL)
+TOP_LOSERS_SQL = _board("TRUE", "net_pnl ASC", 20, _TRADER_ROW_SQL)
+MOST_ACTIVE_SQL = _board("TRUE", "total_volume DESC", 20, _TRADER_ROW_SQL)
+HIGH_EDGE_SQL = _board("total_volume > 100000", "mtm_tv DESC", 20,
+                       "user_address, trader_type, total_fills AS trades, "
+                       "CAST(total_volume AS DECIMAL(38,10)) AS volume, CAST(net_pnl AS DECIMAL(38,10)) AS net_pnl, "
+                       "mtm_tv * 10000.0 AS edge_bps, win_rate * 100.0 AS win_rate")
+TOP_HFT_SQL = _board("trader_type = 'HFT'", "total_volume DESC", 20,
+                     "user_address, total_fills AS trades, CAST(total_volume AS DECIMAL(38,10)) AS volume, "
+                     "CAST(net_pnl AS DECIMAL(38,10)) AS net_pnl, maker_pct * 100.0 AS maker_pct, "
+                     "mtm_tv * 10000.0 AS edge_bps, CAST(fees_paid AS DECIMAL(38,10)) AS fees")
+TOP_SMART_SQL = _board("trader_type = 'SMART_DIRECTIONAL'", "net_pnl DESC", 30,
+                       "user_address, total_fills AS trades, CAST(total_volume AS DECIMAL(38,10)) AS volume, "
+                       "CAST(net_pnl AS DECIMAL(38,10)) AS net_pnl, mtm_tv * 10000.0 AS edge_bps, "
+                       "win_rate * 100.0 AS win_rate, sharpe_ratio AS sharpe, maker_pct * 100.0 AS maker_pct")
+TOP_LIQUIDATORS_SQL = _board("trader_type = 'LIQUIDATOR'", "liquidation_volume DESC", 20,
+                             "user_address, total_fills AS trades, liquidation_fills AS liq_trades, "
+                             "liquidation_pct * 100.0 AS liq_pct, "
+                             "CAST(liquidation_volume AS DECIMAL(38,10)) AS liq_volume, "
+                             "CAST(net_pnl AS DECIMAL(38,10)) AS net_pnl")
+HIGH_WIN_RATE_SQL = _board("win_rate >= 0.6 AND total_volume > 100000", "net_pnl DESC", 20,
+                           "user_address, trader_type, total_fills AS trades, "
+                           "CAST(total_volume AS DECIMAL(38,10)) AS volume, CAST(net_pnl AS DECIMAL(38,10)) AS net_pnl, "
+                           "win_rate * 100.0 AS win_rate, mtm_tv * 10000.0 AS edge_bps")
+BEST_SHARPE_SQL = _board("sharpe_ratio IS NOT NULL AND trading_days >= 10 AND total_volume > 50000",
+                         "sharpe_ratio DESC", 20,
+                         "user_address, trader_type, trading_days AS days, total_fills AS trades, "
+                         "CAST(total_volume AS DECIMAL(38,10)) AS volume, CAST(net_pnl AS DECIMAL(38,10)) AS net_pnl, "
+                         "sharpe_ratio AS sharpe, win_rate * 100.0 AS win_rate")
+PROFITABLE_BY_SHARPE_SQL = _board("net_pnl > 0 AND trading_days >= 5", "sharpe_ratio DESC NULLS LAST", 20,
+                                  "user_address, trader_type, total_fills AS trades, "
+                                  "CAST(net_pnl AS DECIMAL(38,10)) AS net_pnl, win_rate * 100.0 AS win_rate_pct, "
+                                  "sharpe_ratio, trading_days")
+FEE_DESTROYED_SQL = _board("fees_paid > ABS(net_pnl) AND total_volume > 10000", "fees_paid DESC", 20,
+                           "user_address, trader_type, total_fills AS trades, "
+                           "CAST(total_volume AS DECIMAL(38,10)) AS volume, CAST(fees_paid AS DECIMAL(38,10)) AS fees, "
+                           "CAST(net_pnl AS DECIMAL(38,10)) AS net_pnl, "
+                           "CASE WHEN net_pnl <> 0 THEN fees_paid::DOUBLE / ABS(net_pnl)::DOUBLE * 100.0 END AS fees_pct_of_pnl")
+TOP_TWAP_USERS_SQL = _board("twap_fills > 0", "twap_volume DESC", 15,
+                            "user_address, trader_type, twap_fills, total_fills, "
+                            "twap_fills::DOUBLE / total_fills::DOUBLE * 100.0 AS twap_pct, "
+                            "CAST(twap_volume AS DECIMAL(38,10)) AS twap_volume, "
+                            "CAST(net_pnl AS DECIMAL(38,10)) AS net_pnl")
+
+
+def _summary(board_sql: str, select: str) -> str:
+    return f"SELECT {select} FROM ({board_sql}) b"
+
+
+HFT_SUMMARY_SQL = _summary(TOP_HFT_SQL, "COALESCE(SUM(trades::DOUBLE), 0) AS total_trades, "
+                           "COALESCE(SUM(volume)::DOUBLE, 0) AS total_volume, "
+                           "COALESCE(SUM(net_pnl)::DOUBLE, 0) AS total_pnl, AVG(maker_pct) AS avg_maker_pct, "
+                           "AVG(edge_bps) AS avg_edge_bps")
+SMART_SUMMARY_SQL = _summary(TOP_SMART_SQL, "COUNT(*) AS count, AVG(trades::DOUBLE) AS avg_trades, "
+                             "AVG(volume::DOUBLE) AS avg_volume, AVG(net_pnl::DOUBLE) AS avg_pnl, "
+                             "AVG(edge_bps) AS avg_edge_bps, AVG(win_rate) AS avg_win_rate, AVG(sharpe) AS avg_sharpe")
+
+
+CONSISTENCY_SQL = (
+    "WITH " + ",\n".join(_profile_ctes())
+    + """,
+dd AS (SELECT user_address, COUNT(*) AS trading_days,
+              COUNT(*) FILTER (WHERE realized_pnl > 0) AS profitable_days FROM td GROUP BY user_address),
+ds AS (SELECT *, ROUND(CAST(profitable_days AS DECIMAL(20,0)) * 100 / CAST(trading_days AS DECIMAL(20,0)), 1)::DOUBLE
+                 AS profitable_day_pct FROM dd)
+SELECT ds.user_address, prof.trader_type, ds.trading_days, ds.profitable_days, ds.profitable_day_pct,
+       CAST(prof.net_pnl AS DECIMAL(38,10)) AS net_pnl, prof.sharpe_ratio AS sharpe
+FROM ds JOIN prof ON ds.user_address = prof.user_address
+WHERE ds.trading_days >= 10 AND prof.net_pnl > 10000
+ORDER BY profitable_day_pct DESC, prof.net_pnl DESC, ds.user_address LIMIT 20
+""")

@@ -236,3 +236,77 @@ def classify_strict(profiles: DataFrame, turn: DataFrame, metrics: DataFrame) ->
              .when(_true((h >= 24) & (t <= 0.5)), F.lit("LIKELY_BASIS"))
              .otherwise(F.lit("RETAIL")))
     return x.select("user_address", kind.alias("behaviour_type"))
+
+
+# Reference SQL (DuckDB) over the raw fill table.  The position walk uses
+# the same prefix-sum identity with one window per (trader, coin).
+def _fsql(ctes: list[str], body: str) -> str:
+    from perpscope.operators.rollups import FILL_VALUES_CTE, FILLS_CTE, sql_with
+    return sql_with([FILLS_CTE, FILL_VALUES_CTE, *ctes], body)
+
+
+LIFETIME_STATS_SQL = _fsql([], """SELECT user_address, COUNT(*) AS total_trades,
+  CAST(SUM(n) AS DECIMAL(38,10)) AS total_volume, CAST(SUM(pnl) AS DECIMAL(38,10)) AS realized_pnl,
+  CAST(SUM(fee_n) AS DECIMAL(38,10)) AS fees_paid,
+  COUNT(*) FILTER (WHERE NOT crossed)::DOUBLE / COUNT(*)::DOUBLE AS maker_pct,
+  COUNT(DISTINCT coin) AS unique_coins, MIN(time) AS first_trade, MAX(time) AS last_trade
+  FROM fv GROUP BY user_address""")
+
+DAILY_STATS_SQL = _fsql(["""ds AS (SELECT user_address, time // 86400000 AS day, SUM(n) AS v, SUM(pnl) AS p,
+  COUNT(*) AS trades, COUNT(*) FILTER (WHERE NOT crossed) AS mk FROM fv GROUP BY user_address, time // 86400000)""",
+                         """top AS (SELECT user_address FROM ds GROUP BY user_address
+  ORDER BY SUM(v) DESC, user_address LIMIT 1000)"""],
+                        """SELECT ds.user_address, ds.day, CAST(v AS DECIMAL(38,10)) AS volume,
+  CAST(p AS DECIMAL(38,10)) AS pnl, trades, mk::DOUBLE / trades::DOUBLE AS maker_pct
+  FROM ds JOIN top ON ds.user_address = top.user_address""")
+
+_WALK_CTES = [
+    """st AS (SELECT user_address, coin, tid, side, time, oid, px, closed_pnl, pnl, n,
+  starts_with(dir, 'Open') IS TRUE AS is_open, starts_with(dir, 'Close') IS TRUE AS is_close,
+  CASE WHEN starts_with(dir, 'Open') THEN CAST(sz AS DECIMAL(20,8))
+       WHEN starts_with(dir, 'Close') THEN -CAST(sz AS DECIMAL(20,8)) ELSE 0 END AS d FROM fv)""",
+    """ps AS (SELECT *, SUM(d) OVER w AS s FROM st
+  WINDOW w AS (PARTITION BY user_address, coin ORDER BY time, tid, oid ROWS UNBOUNDED PRECEDING))""",
+    """pm AS (SELECT *, LEAST(0, MIN(s) OVER w) AS rmin,
+  LEAST(0, COALESCE(MIN(s) OVER (PARTITION BY user_address, coin ORDER BY time, tid, oid
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)) AS prmin FROM ps
+  WINDOW w AS (PARTITION BY user_address, coin ORDER BY time, tid, oid ROWS UNBOUNDED PRECEDING))""",
+    """pp AS (SELECT *, s - rmin AS position, s - d - prmin AS prev_position FROM pm)""",
+    """pe AS (SELECT *, MAX(CASE WHEN is_open AND prev_position = 0 THEN time END) OVER (
+  PARTITION BY user_address, coin ORDER BY time, tid, oid ROWS UNBOUNDED PRECEDING) AS entry_time FROM pp)""",
+]
+
+CLOSED_TRADES_SQL = _fsql(_WALK_CTES, """SELECT user_address, coin, tid, side, time - entry_time AS holding_period_ms,
+  CAST(pnl AS DECIMAL(38,10)) AS closed_pnl, time AS exit_time FROM pe WHERE is_close AND prev_position > 0""")
+
+TRADE_METRICS_SQL = _fsql(_WALK_CTES, """SELECT user_address, COUNT(*) AS trades,
+  COUNT(*) FILTER (WHERE pnl > 0)::DOUBLE / COUNT(*)::DOUBLE AS win_rate,
+  AVG((time - entry_time)::DOUBLE) / 3600000.0 AS avg_hold_hours,
+  CASE WHEN COALESCE(SUM(pnl) FILTER (WHERE pnl < 0), 0) = 0 THEN 'Infinity'::DOUBLE
+       ELSE COALESCE(SUM(pnl) FILTER (WHERE pnl > 0), 0)::DOUBLE / ABS(SUM(pnl) FILTER (WHERE pnl < 0))::DOUBLE END
+  AS profit_factor FROM pe WHERE is_close AND prev_position > 0 GROUP BY user_address""")
+
+_POS_NOTIONAL = "CASE WHEN is_open OR is_close THEN position::DOUBLE * CAST(px AS DECIMAL(17,8))::DOUBLE END"
+
+TURNOVER_SQL = _fsql(_WALK_CTES, f"""SELECT user_address, SUM(n)::DOUBLE AS total_volume,
+  AVG({_POS_NOTIONAL}) AS avg_position_notional,
+  CASE WHEN AVG({_POS_NOTIONAL}) <> 0 THEN SUM(n)::DOUBLE / AVG({_POS_NOTIONAL}) END AS turnover
+  FROM pe GROUP BY user_address""")
+
+NET_EXPOSURE_SQL = _fsql([], """SELECT tid, side, user_address, coin, time,
+  CAST(SUM(CASE WHEN side = 'B' THEN CAST(sz AS DECIMAL(20,8)) WHEN side = 'A' THEN -CAST(sz AS DECIMAL(20,8))
+           ELSE 0 END) OVER (PARTITION BY user_address, coin ORDER BY time, tid, oid ROWS UNBOUNDED PRECEDING)
+       AS DECIMAL(38,10)) AS exposure FROM fv""")
+
+
+
+def _max_drawdown_sql() -> str:
+    from perpscope.operators.rollups import TD_CTE
+    return _fsql([TD_CTE, """cu AS (SELECT user_address, day, SUM(realized_pnl) OVER (PARTITION BY user_address
+  ORDER BY day ROWS UNBOUNDED PRECEDING) AS cum FROM td)""", """pk AS (SELECT *, GREATEST(0, MAX(cum) OVER (
+  PARTITION BY user_address ORDER BY day ROWS UNBOUNDED PRECEDING)) AS peak FROM cu)"""],
+                 """SELECT user_address, CAST(MAX(peak - cum) AS DECIMAL(38,10)) AS max_drawdown FROM pk
+  GROUP BY user_address""")
+
+
+MAX_DRAWDOWN_SQL = _max_drawdown_sql()

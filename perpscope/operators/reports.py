@@ -357,3 +357,167 @@ def cumulative_pnl(trend: DataFrame) -> DataFrame:
     per day, so the single ordered partition stays small at any scale."""
     w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return trend.select("day", "pnl", to_money(F.sum("pnl").over(w)).alias("cumulative_pnl"))
+
+
+# Reference SQL (DuckDB) over the raw fill table, via the profile CTEs.
+def _psql(body: str) -> str:
+    from perpscope.operators.profiles import profile_sql
+    return profile_sql(body)
+
+
+def _csql(ctes: list[str], body: str) -> str:
+    from perpscope.operators.rollups import FILL_VALUES_CTE, FILLS_CTE, sql_with
+    return sql_with([FILLS_CTE, FILL_VALUES_CTE, *ctes], body)
+
+
+OVERVIEW_SQL = _psql("""SELECT SUM(total_fills)::BIGINT AS total_fills, COUNT(*) AS unique_traders,
+  MAX(unique_coins) AS unique_coins, CAST(SUM(total_volume) AS DECIMAL(38,10)) AS total_volume_usd,
+  CAST(SUM(realized_pnl) AS DECIMAL(38,10)) AS total_realized_pnl,
+  CAST(SUM(fees_paid) AS DECIMAL(38,10)) AS total_fees FROM prof""")
+
+TIME_RANGE_SQL = _psql("""SELECT MIN(first_trade_time) AS first_fill, MAX(last_trade_time) AS last_fill,
+  (MAX(last_trade_time) - MIN(first_trade_time))::DOUBLE / 86400000.0 AS days_of_data FROM prof""")
+
+DASHBOARD_SQL = _psql("""SELECT SUM(total_fills)::BIGINT AS total_fills, COUNT(*) AS total_traders,
+  MAX(unique_coins) AS total_coins, CAST(SUM(total_volume) AS DECIMAL(38,10)) AS total_volume,
+  COUNT(*) FILTER (WHERE trader_type = 'SMART_DIRECTIONAL') AS smart_traders,
+  COUNT(*) FILTER (WHERE trader_type = 'HFT') AS hft_traders,
+  COUNT(*) FILTER (WHERE trader_type = 'LIQUIDATOR') AS liquidators,
+  COUNT(*) FILTER (WHERE trader_type = 'RETAIL') AS retail_traders,
+  CAST(COALESCE(SUM(net_pnl) FILTER (WHERE net_pnl > 0), 0) AS DECIMAL(38,10)) AS total_profits,
+  CAST(COALESCE(SUM(net_pnl) FILTER (WHERE net_pnl < 0), 0) AS DECIMAL(38,10)) AS total_losses,
+  COUNT(*) FILTER (WHERE net_pnl > 0) AS profitable_traders,
+  COUNT(*) FILTER (WHERE net_pnl <= 0) AS losing_traders FROM prof""")
+
+TYPE_BREAKDOWN_SQL = _psql("""SELECT *, total_volume * 100.0 / SUM(total_volume) OVER () AS volume_share_pct FROM (
+  SELECT trader_type, COUNT(*) AS num_traders, AVG(total_fills::DOUBLE) AS avg_trades,
+    AVG(total_volume::DOUBLE) AS avg_volume, SUM(total_volume)::DOUBLE AS total_volume,
+    SUM(net_pnl)::DOUBLE AS total_pnl, AVG(net_pnl::DOUBLE) AS avg_pnl, AVG(maker_pct) * 100.0 AS avg_maker_pct,
+    AVG(win_rate) * 100.0 AS avg_win_rate, AVG(mtm_tv) * 10000.0 AS avg_edge_bps
+  FROM prof GROUP BY trader_type)""")
+
+PNL_BY_TYPE_SQL = _psql("""SELECT trader_type, COUNT(*) AS count, COUNT(*) FILTER (WHERE net_pnl > 0) AS profitable,
+  COUNT(*) FILTER (WHERE net_pnl > 0) * 100.0 / COUNT(*) AS profitable_pct, AVG(net_pnl::DOUBLE) AS avg_pnl,
+  QUANTILE_CONT(net_pnl::DOUBLE, 0.5) AS median_pnl, MIN(net_pnl::DOUBLE) AS min_pnl,
+  MAX(net_pnl::DOUBLE) AS max_pnl FROM prof GROUP BY trader_type""")
+
+EDGE_DISTRIBUTION_SQL = _psql("""SELECT trader_type, MIN(mtm_tv * 10000.0) AS min_edge_bps,
+  QUANTILE_CONT(mtm_tv * 10000.0, 0.25) AS p25_edge_bps, QUANTILE_CONT(mtm_tv * 10000.0, 0.5) AS median_edge_bps,
+  QUANTILE_CONT(mtm_tv * 10000.0, 0.75) AS p75_edge_bps, MAX(mtm_tv * 10000.0) AS max_edge_bps
+  FROM prof WHERE total_volume > 10000 AND mtm_tv IS NOT NULL GROUP BY trader_type""")
+
+EDGE_POINTS_SQL = _psql("""SELECT user_address, trader_type, mtm_tv * 10000.0 AS edge_bps,
+  CAST(net_pnl AS DECIMAL(38,10)) AS net_pnl, CAST(total_volume AS DECIMAL(38,10)) AS total_volume,
+  maker_pct * 100.0 AS maker_pct FROM prof
+  WHERE total_volume > 10000 AND ABS(mtm_tv * 10000.0) < 500 AND ABS(net_pnl) < 100000""")
+
+SHARPE_BY_TYPE_SQL = _psql("""SELECT trader_type, COUNT(*) AS traders, AVG(sharpe_ratio) AS avg_sharpe,
+  QUANTILE_CONT(sharpe_ratio, 0.5) AS median_sharpe, MAX(sharpe_ratio) AS max_sharpe
+  FROM prof WHERE sharpe_ratio IS NOT NULL AND trading_days >= 5 GROUP BY trader_type""")
+
+FEE_EFFICIENCY_SQL = _psql("""SELECT trader_type, COUNT(*) AS traders, SUM(fees_paid)::DOUBLE AS total_fees,
+  SUM(net_pnl)::DOUBLE AS total_pnl,
+  CASE WHEN SUM(net_pnl) <> 0 THEN SUM(fees_paid)::DOUBLE / ABS(SUM(net_pnl))::DOUBLE * 100.0 END AS fees_pct_of_pnl,
+  AVG(CASE WHEN total_volume <> 0 THEN fees_paid::DOUBLE * 10000.0 / total_volume::DOUBLE END) AS avg_fee_bps
+  FROM prof GROUP BY trader_type""")
+
+TWAP_BY_TYPE_SQL = _psql("""SELECT trader_type, COUNT(*) AS traders, SUM(twap_fills)::BIGINT AS twap_fills,
+  SUM(total_fills)::BIGINT AS total_fills,
+  CASE WHEN SUM(total_fills) <> 0 THEN SUM(twap_fills)::DOUBLE / SUM(total_fills)::DOUBLE * 100.0 END AS twap_pct,
+  CAST(SUM(twap_volume) AS DECIMAL(38,10)) AS twap_volume FROM prof WHERE twap_fills > 0 GROUP BY trader_type""")
+
+POSITION_SIZE_BY_TYPE_SQL = _psql("""SELECT trader_type, COUNT(*) AS traders,
+  AVG(total_volume::DOUBLE / total_fills::DOUBLE) AS mean_size,
+  QUANTILE_CONT(total_volume::DOUBLE / total_fills::DOUBLE, 0.5) AS median_size,
+  MAX(total_volume::DOUBLE / total_fills::DOUBLE) AS max_size FROM prof WHERE total_fills > 0 GROUP BY trader_type""")
+
+ACTIVE_SUMMARY_SQL = _psql("""SELECT trader_type, COUNT(*) AS traders, SUM(total_volume)::DOUBLE AS volume,
+  SUM(net_pnl)::DOUBLE AS pnl, COUNT(*) FILTER (WHERE net_pnl > 0) * 100.0 / COUNT(*) AS profitable_pct
+  FROM prof WHERE total_volume > 1000 GROUP BY ROLLUP (trader_type)""")
+
+PNL_PERCENTILES_SQL = _psql("""SELECT QUANTILE_CONT(net_pnl::DOUBLE, 0.01) AS p1, QUANTILE_CONT(net_pnl::DOUBLE, 0.10) AS p10,
+  QUANTILE_CONT(net_pnl::DOUBLE, 0.25) AS p25, QUANTILE_CONT(net_pnl::DOUBLE, 0.50) AS p50,
+  QUANTILE_CONT(net_pnl::DOUBLE, 0.75) AS p75, QUANTILE_CONT(net_pnl::DOUBLE, 0.90) AS p90,
+  QUANTILE_CONT(net_pnl::DOUBLE, 0.99) AS p99 FROM prof""")
+
+PNL_BUCKETS_SQL = _psql("""SELECT pnl_bucket, bucket_order, COUNT(*) AS traders,
+  CAST(SUM(total_volume) AS DECIMAL(38,10)) AS total_volume, CAST(SUM(net_pnl) AS DECIMAL(38,10)) AS total_pnl
+  FROM (SELECT *, CASE WHEN net_pnl >= 100000 THEN '> $100K' WHEN net_pnl >= 10000 THEN '$10K to $100K'
+                       WHEN net_pnl >= 1000 THEN '$1K to $10K' WHEN net_pnl >= 0 THEN '$0 to $1K'
+                       WHEN net_pnl >= -1000 THEN '-$1K to $0' WHEN net_pnl >= -10000 THEN '-$10K to -$1K'
+                       WHEN net_pnl >= -100000 THEN '-$100K to -$10K' ELSE '< -$100K' END AS pnl_bucket,
+               CASE WHEN net_pnl >= 100000 THEN 8 WHEN net_pnl >= 10000 THEN 7 WHEN net_pnl >= 1000 THEN 6
+                    WHEN net_pnl >= 0 THEN 5 WHEN net_pnl >= -1000 THEN 4 WHEN net_pnl >= -10000 THEN 3
+                    WHEN net_pnl >= -100000 THEN 2 ELSE 1 END AS bucket_order FROM prof)
+  GROUP BY pnl_bucket, bucket_order ORDER BY bucket_order""")
+
+PNL_HISTOGRAM_SQL = _psql(""", v AS (SELECT net_pnl::DOUBLE AS v FROM prof WHERE net_pnl BETWEEN -50000 AND 50000),
+st AS (SELECT MIN(v) AS lo, MAX(v) AS hi, QUANTILE_CONT(v, 0.5) AS median, COUNT(*) AS n,
+              (MAX(v) - MIN(v)) / 50.0 AS width FROM v),
+b AS (SELECT CASE WHEN st.width = 0 THEN 1 ELSE LEAST(FLOOR((v.v - st.lo) / st.width)::INTEGER + 1, 50) END AS bin,
+             COUNT(*) AS traders FROM v, st GROUP BY 1)
+SELECT g.bin::INTEGER AS bin, st.lo + (g.bin - 1) * st.width AS bin_lo, st.lo + g.bin * st.width AS bin_hi,
+       COALESCE(b.traders, 0)::BIGINT AS traders, st.median
+FROM range(1, 51) g(bin) CROSS JOIN st LEFT JOIN b ON b.bin = g.bin WHERE st.n > 0 ORDER BY bin""")
+
+MAKER_BUCKETS_SQL = _psql("""SELECT maker_bucket, COUNT(*) AS traders, SUM(total_volume)::DOUBLE AS total_volume,
+  SUM(net_pnl)::DOUBLE AS total_pnl, AVG(net_pnl::DOUBLE) AS avg_pnl,
+  COUNT(*) FILTER (WHERE net_pnl > 0) AS profitable_count,
+  COUNT(*) FILTER (WHERE net_pnl > 0) * 100.0 / COUNT(*) AS profitable_pct
+  FROM (SELECT *, CASE WHEN maker_pct >= 0.9 THEN '90-100%' WHEN maker_pct >= 0.7 THEN '70-90%'
+                       WHEN maker_pct >= 0.5 THEN '50-70%' WHEN maker_pct >= 0.3 THEN '30-50%' ELSE '0-30%' END
+               AS maker_bucket FROM prof) GROUP BY maker_bucket""")
+
+WIN_RATE_BUCKETS_SQL = _psql("""SELECT win_rate_bucket, COUNT(*) AS traders,
+  COUNT(*) FILTER (WHERE net_pnl > 0) AS profitable,
+  COUNT(*) FILTER (WHERE net_pnl > 0) * 100.0 / COUNT(*) AS profitable_pct, AVG(net_pnl::DOUBLE) AS avg_pnl,
+  SUM(net_pnl)::DOUBLE AS total_pnl
+  FROM (SELECT *, CASE WHEN win_rate >= 0.7 THEN '70%+' WHEN win_rate >= 0.6 THEN '60-70%'
+                       WHEN win_rate >= 0.5 THEN '50-60%' WHEN win_rate >= 0.4 THEN '40-50%' ELSE '< 40%' END
+               AS win_rate_bucket FROM prof WHERE win_rate IS NOT NULL) GROUP BY win_rate_bucket""")
+
+
+def _coin_sql(body: str) -> str:
+    from perpscope.operators.rollups import CD_CTE
+    return _csql([CD_CTE], body)
+
+
+def _builder_sql(body: str) -> str:
+    from perpscope.operators.rollups import BD_CTE
+    return _csql([BD_CTE], body)
+
+
+def _trader_sql(body: str) -> str:
+    from perpscope.operators.rollups import TD_CTE
+    return _csql([TD_CTE], body)
+
+
+TOP_COINS_SQL = _coin_sql("""SELECT coin, SUM(fill_count)::BIGINT AS fills, SUM(unique_traders)::BIGINT AS traders,
+  CAST(SUM(volume) AS DECIMAL(38,10)) AS volume, CAST(SUM(buy_volume) AS DECIMAL(38,10)) AS buy_volume,
+  CAST(SUM(sell_volume) AS DECIMAL(38,10)) AS sell_volume,
+  CASE WHEN SUM(sell_volume) <> 0 THEN SUM(buy_volume)::DOUBLE / SUM(sell_volume)::DOUBLE END AS buy_sell_ratio
+  FROM cd GROUP BY coin ORDER BY volume DESC, coin LIMIT 20""")
+
+COIN_LIQUIDATIONS_SQL = _coin_sql("""SELECT coin, SUM(liquidation_count)::BIGINT AS liquidations,
+  CAST(SUM(liquidation_volume) AS DECIMAL(38,10)) AS liq_volume, CAST(SUM(volume) AS DECIMAL(38,10)) AS total_volume,
+  CASE WHEN SUM(volume) <> 0 THEN SUM(liquidation_volume)::DOUBLE / SUM(volume)::DOUBLE * 100.0 END AS liq_pct
+  FROM cd GROUP BY coin HAVING SUM(liquidation_count) > 0 ORDER BY liq_volume DESC, coin LIMIT 20""")
+
+TOP_BUILDERS_SQL = _builder_sql("""SELECT builder, SUM(fill_count)::BIGINT AS fills,
+  SUM(unique_traders)::BIGINT AS traders, CAST(SUM(volume) AS DECIMAL(38,10)) AS volume,
+  CAST(SUM(builder_fees) AS DECIMAL(38,10)) AS builder_fees FROM bd GROUP BY builder
+  ORDER BY volume DESC, builder LIMIT 15""")
+
+_TREND = """SELECT day, CAST(make_timestamp(day * 1000) AS DATE) AS date, SUM(fill_count)::BIGINT AS fills,
+  COUNT(DISTINCT user_address) AS traders, CAST(SUM(volume) AS DECIMAL(38,10)) AS volume,
+  CAST(SUM(realized_pnl) AS DECIMAL(38,10)) AS pnl FROM td GROUP BY day"""
+
+DAILY_TREND_SQL = _trader_sql(_TREND + " ORDER BY day")
+
+DAILY_SUMMARY_SQL = _trader_sql(f"""SELECT AVG(fills::DOUBLE) AS avg_daily_fills, AVG(traders::DOUBLE) AS avg_daily_traders,
+  AVG(volume::DOUBLE) AS avg_daily_volume, MAX(volume)::DOUBLE AS max_daily_volume, SUM(pnl)::DOUBLE AS total_pnl
+  FROM ({_TREND})""")
+
+CUMULATIVE_PNL_SQL = _trader_sql(f"""SELECT day, pnl,
+  CAST(SUM(pnl) OVER (ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,10))
+  AS cumulative_pnl FROM ({_TREND})""")

@@ -232,3 +232,56 @@ SELECT day, builder, COUNT(*)::BIGINT AS fill_count,
        CAST(SUM(bfee) AS DECIMAL(38,10)) AS builder_fees
 FROM f GROUP BY day, builder
 """
+
+
+def sql_with(ctes: list[str], body: str) -> str:
+    """Join common table expressions and a final statement into one query."""
+    return "WITH " + ",\n".join(ctes) + "\n" + body
+
+
+# Building blocks of the reference SQL: distinct fills, per-fill values and
+# the daily rollups at full precision (sums not yet cast for reporting).
+FILLS_CTE = "f AS (SELECT DISTINCT ON (tid, side) * FROM perp_fills)"
+
+FILL_VALUES_CTE = """fv AS (
+  SELECT f.*, time - ((time % 86400000) + 86400000) % 86400000 AS day,
+         CAST(px AS DECIMAL(17,8)) * CAST(sz AS DECIMAL(20,8)) AS n,
+         COALESCE(TRY_CAST(closed_pnl AS DECIMAL(28,8)), 0) AS pnl,
+         COALESCE(TRY_CAST(fee AS DECIMAL(28,8)), 0) AS fee_n,
+         COALESCE(TRY_CAST(builder_fee AS DECIMAL(28,8)), 0) AS bfee
+  FROM f)"""
+
+TD_CTE = """td AS (
+  SELECT day, user_address, COUNT(*) AS fill_count, SUM(n) AS volume,
+         COUNT(DISTINCT coin) AS unique_coins, SUM(pnl) AS realized_pnl, SUM(fee_n) AS fees_paid,
+         SUM(bfee) AS builder_fees_paid,
+         COUNT(*) FILTER (WHERE crossed) AS taker_fills,
+         COUNT(*) FILTER (WHERE NOT crossed) AS maker_fills,
+         COUNT(*) FILTER (WHERE pnl > 0) AS winning_fills,
+         COUNT(*) FILTER (WHERE pnl < 0) AS losing_fills,
+         COUNT(*) FILTER (WHERE pnl <> 0) AS closing_fills,
+         COUNT(*) FILTER (WHERE starts_with(dir, 'Open Long')) AS open_long_count,
+         COUNT(*) FILTER (WHERE starts_with(dir, 'Open Short')) AS open_short_count,
+         COUNT(*) FILTER (WHERE liquidation IS NOT NULL) AS liquidation_fills,
+         COALESCE(SUM(n) FILTER (WHERE liquidation IS NOT NULL), 0) AS liquidation_volume,
+         COUNT(*) FILTER (WHERE twap_id IS NOT NULL) AS twap_fills,
+         COALESCE(SUM(n) FILTER (WHERE twap_id IS NOT NULL), 0) AS twap_volume
+  FROM fv GROUP BY day, user_address)"""
+
+CD_CTE = """cd AS (
+  SELECT day, coin, COUNT(*) AS fill_count, COUNT(DISTINCT user_address) AS unique_traders,
+         SUM(n) AS volume,
+         COALESCE(SUM(n) FILTER (WHERE starts_with(dir, 'Open Long') OR starts_with(dir, 'Close Short')), 0) AS buy_volume,
+         COALESCE(SUM(n) FILTER (WHERE starts_with(dir, 'Open Short') OR starts_with(dir, 'Close Long')), 0) AS sell_volume,
+         SUM(pnl) AS total_pnl, SUM(fee_n) AS total_fees,
+         COUNT(*) FILTER (WHERE liquidation IS NOT NULL) AS liquidation_count,
+         COALESCE(SUM(n) FILTER (WHERE liquidation IS NOT NULL), 0) AS liquidation_volume
+  FROM fv GROUP BY day, coin)"""
+
+BD_CTE = """bd AS (
+  SELECT day, COALESCE(builder, 'direct') AS builder, COUNT(*) AS fill_count,
+         COUNT(DISTINCT user_address) AS unique_traders, SUM(n) AS volume,
+         SUM(fee_n) AS total_fees, SUM(bfee) AS builder_fees
+  FROM fv GROUP BY day, COALESCE(builder, 'direct'))"""
+
+DAILY_CTES = [FILLS_CTE, FILL_VALUES_CTE, TD_CTE]

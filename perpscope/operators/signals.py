@@ -25,11 +25,12 @@ from perpscope.functions import (
 )
 from perpscope.schema import DAY_MS, HOUR_MS, RETAIL, SMART
 
-ZERO_MONEY = F.lit(0).cast("decimal(38,16)")
+def _zero16() -> F.Column:
+    return F.lit(0).cast("decimal(38,16)")
 
 
 def _sum_where(cond: Column, value: Column) -> Column:
-    return F.coalesce(F.sum(F.when(cond, value)), ZERO_MONEY)
+    return F.coalesce(F.sum(F.when(cond, value)), _zero16())
 
 
 def wallet_coin_hours(fills: DataFrame) -> DataFrame:
@@ -267,3 +268,133 @@ def whale_fills(fills: DataFrame, smart_users: DataFrame, min_notional: float =
     big = fills.filter(starts("dir", "Open") & (n > min_notional))
     return (big.join(smart_users, "user_address", "left_semi")
                .select("tid", "side", "time", "user_address", "coin", "dir", to_money(n).alias("notional")))
+
+
+# Reference SQL (DuckDB) over the raw fill table.
+def _psql(body: str) -> str:
+    from perpscope.operators.profiles import profile_sql
+    return profile_sql(body)
+
+
+_SMP = """, smp AS (
+  SELECT coin, make_timestamp((time - ((time % 3600000) + 3600000) % 3600000) * 1000) AS hour,
+         COALESCE(SUM(n) FILTER (WHERE starts_with(dir, 'Open Long')), 0) AS smart_long_volume,
+         COALESCE(SUM(n) FILTER (WHERE starts_with(dir, 'Open Short')), 0) AS smart_short_volume,
+         COUNT(DISTINCT user_address) AS smart_trader_count
+  FROM fv WHERE user_address IN (SELECT user_address FROM prof WHERE trader_type = 'SMART_DIRECTIONAL')
+  GROUP BY 1, 2)
+"""
+
+SMART_MONEY_POSITIONS_SQL = _psql(_SMP + """SELECT coin, hour, CAST(smart_long_volume AS DECIMAL(38,10)) AS smart_long_volume,
+  CAST(smart_short_volume AS DECIMAL(38,10)) AS smart_short_volume, smart_trader_count FROM smp""")
+
+SMART_MONEY_DAILY_SQL = _psql("""SELECT day, COUNT(*) AS trader_count, CAST(SUM(volume) AS DECIMAL(38,10)) AS total_volume,
+  CAST(SUM(realized_pnl) AS DECIMAL(38,10)) AS total_pnl, SUM(open_long_count)::BIGINT AS long_count,
+  SUM(open_short_count)::BIGINT AS short_count, SUM(fill_count)::BIGINT AS fill_count,
+  CASE WHEN SUM(open_long_count) + SUM(open_short_count) <> 0
+       THEN (SUM(open_long_count) - SUM(open_short_count))::DOUBLE
+            / (SUM(open_long_count) + SUM(open_short_count))::DOUBLE ELSE 0 END AS net_bias
+  FROM td WHERE user_address IN (SELECT user_address FROM prof WHERE trader_type = 'SMART_DIRECTIONAL')
+  GROUP BY day""")
+
+SMART_MONEY_WATCHLIST_SQL = _psql("""SELECT user_address, CAST(net_pnl AS DECIMAL(38,10)) AS net_pnl, sharpe_ratio,
+  win_rate, CAST(total_volume AS DECIMAL(38,10)) AS total_volume, trading_days FROM prof
+  WHERE trader_type = 'SMART_DIRECTIONAL' AND sharpe_ratio >= 1 AND trading_days >= 14
+  ORDER BY sharpe_ratio DESC, user_address""")
+
+_COIN_TOTALS = _SMP + """, ct AS (SELECT coin, SUM(smart_trader_count)::BIGINT AS smart_traders,
+  SUM(smart_long_volume) AS long_volume, SUM(smart_short_volume) AS short_volume FROM smp GROUP BY coin)
+"""
+
+SMART_MONEY_BY_COIN_SQL = _psql(_COIN_TOTALS + """SELECT coin, smart_traders,
+  CAST(long_volume + short_volume AS DECIMAL(38,10)) AS total_open_volume,
+  CAST(long_volume AS DECIMAL(38,10)) AS long_volume, CAST(short_volume AS DECIMAL(38,10)) AS short_volume,
+  CASE WHEN short_volume <> 0 THEN long_volume::DOUBLE / short_volume::DOUBLE END AS ls_ratio
+  FROM ct WHERE smart_traders >= 2 ORDER BY total_open_volume DESC, coin LIMIT 15""")
+
+RECENT_SMART_ACTIVITY_SQL = _psql(_SMP + """SELECT hour AS ts, coin, smart_trader_count AS traders,
+  CAST(smart_long_volume AS DECIMAL(38,10)) AS long_volume, CAST(smart_short_volume AS DECIMAL(38,10)) AS short_volume,
+  CAST(smart_long_volume + smart_short_volume AS DECIMAL(38,10)) AS total_volume
+  FROM smp ORDER BY hour DESC, coin LIMIT 30""")
+
+WHALE_POSITIONS_SQL = _psql(_SMP + """SELECT hour AS ts, coin, smart_trader_count AS traders,
+  CAST(smart_long_volume AS DECIMAL(38,10)) AS long_volume, CAST(smart_short_volume AS DECIMAL(38,10)) AS short_volume,
+  CAST(smart_long_volume + smart_short_volume AS DECIMAL(38,10)) AS total_notional,
+  CASE WHEN smart_long_volume > smart_short_volume THEN 'NET LONG'
+       WHEN smart_short_volume > smart_long_volume THEN 'NET SHORT' ELSE 'NEUTRAL' END AS direction
+  FROM smp WHERE CAST(smart_long_volume AS DECIMAL(38,10)) + CAST(smart_short_volume AS DECIMAL(38,10)) >= 500000
+  ORDER BY hour DESC, coin LIMIT 30""")
+
+_ZSCORE_BODY = _COIN_TOTALS + """, zs AS (SELECT ct.*, (smart_traders - m) / CASE WHEN s IS NULL OR s = 0 THEN 1 ELSE s END
+  AS trader_zscore FROM ct, (SELECT AVG(smart_traders::DOUBLE) AS m, STDDEV_SAMP(smart_traders::DOUBLE) AS s FROM ct)),
+z15 AS (SELECT coin, smart_traders, CAST(long_volume AS DECIMAL(38,10)) AS long_volume,
+  CAST(short_volume AS DECIMAL(38,10)) AS short_volume,
+  CASE WHEN short_volume <> 0 THEN long_volume::DOUBLE / short_volume::DOUBLE END AS ls_ratio, trader_zscore
+  FROM zs WHERE smart_traders >= 3 ORDER BY long_volume + short_volume DESC, coin LIMIT 15)
+"""
+
+SMART_MONEY_ZSCORE_SQL = _psql(_ZSCORE_BODY + "SELECT * FROM z15")
+
+CONVICTION_SIGNALS_SQL = _psql(_ZSCORE_BODY + """SELECT coin, smart_traders, ROUND(ls_ratio, 2) AS ls_ratio,
+  trader_zscore, CASE WHEN ROUND(ls_ratio, 2) >= 2 THEN 'BULLISH' ELSE 'BEARISH' END AS signal FROM z15
+  WHERE ls_ratio IS NOT NULL AND smart_traders >= 3 AND (ROUND(ls_ratio, 2) >= 2 OR ROUND(ls_ratio, 2) <= 0.5)""")
+
+FRESH_WALLETS_SQL = _psql("""SELECT user_address, trader_type,
+  (last_trade_time - first_trade_time)::DOUBLE / 86400000.0 AS days_active, total_fills AS trades,
+  CAST(total_volume AS DECIMAL(38,10)) AS volume, CAST(net_pnl AS DECIMAL(38,10)) AS net_pnl,
+  total_volume::DOUBLE / a AS volume_vs_avg
+  FROM prof, (SELECT AVG(total_volume::DOUBLE) AS a FROM prof)
+  WHERE (last_trade_time - first_trade_time)::DOUBLE / 86400000.0 <= 7 AND total_volume::DOUBLE > 2 * a
+  ORDER BY total_volume DESC, user_address LIMIT 20""")
+
+_LIQ_JSON = """CASE WHEN starts_with(trim(liquidation), '"') AND ends_with(trim(liquidation), '"')
+  AND length(trim(liquidation)) >= 2
+  THEN replace(substr(trim(liquidation), 2, length(trim(liquidation)) - 2), '""', '"') ELSE trim(liquidation) END"""
+
+
+def _liq_sql(where: str, tail: str, cols: str) -> str:
+    from perpscope.operators.rollups import FILL_VALUES_CTE, FILLS_CTE, sql_with
+    return sql_with([FILLS_CTE, FILL_VALUES_CTE, f"""le AS (SELECT tid, side, time, coin, user_address AS liquidator,
+  CAST(CAST(px AS DECIMAL(17,8)) AS DECIMAL(38,10)) AS price, CAST(CAST(sz AS DECIMAL(20,8)) AS DECIMAL(38,10)) AS size,
+  CAST(n AS DECIMAL(38,10)) AS notional,
+  json_extract_string(TRY_CAST({_LIQ_JSON} AS JSON), '$.liquidatedUser') AS liquidated_user,
+  json_extract_string(TRY_CAST({_LIQ_JSON} AS JSON), '$.markPx') AS mark_price,
+  json_extract_string(TRY_CAST({_LIQ_JSON} AS JSON), '$.method') AS method, liquidation AS raw
+  FROM fv WHERE liquidation IS NOT NULL)"""], f"SELECT {cols} FROM le WHERE {where} {tail}")
+
+
+LIQUIDATION_EVENTS_SQL = _liq_sql("TRUE", "ORDER BY time DESC, tid, side",
+                                  "tid, side, time, coin, liquidator, price, size, notional, liquidated_user, "
+                                  "mark_price, method")
+
+RECENT_LIQUIDATIONS_SQL = _liq_sql("time > 1773619200000 - 7 * 86400000 AND time <= 1773619200000 AND trim(raw) <> ''",
+                                   "ORDER BY time DESC, tid, side LIMIT 20",
+                                   "tid, side, time, coin, liquidator, notional, liquidated_user, method")
+
+RETAIL_EXTREMES_SQL = _psql(""", rt AS (SELECT coin,
+  COALESCE(SUM(n) FILTER (WHERE starts_with(dir, 'Open Long')), 0) AS l,
+  COALESCE(SUM(n) FILTER (WHERE starts_with(dir, 'Open Short')), 0) AS s,
+  COUNT(*) FILTER (WHERE starts_with(dir, 'Open Long') OR starts_with(dir, 'Open Short')) AS opens
+  FROM fv WHERE user_address IN (SELECT user_address FROM prof WHERE trader_type = 'RETAIL') GROUP BY coin),
+sh AS (SELECT coin, l::DOUBLE AS retail_long, s::DOUBLE AS retail_short,
+  CASE WHEN l + s <> 0 THEN l::DOUBLE / (l + s)::DOUBLE END AS long_share FROM rt WHERE opens > 0)
+SELECT coin, retail_long, retail_short, long_share,
+  CASE WHEN long_share > 0.8 THEN 'LONG' ELSE 'SHORT' END AS side
+  FROM sh WHERE long_share > 0.8 OR long_share < 1 - 0.8""")
+
+
+
+def _fresh_flow_sql() -> str:
+    from perpscope.operators.rollups import CD_CTE, FILL_VALUES_CTE, FILLS_CTE, sql_with
+    return sql_with([FILLS_CTE, FILL_VALUES_CTE, CD_CTE,
+                     "ws AS (SELECT user_address, MIN(time) AS st FROM fv GROUP BY user_address)",
+                     """fl AS (SELECT day, coin, SUM(n) AS fresh FROM fv JOIN ws USING (user_address)
+  WHERE time - st < 7 * 86400000 GROUP BY day, coin)""",
+                     """pd AS (SELECT cd.day, cd.coin, COALESCE(fl.fresh::DOUBLE, 0) AS fresh_volume FROM cd
+  LEFT JOIN fl ON cd.day = fl.day AND cd.coin = fl.coin)""",
+                     "mn AS (SELECT coin, AVG(fresh_volume) AS mean_fresh_volume FROM pd GROUP BY coin)"],
+                    """SELECT pd.day, pd.coin, fresh_volume, mean_fresh_volume, fresh_volume / mean_fresh_volume AS ratio
+  FROM pd JOIN mn ON pd.coin = mn.coin WHERE fresh_volume > 2 * mean_fresh_volume""")
+
+
+FRESH_WALLET_FLOW_SQL = _fresh_flow_sql()

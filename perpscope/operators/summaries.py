@@ -94,3 +94,49 @@ def maker_taker_rows(stats: DataFrame) -> DataFrame:
         F.struct(F.lit("Taker").alias("label"), F.col("taker_fills").alias("fills"),
                  F.col("taker_pct").alias("pct")),
     )).alias("r")).select("r.*")
+
+
+# Reference SQL (DuckDB) over the raw fill table.
+def _psql(body: str) -> str:
+    from perpscope.operators.profiles import profile_sql
+    return profile_sql(body)
+
+
+def _dsql(ctes: list[str], body: str) -> str:
+    from perpscope.operators.rollups import FILL_VALUES_CTE, FILLS_CTE, sql_with
+    return sql_with([FILLS_CTE, FILL_VALUES_CTE, *ctes], body)
+
+
+TOP_TRADERS_BY_TYPE_SQL = _psql("""SELECT trader_type, COUNT(*) AS trader_count,
+  SUM(total_volume)::DOUBLE AS total_volume, SUM(net_pnl)::DOUBLE AS total_pnl, AVG(sharpe_ratio) AS avg_sharpe,
+  AVG(maker_pct) AS avg_maker_pct FROM prof GROUP BY trader_type ORDER BY total_volume DESC, trader_type""")
+
+TRADER_TYPE_STATS_SQL = _psql("""SELECT trader_type, COUNT(*) AS trader_count, SUM(net_pnl)::DOUBLE AS total_pnl,
+  SUM(total_volume)::DOUBLE AS total_volume, AVG(sharpe_ratio) FILTER (WHERE NOT isnan(sharpe_ratio)) AS avg_sharpe,
+  AVG(win_rate) AS avg_win_rate, AVG(maker_pct) AS avg_maker_pct FROM prof GROUP BY trader_type""")
+
+
+def _dataset_stats_sql() -> str:
+    from perpscope.operators.rollups import CD_CTE, TD_CTE
+    return _dsql([TD_CTE, CD_CTE], """SELECT t.total_fills, t.total_traders, c.total_coins, t.total_volume,
+  t.total_pnl, t.total_fees, t.first_day, t.last_day,
+  (t.last_day - t.first_day)::DOUBLE / 86400000.0 AS days_of_data FROM
+  (SELECT SUM(fill_count)::BIGINT AS total_fills, COUNT(DISTINCT user_address) AS total_traders,
+          CAST(SUM(volume) AS DECIMAL(38,10)) AS total_volume, CAST(SUM(realized_pnl) AS DECIMAL(38,10)) AS total_pnl,
+          CAST(SUM(fees_paid) AS DECIMAL(38,10)) AS total_fees, MIN(day) AS first_day, MAX(day) AS last_day FROM td) t,
+  (SELECT COUNT(DISTINCT coin) AS total_coins FROM cd) c""")
+
+
+DATASET_STATS_SQL = _dataset_stats_sql()
+
+
+def _maker_taker_sql() -> str:
+    from perpscope.operators.rollups import TD_CTE
+    return _dsql([TD_CTE], """SELECT maker_fills, taker_fills, total_fills,
+  CASE WHEN total_fills <> 0 THEN ROUND(CAST(maker_fills AS DECIMAL(20,0)) * 100 / CAST(total_fills AS DECIMAL(20,0)), 2) END::DECIMAL(10,2) AS maker_pct,
+  CASE WHEN total_fills <> 0 THEN ROUND(CAST(taker_fills AS DECIMAL(20,0)) * 100 / CAST(total_fills AS DECIMAL(20,0)), 2) END::DECIMAL(10,2) AS taker_pct
+  FROM (SELECT SUM(maker_fills)::BIGINT AS maker_fills, SUM(taker_fills)::BIGINT AS taker_fills,
+               SUM(fill_count)::BIGINT AS total_fills FROM td)""")
+
+
+MAKER_TAKER_STATS_SQL = _maker_taker_sql()

@@ -23,7 +23,8 @@ from perpscope.functions import amount, day_start, notional, starts, to_money
 from perpscope.operators.rollups import BUILDER_DAILY_COLUMNS, COIN_DAILY_COLUMNS, TRADER_DAILY_COLUMNS
 from perpscope.schema import FILL_SCHEMA
 
-ZERO16 = F.lit(0).cast("decimal(38,16)")
+def _zero16() -> F.Column:
+    return F.lit(0).cast("decimal(38,16)")
 
 
 def open_fill_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -48,7 +49,7 @@ def _rollup_deltas(batch: DataFrame, batch_id: int) -> DataFrame:
     sell = starts("dir", "Open Short") | starts("dir", "Close Long")
 
     def s(cond, v=n):
-        return F.coalesce(F.sum(F.when(cond, v)), ZERO16)
+        return F.coalesce(F.sum(F.when(cond, v)), _zero16())
 
     return (batch.groupBy(day_start("time").alias("day"), "user_address", "coin",
                           F.coalesce("builder", F.lit("direct")).alias("builder"))
@@ -142,8 +143,8 @@ def stream_smart_positions(spark: SparkSession, stream: DataFrame, smart_users:
     def apply(batch: DataFrame, batch_id: int) -> None:
         hour_ms = F.col("time") - F.pmod(F.col("time"), F.lit(3_600_000))
         d = (batch.groupBy(F.col("coin"), hour_ms.alias("hour_ms"), "user_address")
-                  .agg(F.coalesce(F.sum(F.when(starts("dir", "Open Long"), n)), ZERO16).alias("_long"),
-                       F.coalesce(F.sum(F.when(starts("dir", "Open Short"), n)), ZERO16).alias("_short"))
+                  .agg(F.coalesce(F.sum(F.when(starts("dir", "Open Long"), n)), _zero16()).alias("_long"),
+                       F.coalesce(F.sum(F.when(starts("dir", "Open Short"), n)), _zero16()).alias("_short"))
                   .withColumn("batch_id", F.lit(batch_id).cast("long")))
         _overwrite_partitions(d, deltas_path, "hour_ms", "batch_id")
         touched = [r.hour_ms for r in d.select("hour_ms").distinct().collect()]
