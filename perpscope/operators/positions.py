@@ -13,7 +13,9 @@ cut into time chunks (an hour by default); each chunk runs its local window,
 a small chunk-level window carries the running sum, the running minimum and
 the open-position entry time across chunks, and the carried values join back
 to the chunk rows.  The only wide shuffle is of fills by (trader, coin,
-chunk); the chunk tables hold one row per chunk.
+chunk); the chunk tables hold one row per chunk.  The locally windowed rows
+are checkpointed once, so the chunk tables and the joins back read them
+instead of recomputing the fill pipeline for every branch.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 
 from perpscope.functions import amount, is_close, is_open, notional, px_dec, sz_dec, to_money
 from perpscope.schema import HOUR_MS
+from perpscope.session import materialize
 
 KEYS = ["user_address", "coin"]
 ORDER = ["time", "tid", "oid"]
@@ -57,8 +60,8 @@ def position_walk(fills: DataFrame, chunk_ms: int = HOUR_MS) -> DataFrame:
 
     # Pass 1: local prefix sums and minima, then carry them across chunks.
     local = base.withColumn("_ls", F.sum("_d").over(upto))
-    local = (local.withColumn("_lmin", F.min("_ls").over(upto))
-                  .withColumn("_lmin_prev", F.min("_ls").over(before)))
+    local = materialize(local.withColumn("_lmin", F.min("_ls").over(upto))
+                             .withColumn("_lmin_prev", F.min("_ls").over(before)))
     chunks = local.groupBy(*KEYS, "_chunk").agg(F.sum("_d").alias("_tot"), F.min("_ls").alias("_mn"))
     chunks = chunks.withColumn("_off", F.coalesce(F.sum("_tot").over(chunks_before),
                                                   F.lit(0).cast("decimal(30,8)")))
@@ -138,7 +141,7 @@ def net_exposure(fills: DataFrame, chunk_ms: int = HOUR_MS) -> DataFrame:
               .otherwise(F.lit(0).cast("decimal(20,8)"))
     base = _with_chunk(fills.select(*KEYS, *ORDER, "side", signed.alias("_d")), chunk_ms)
     upto, _, chunks_before = _chunk_windows()
-    local = base.withColumn("_ls", F.sum("_d").over(upto))
+    local = materialize(base.withColumn("_ls", F.sum("_d").over(upto)))
     chunks = local.groupBy(*KEYS, "_chunk").agg(F.sum("_d").alias("_tot"))
     chunks = chunks.withColumn("_off", F.coalesce(F.sum("_tot").over(chunks_before),
                                                   F.lit(0).cast("decimal(30,8)")))

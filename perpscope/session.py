@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the library relies on: UTC for every timestamp, adaptive execution
 # so shuffle partitions coalesce and skewed join partitions split at runtime.
@@ -63,3 +64,22 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never reused sub-folder of the shared folder for one run."""
     return f"{shared_dir(spark)}/perpscope/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in
+    the shared checkpoint folder.
+
+    Used where one intermediate feeds several branches of a plan (a self
+    join), so the branches read the stored rows instead of each recomputing
+    the scan and shuffles behind them.  The rows are persisted while the
+    checkpoint is written so they are computed only once; the checkpointed
+    frame keeps the partitioning and ordering of ``df``, so later joins and
+    windows on the same keys need no new shuffle.  A lost executor rereads
+    the checkpoint files rather than the original input.
+    """
+    shared_dir(df.sparkSession)
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = df.checkpoint(eager=True)
+    df.unpersist()
+    return out
