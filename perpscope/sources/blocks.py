@@ -72,10 +72,10 @@ def parse_blocks(lines: DataFrame) -> DataFrame:
                                               "columnNameOfCorruptRecord": "_corrupt"})
     trimmed = F.trim(F.col("line"))
     blank = F.coalesce(trimmed == "", F.lit(True))
-    framed = trimmed.startswith("{") & trimmed.endswith("}")
     reason = (F.when(blank, F.lit(None))
-               .when(~framed, F.lit("not a JSON object"))
-               .when(F.col("_b").isNull() | F.col("_b._corrupt").isNotNull(), F.lit("invalid JSON")))
+               .when(~trimmed.startswith("{"), F.lit("not a JSON object"))
+               .when(F.col("_b").isNull() | F.col("_b._corrupt").isNotNull() | ~trimmed.endswith("}"),
+                     F.lit("invalid JSON")))
     return (lines.withColumn("_b", parsed)
                  .withColumn("_blank", blank)
                  .withColumn("_reason", reason))
