@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import math
 import os
-import sys
 import tempfile
 from decimal import Decimal
 from pathlib import Path
@@ -14,11 +13,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-ROOT = Path(__file__).resolve().parents[1]
-if str(ROOT) not in sys.path:
-    sys.path.insert(0, str(ROOT))
-
-from perpscope.session import build_session  # noqa: E402
+from perpscope.session import build_session
 
 
 def data_root() -> Path:
