@@ -13,6 +13,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from perpscope.functions.quantiles import exact_quantiles
+
 FEATURES = ["log_volume", "maker_pct", "win_rate", "edge_bps", "net_pnl"]
 METRICS = ["fills", "volume", "pnl", "maker_pct", "win_rate", "edge", "sharpe", "fees"]
 
@@ -133,10 +135,7 @@ def cluster_pnl_box(labels: DataFrame, p: DataFrame, clip: float = 50.0) -> Data
     v = F.least(F.greatest(F.col("net_pnl").cast("double") / F.lit(1000.0), F.lit(-clip)), F.lit(clip))
     x = labels.select("user_address", "cluster").join(p.select("user_address", "net_pnl"), "user_address") \
               .select("cluster", v.alias("v"))
-    q = x.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"),
-                                 F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
-    q = q.select("cluster", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                 F.col("_q")[2].alias("q3"))
+    q = exact_quantiles(x, "v", [0.25, 0.5, 0.75], ["q1", "median", "q3"], by=["cluster"])
     iqr = F.col("q3") - F.col("q1")
     lo_fence, hi_fence = F.col("q1") - 1.5 * iqr, F.col("q3") + 1.5 * iqr
     j = x.join(F.broadcast(q), "cluster")

@@ -1,9 +1,10 @@
 """Distribution and market reports over profiles and rollups.
 
 Per-class reports group the profile table by trader class (a handful of
-groups); global reports are one-row aggregates.  Exact quantiles use
-Spark's ``percentile`` over profile rows (one value per trader, never per
-fill); ``approx_pnl_percentiles`` is the bounded-memory alternative.
+groups); global reports are one-row aggregates.  Exact quantiles come from
+a distributed rank selection (``functions.quantiles``), so no class's
+values are gathered into one task; ``approx_pnl_percentiles`` is the
+one-pass sketch alternative.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perpscope.functions import ratio, to_money, utc_date
+from perpscope.functions.quantiles import exact_quantiles
 from perpscope.schema import DAY_MS, HFT, LIQUIDATOR, RETAIL, SMART
 
 PERCENTILES = [0.01, 0.10, 0.25, 0.50, 0.75, 0.90, 0.99]
@@ -93,26 +95,27 @@ def volume_share(types: DataFrame) -> DataFrame:
 
 def pnl_by_type(p: DataFrame) -> DataFrame:
     net = _dbl("net_pnl")
-    return p.groupBy("trader_type").agg(
+    g = p.groupBy("trader_type").agg(
         F.count(F.lit(1)).alias("count"),
         F.count_if(F.col("net_pnl") > 0).alias("profitable"),
         _share_pct(F.col("net_pnl") > 0).alias("profitable_pct"),
         F.avg(net).alias("avg_pnl"),
-        F.percentile(net, 0.5).alias("median_pnl"),
         F.min(net).alias("min_pnl"),
         F.max(net).alias("max_pnl"),
     )
+    med = exact_quantiles(p, net, [0.5], ["median_pnl"], by=["trader_type"]).drop("n")
+    return g.join(med, "trader_type", "left").select(
+        "trader_type", "count", "profitable", "profitable_pct", "avg_pnl", "median_pnl", "min_pnl", "max_pnl")
 
 
 def edge_distribution(p: DataFrame, min_volume: float = 10000) -> DataFrame:
     edge = F.col("mtm_tv") * F.lit(10000.0)
-    q = F.percentile(edge, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    g = (p.filter((F.col("total_volume") > min_volume) & F.col("mtm_tv").isNotNull())
-          .groupBy("trader_type")
-          .agg(F.min(edge).alias("min_edge_bps"), q.alias("_q"), F.max(edge).alias("max_edge_bps")))
-    return g.select("trader_type", "min_edge_bps",
-                    F.col("_q")[0].alias("p25_edge_bps"), F.col("_q")[1].alias("median_edge_bps"),
-                    F.col("_q")[2].alias("p75_edge_bps"), "max_edge_bps")
+    f = p.filter((F.col("total_volume") > min_volume) & F.col("mtm_tv").isNotNull())
+    g = f.groupBy("trader_type").agg(F.min(edge).alias("min_edge_bps"), F.max(edge).alias("max_edge_bps"))
+    q = exact_quantiles(f, edge, [0.25, 0.5, 0.75], ["p25_edge_bps", "median_edge_bps", "p75_edge_bps"],
+                        by=["trader_type"]).drop("n")
+    return g.join(q, "trader_type", "left").select(
+        "trader_type", "min_edge_bps", "p25_edge_bps", "median_edge_bps", "p75_edge_bps", "max_edge_bps")
 
 
 def edge_points(p: DataFrame, min_volume: float = 10000, max_abs_edge: float = 500,
@@ -128,10 +131,12 @@ def edge_points(p: DataFrame, min_volume: float = 10000, max_abs_edge: float = 5
 
 def sharpe_by_type(p: DataFrame, min_days: int = 5) -> DataFrame:
     s = F.col("sharpe_ratio")
-    return (p.filter(s.isNotNull() & (F.col("trading_days") >= min_days))
-             .groupBy("trader_type")
-             .agg(F.count(F.lit(1)).alias("traders"), F.avg(s).alias("avg_sharpe"),
-                  F.percentile(s, 0.5).alias("median_sharpe"), F.max(s).alias("max_sharpe")))
+    f = p.filter(s.isNotNull() & (F.col("trading_days") >= min_days))
+    g = f.groupBy("trader_type").agg(F.count(F.lit(1)).alias("traders"), F.avg(s).alias("avg_sharpe"),
+                                     F.max(s).alias("max_sharpe"))
+    med = exact_quantiles(f, s, [0.5], ["median_sharpe"], by=["trader_type"]).drop("n")
+    return g.join(med, "trader_type", "left").select(
+        "trader_type", "traders", "avg_sharpe", "median_sharpe", "max_sharpe")
 
 
 def fee_efficiency(p: DataFrame) -> DataFrame:
@@ -160,10 +165,12 @@ def twap_by_type(p: DataFrame) -> DataFrame:
 
 def position_size_by_type(p: DataFrame) -> DataFrame:
     size = _dbl("total_volume") / _dbl("total_fills")
-    return (p.filter(F.col("total_fills") > 0).withColumn("_s", size)
-             .groupBy("trader_type")
-             .agg(F.count(F.lit(1)).alias("traders"), F.avg("_s").alias("mean_size"),
-                  F.percentile("_s", 0.5).alias("median_size"), F.max("_s").alias("max_size")))
+    f = p.filter(F.col("total_fills") > 0).withColumn("_s", size)
+    g = f.groupBy("trader_type").agg(F.count(F.lit(1)).alias("traders"), F.avg("_s").alias("mean_size"),
+                                     F.max("_s").alias("max_size"))
+    med = exact_quantiles(f, "_s", [0.5], ["median_size"], by=["trader_type"]).drop("n")
+    return g.join(med, "trader_type", "left").select(
+        "trader_type", "traders", "mean_size", "median_size", "max_size")
 
 
 def active_summary(p: DataFrame, min_volume: float = 1000) -> DataFrame:
@@ -179,9 +186,7 @@ def active_summary(p: DataFrame, min_volume: float = 1000) -> DataFrame:
 # Net-PnL distributions ---------------------------------------------------------
 
 def pnl_percentiles(p: DataFrame) -> DataFrame:
-    q = F.percentile(_dbl("net_pnl"), F.array(*[F.lit(x) for x in PERCENTILES]))
-    g = p.agg(q.alias("_q"))
-    return g.select(*[F.col("_q")[i].alias(n) for i, n in enumerate(PERCENTILE_NAMES)])
+    return exact_quantiles(p, _dbl("net_pnl"), PERCENTILES, PERCENTILE_NAMES).select(*PERCENTILE_NAMES)
 
 
 def approx_pnl_percentiles(p: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -234,8 +239,8 @@ def pnl_histogram(p: DataFrame, bins: int = 50, limit: float = 50000) -> DataFra
     """
     spark = p.sparkSession
     v = p.select(_dbl("net_pnl").alias("v")).filter((F.col("v") >= -limit) & (F.col("v") <= limit))
-    stats = v.agg(F.min("v").alias("lo"), F.max("v").alias("hi"),
-                  F.percentile("v", 0.5).alias("median"), F.count(F.lit(1)).alias("n"))
+    med = exact_quantiles(v, "v", [0.5], ["median"]).select("median")
+    stats = v.agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.count(F.lit(1)).alias("n")).crossJoin(med)
     stats = stats.filter(F.col("n") > 0).withColumn(
         "width", (F.col("hi") - F.col("lo")) / F.lit(float(bins)))
     raw_bin = F.floor((F.col("v") - F.col("lo")) / F.col("width")).cast("int") + F.lit(1)
