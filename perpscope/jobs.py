@@ -24,7 +24,7 @@ from perpscope.operators import rollups as R
 from perpscope.operators import signals as S
 from perpscope.operators import summaries as SU
 from perpscope.plans import adhoc, archive_profiles, refresh, screening
-from perpscope.session import new_run_dir
+from perpscope.session import materialize, new_run_dir
 from perpscope.sources import archive, blocks, explorer, fill_store, ledger
 from perpscope.sources.tables import read_fills, read_raw_fills, read_table
 
@@ -39,6 +39,26 @@ def fills_of(spark: SparkSession, folder: str) -> DataFrame:
     return read_fills(spark, folder)
 
 
+# Fill columns that the rollups, profiles, signals and positions read.
+ANALYSIS_COLUMNS = ["time", "user_address", "coin", "px", "sz", "side", "dir", "closed_pnl", "fee", "crossed",
+                    "oid", "tid", "twap_id", "builder_fee", "builder", "liquidation"]
+
+
+def shared_fills_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct fills pruned to the analysis columns, de-duplicated once and
+    checkpointed, for jobs whose plan reads the fills in several branches
+    (a profile that selects wallets plus a signal over those wallets' fills,
+    say); every branch then scans the stored rows instead of repeating the
+    scan and the de-duplication shuffle."""
+    return materialize(fills_of(spark, folder).select(*ANALYSIS_COLUMNS))
+
+
+def shared_daily_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily trader rollup, computed once and checkpointed for jobs that
+    use it in several branches."""
+    return materialize(daily_of(spark, folder))
+
+
 def daily_of(spark: SparkSession, folder: str) -> DataFrame:
     return R.trader_daily(fills_of(spark, folder))
 
@@ -96,7 +116,7 @@ def trader_type_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dataset_stats(spark: SparkSession, folder: str) -> DataFrame:
-    fills = fills_of(spark, folder)
+    fills = shared_fills_of(spark, folder)
     return SU.dataset_stats(R.trader_daily(fills), R.coin_daily(fills))
 
 
@@ -179,7 +199,7 @@ def top_twap_users(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def consistency(spark: SparkSession, folder: str) -> DataFrame:
-    daily = daily_of(spark, folder)
+    daily = shared_daily_of(spark, folder)
     return L.consistency(daily, P.trader_profiles(daily))
 
 
@@ -322,7 +342,8 @@ def audit_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trade_pair(spark: SparkSession, folder: str) -> DataFrame:
-    fills = fills_of(spark, folder)
+    fills = materialize(fills_of(spark, folder).select(
+        "tid", "side", "time", "user_address", "coin", "px", "sz", "dir", "crossed", "hash"))
     return V.trade_pair(fills, V.audit_sample(fills))
 
 
@@ -357,9 +378,10 @@ def max_drawdown(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _behaviour_inputs(spark: SparkSession, folder: str):
-    fills = fills_of(spark, folder)
-    return (P.trader_profiles(R.trader_daily(fills)), D.turnover(fills),
-            D.trade_metrics(D.closed_trades(fills)))
+    fills = shared_fills_of(spark, folder)
+    walk = D.position_walk(fills)
+    return (P.trader_profiles(R.trader_daily(fills)), D.turnover_of_walk(walk),
+            D.trade_metrics(D.trades_of_walk(walk)))
 
 
 def classify_behaviour(spark: SparkSession, folder: str) -> DataFrame:
@@ -373,7 +395,7 @@ def classify_strict(spark: SparkSession, folder: str) -> DataFrame:
 # Smart money and screens -------------------------------------------------------------
 
 def smart_positions_of(spark: SparkSession, folder: str) -> DataFrame:
-    fills = fills_of(spark, folder)
+    fills = shared_fills_of(spark, folder)
     users = P.smart_money_users(P.trader_profiles(R.trader_daily(fills)))
     return S.smart_money_positions(fills, users)
 
@@ -383,7 +405,7 @@ def smart_money_positions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def smart_money_daily(spark: SparkSession, folder: str) -> DataFrame:
-    daily = daily_of(spark, folder)
+    daily = shared_daily_of(spark, folder)
     return S.smart_money_daily(daily, P.smart_money_users(P.trader_profiles(daily)))
 
 
@@ -424,18 +446,18 @@ def recent_liquidations(spark: SparkSession, folder: str, as_of: int = DEFAULT_A
 
 
 def confluence_alerts(spark: SparkSession, folder: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
-    fills = fills_of(spark, folder)
+    fills = shared_fills_of(spark, folder)
     users = P.smart_money_users(P.trader_profiles(R.trader_daily(fills)))
     return S.confluence_alerts(fills, users, as_of)
 
 
 def fresh_wallet_flow(spark: SparkSession, folder: str) -> DataFrame:
-    fills = fills_of(spark, folder)
+    fills = shared_fills_of(spark, folder)
     return S.fresh_wallet_flow(fills, R.coin_daily(fills))
 
 
 def retail_extremes(spark: SparkSession, folder: str) -> DataFrame:
-    fills = fills_of(spark, folder)
+    fills = shared_fills_of(spark, folder)
     return S.retail_extremes(fills, P.trader_profiles(R.trader_daily(fills)))
 
 

@@ -92,7 +92,11 @@ def position_walk(fills: DataFrame, chunk_ms: int = HOUR_MS) -> DataFrame:
 def closed_trades(fills: DataFrame, chunk_ms: int = HOUR_MS) -> DataFrame:
     """One closed trade per Close fill on an open position: holding time
     since the position was opened, the close's PnL and exit time."""
-    w = position_walk(fills, chunk_ms)
+    return trades_of_walk(position_walk(fills, chunk_ms))
+
+
+def trades_of_walk(w: DataFrame) -> DataFrame:
+    """Closed trades of an already computed position walk."""
     return (w.filter(F.col("_close") & (F.col("prev_position") > 0))
              .select(*KEYS, "tid", "side",
                      (F.col("time") - F.col("entry_time")).alias("holding_period_ms"),
@@ -123,7 +127,11 @@ def trade_metrics(trades: DataFrame) -> DataFrame:
 def turnover(fills: DataFrame, chunk_ms: int = HOUR_MS) -> DataFrame:
     """Traded volume over the mean notional of the reconstructed position
     (position after each Open or Close fill times its price)."""
-    w = position_walk(fills, chunk_ms)
+    return turnover_of_walk(position_walk(fills, chunk_ms))
+
+
+def turnover_of_walk(w: DataFrame) -> DataFrame:
+    """Turnover from an already computed position walk."""
     pos_notional = F.when(F.col("_open") | F.col("_close"),
                           F.col("position").cast("double") * px_dec().cast("double"))
     g = w.groupBy("user_address").agg(
