@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from perpscope.functions import amount, day_start, notional, starts, to_money
 from perpscope.operators.rollups import BUILDER_DAILY_COLUMNS, COIN_DAILY_COLUMNS, TRADER_DAILY_COLUMNS
 from perpscope.schema import FILL_SCHEMA
+from perpscope.session import path_exists
 
 def _zero16() -> F.Column:
     return F.lit(0).cast("decimal(38,16)")
@@ -162,12 +163,55 @@ def stream_smart_positions(spark: SparkSession, stream: DataFrame, smart_users:
     return writer.start()
 
 
+SMART_POSITIONS_SCHEMA = ("coin string, hour_ms long, smart_long_volume decimal(38,10), "
+                          "smart_short_volume decimal(38,10), smart_trader_count long")
+
+
 def read_smart_positions(spark: SparkSession, store: str) -> DataFrame:
-    df = spark.read.parquet(f"{store}/smart_money_positions")
+    """The stored coin-hour table (empty when no smart fill has arrived)."""
+    path = f"{store}/smart_money_positions"
+    df = (spark.read.schema(SMART_POSITIONS_SCHEMA).parquet(path) if path_exists(spark, path)
+          else spark.createDataFrame([], SMART_POSITIONS_SCHEMA))
     return df.select("coin", F.timestamp_millis("hour_ms").alias("hour"), "smart_long_volume",
                      "smart_short_volume", "smart_trader_count")
 
 
+def read_rollup_store(spark: SparkSession, store: str, name: str) -> DataFrame:
+    """A stored streaming rollup (empty when no fill has arrived)."""
+    from perpscope.operators.rollups import report
+    empty = spark.createDataFrame([], _STORE_SCHEMAS[name])
+    like = report(empty)
+    path = f"{store}/{name}"
+    if not path_exists(spark, path):
+        return like
+    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
+
+
+_STORE_SCHEMAS = {
+    "trader_daily": ("day long, user_address string, fill_count long, volume decimal(38,16), unique_coins long, "
+                     "realized_pnl decimal(38,8), fees_paid decimal(38,8), builder_fees_paid decimal(38,8), "
+                     "taker_fills long, maker_fills long, winning_fills long, losing_fills long, "
+                     "closing_fills long, open_long_count long, open_short_count long, liquidation_fills long, "
+                     "liquidation_volume decimal(38,16), twap_fills long, twap_volume decimal(38,16)"),
+    "coin_daily": ("day long, coin string, fill_count long, unique_traders long, volume decimal(38,16), "
+                   "buy_volume decimal(38,16), sell_volume decimal(38,16), total_pnl decimal(38,8), "
+                   "total_fees decimal(38,8), liquidation_count long, liquidation_volume decimal(38,16)"),
+    "builder_daily": ("day long, builder string, fill_count long, unique_traders long, volume decimal(38,16), "
+                      "total_fees decimal(38,8), builder_fees decimal(38,8)"),
+}
+
+
+ALERT_SCHEMA = ("tid long, side string, time long, user_address string, coin string, dir string, "
+                "notional decimal(38,10)")
+
+
+def read_alerts(spark: SparkSession, sink: str) -> DataFrame:
+    """Alerts written by the whale-alert stream (empty when none fired)."""
+    if not path_exists(spark, sink):
+        return spark.createDataFrame([], ALERT_SCHEMA)
+    return spark.read.schema(ALERT_SCHEMA).parquet(sink)
+
+
 def stream_whale_alerts(stream: DataFrame, smart_users: DataFrame, sink: str, checkpoint: str,
                         min_notional: float = 1_000_000, available_now: bool = True) -> StreamingQuery:
     """Emit an alert row for every opening fill above ``min_notional`` by a
