@@ -146,9 +146,12 @@ def write_rollup(df: DataFrame, path: str) -> None:
 
     With dynamic partition overwrite only the days present in ``df`` are
     replaced, so a recomputation of recent days leaves older days intact.
-    Rows are clustered by day first so each task writes few files.
+    Rollups are keyed by (day, entity) in their first two columns; range
+    partitioning on that key gives each task an equal share of rows and a
+    contiguous run of days, so files stay few without funnelling a day into
+    one task.
     """
-    (df.repartition("day")
+    (df.repartitionByRange(df.columns[0], df.columns[1])
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy("day")

@@ -126,9 +126,9 @@ def write_staged(fills: DataFrame, path: str) -> None:
     """Stage decoded fills partitioned by file date and hour.  Partitions are
     overwritten dynamically, so decoding the same lines again rewrites the
     same hours instead of appending copies; empty input writes nothing.
-    Rows are only sorted within their tasks (an hour's lines usually sit in
-    the same input splits), so a large hour is written by several tasks
-    rather than funnelled into one."""
-    (with_file_hour(fills).sortWithinPartitions("date", "hour")
+    Range partitioning on (date, hour, line) gives tasks equal row counts:
+    small hours share a task and a large hour is split over several tasks
+    instead of being funnelled into one."""
+    (with_file_hour(fills).repartitionByRange("date", "hour", "archive_key", "line_no", "event_index")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .option("compression", "zstd").partitionBy("date", "hour").parquet(path))
