@@ -35,13 +35,16 @@ DEFAULT_AS_OF = 1773619200000
 
 # Building blocks shared by the jobs -----------------------------------------
 
-def fills_of(spark: SparkSession, folder: str) -> DataFrame:
-    return read_fills(spark, folder)
 
 
-# Fill columns that the rollups, profiles, signals and positions read.
+# Fill columns that the rollups, profiles, signals, positions and reports read.
 ANALYSIS_COLUMNS = ["time", "user_address", "coin", "px", "sz", "side", "dir", "closed_pnl", "fee", "crossed",
-                    "oid", "tid", "twap_id", "builder_fee", "builder", "liquidation"]
+                    "oid", "tid", "twap_id", "builder_fee", "builder", "liquidation", "hash"]
+
+
+def fills_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct fills pruned to the analysis columns (hash de-duplication)."""
+    return read_fills(spark, folder, ANALYSIS_COLUMNS)
 
 
 def shared_fills_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +53,7 @@ def shared_fills_of(spark: SparkSession, folder: str) -> DataFrame:
     (a profile that selects wallets plus a signal over those wallets' fills,
     say); every branch then scans the stored rows instead of repeating the
     scan and the de-duplication shuffle."""
-    return materialize(fills_of(spark, folder).select(*ANALYSIS_COLUMNS))
+    return materialize(fills_of(spark, folder))
 
 
 def shared_daily_of(spark: SparkSession, folder: str) -> DataFrame:

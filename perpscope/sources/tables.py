@@ -38,6 +38,21 @@ def distinct_fills(raw: DataFrame) -> DataFrame:
     return raw.dropDuplicates(["tid", "side"])
 
 
-def read_fills(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct fills of a folder's fill table."""
-    return distinct_fills(read_raw_fills(spark, folder))
+def distinct_fill_columns(raw: DataFrame, columns: list[str]) -> DataFrame:
+    """Each fill once, keeping only ``columns`` (``tid`` and ``side`` are
+    always kept).
+
+    Copies are identical in every column, so a plain ``distinct`` over any
+    column set that contains the key keeps exactly one row per fill side.
+    Unlike ``dropDuplicates`` it runs as a hash aggregation on both sides of
+    the shuffle (no sort of every map task), and only the listed columns
+    are read from Parquet and shuffled.
+    """
+    keep = ["tid", "side", *[c for c in columns if c not in ("tid", "side")]]
+    return raw.select(*keep).distinct()
+
+
+def read_fills(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
+    """Distinct fills of a folder's fill table, optionally pruned to ``columns``."""
+    raw = read_raw_fills(spark, folder)
+    return distinct_fill_columns(raw, columns) if columns else distinct_fills(raw)
