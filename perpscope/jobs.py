@@ -63,14 +63,17 @@ def shared_daily_of(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily trader rollup at full precision."""
     return R.trader_daily(fills_of(spark, folder))
 
 
 def profiles_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Classified trader profiles at full precision."""
     return P.trader_profiles(daily_of(spark, folder))
 
 
 def smart_users_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The smart-money wallet set."""
     return P.smart_money_users(profiles_of(spark, folder))
 
 
@@ -115,93 +118,115 @@ def top_traders_by_type(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trader_type_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-class snapshot: traders, net PnL, volume, mean finite Sharpe, win rate and maker share."""
     return SU.trader_type_stats(profiles_of(spark, folder))
 
 
 def dataset_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row size and span of the data set from the trader and coin rollups."""
     fills = shared_fills_of(spark, folder)
     return SU.dataset_stats(R.trader_daily(fills), R.coin_daily(fills))
 
 
 def maker_taker_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Maker and taker fill counts with their shares of all fills."""
     return SU.maker_taker_stats(daily_of(spark, folder))
 
 
 def smart_money_users(spark: SparkSession, folder: str) -> DataFrame:
+    """The wallets classed SMART_DIRECTIONAL, the set every smart-money signal filters on."""
     return smart_users_of(spark, folder)
 
 
 def sharpe_population(spark: SparkSession, folder: str) -> DataFrame:
+    """Per trader, annualized Sharpe of daily PnL with the population deviation."""
     return P.sharpe_population(daily_of(spark, folder))
 
 
 # Leaderboards -----------------------------------------------------------------
 
 def top_traders(spark: SparkSession, folder: str) -> DataFrame:
+    """Established traders (seven or more days) from best to worst net PnL."""
     return L.top_traders(profiles_of(spark, folder))
 
 
 def worst_traders(spark: SparkSession, folder: str) -> DataFrame:
+    """Established traders (seven or more days) from worst to best net PnL."""
     return L.worst_traders(profiles_of(spark, folder))
 
 
 def top_winners(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 most profitable traders with their activity ratios."""
     return L.top_winners(profiles_of(spark, folder))
 
 
 def top_losers(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 least profitable traders with their activity ratios."""
     return L.top_losers(profiles_of(spark, folder))
 
 
 def most_active(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 traders with the most volume."""
     return L.most_active(profiles_of(spark, folder))
 
 
 def high_edge(spark: SparkSession, folder: str) -> DataFrame:
+    """Among large traders, the 20 earning the most PnL per unit of volume."""
     return L.high_edge(profiles_of(spark, folder))
 
 
 def top_hft(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 largest HFT-class traders by volume."""
     return L.top_hft(profiles_of(spark, folder))
 
 
 def hft_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals and means over the HFT board's rows."""
     return L.hft_summary(L.top_hft(profiles_of(spark, folder)))
 
 
 def top_smart(spark: SparkSession, folder: str) -> DataFrame:
+    """The 30 most profitable SMART_DIRECTIONAL traders."""
     return L.top_smart(profiles_of(spark, folder))
 
 
 def smart_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and means over the smart-trader board's rows."""
     return L.smart_summary(L.top_smart(profiles_of(spark, folder)))
 
 
 def top_liquidators(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 liquidator-class wallets with the most liquidation volume."""
     return L.top_liquidators(profiles_of(spark, folder))
 
 
 def high_win_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Large traders winning at least 60 percent of closes, by net PnL."""
     return L.high_win_rate(profiles_of(spark, folder))
 
 
 def best_sharpe(spark: SparkSession, folder: str) -> DataFrame:
+    """Established large traders with the highest Sharpe ratios."""
     return L.best_sharpe(profiles_of(spark, folder))
 
 
 def profitable_by_sharpe(spark: SparkSession, folder: str) -> DataFrame:
+    """Profitable traders of five or more days by Sharpe ratio."""
     return L.profitable_by_sharpe(profiles_of(spark, folder))
 
 
 def fee_destroyed(spark: SparkSession, folder: str) -> DataFrame:
+    """Traders whose fees outweigh their net PnL, by fees paid."""
     return L.fee_destroyed(profiles_of(spark, folder))
 
 
 def top_twap_users(spark: SparkSession, folder: str) -> DataFrame:
+    """The heaviest TWAP users and their TWAP share of fills."""
     return L.top_twap_users(profiles_of(spark, folder))
 
 
 def consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of profitable days for established profitable traders."""
     daily = shared_daily_of(spark, folder)
     return L.consistency(daily, P.trader_profiles(daily))
 
@@ -209,142 +234,176 @@ def consistency(spark: SparkSession, folder: str) -> DataFrame:
 # Reports over profiles ----------------------------------------------------------
 
 def overview(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline totals over all profiles."""
     return RP.overview(profiles_of(spark, folder))
 
 
 def time_range(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last trading day and the span between them."""
     return RP.time_range(profiles_of(spark, folder))
 
 
 def dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Twelve headline figures: totals, class counts, gross profits and losses."""
     return RP.dashboard(profiles_of(spark, folder))
 
 
 def type_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-class counts, totals, means and share of all volume."""
     return RP.type_breakdown(profiles_of(spark, folder))
 
 
 def pnl_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-class net PnL distribution: profitable share, mean, median and extremes."""
     return RP.pnl_by_type(profiles_of(spark, folder))
 
 
 def edge_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-class quartiles of edge (basis points) among traders above 10000 volume."""
     return RP.edge_distribution(profiles_of(spark, folder))
 
 
 def edge_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Edge against net PnL per trader, outliers removed, for scatter plots."""
     return RP.edge_points(profiles_of(spark, folder))
 
 
 def sharpe_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-class Sharpe statistics for traders active five or more days."""
     return RP.sharpe_by_type(profiles_of(spark, folder))
 
 
 def fee_efficiency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-class fees against net PnL and the mean fee rate in basis points."""
     return RP.fee_efficiency(profiles_of(spark, folder))
 
 
 def twap_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-class TWAP activity among TWAP users."""
     return RP.twap_by_type(profiles_of(spark, folder))
 
 
 def position_size_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-class mean, median and largest notional per fill."""
     return RP.position_size_by_type(profiles_of(spark, folder))
 
 
 def active_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Active traders overall and per class."""
     return RP.active_summary(profiles_of(spark, folder))
 
 
 def pnl_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact net PnL percentiles over all traders."""
     return RP.pnl_percentiles(profiles_of(spark, folder))
 
 
 def approx_pnl_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Net PnL percentiles from a mergeable sketch, for very large trader counts."""
     return RP.approx_pnl_percentiles(profiles_of(spark, folder))
 
 
 def pnl_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """Traders, volume and PnL in eight net-PnL ranges."""
     return RP.pnl_buckets(profiles_of(spark, folder))
 
 
 def pnl_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Equal-width histogram of net PnL within +/- 50000, with the median."""
     return RP.pnl_histogram(profiles_of(spark, folder))
 
 
 def maker_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """Traders and PnL by maker-share range."""
     return RP.maker_buckets(profiles_of(spark, folder))
 
 
 def win_rate_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """Traders and PnL by win-rate range."""
     return RP.win_rate_buckets(profiles_of(spark, folder))
 
 
 # Market reports over the rollups --------------------------------------------------
 
 def top_coins(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 coins with the most volume, with buy and sell volume."""
     return RP.top_coins(R.coin_daily(fills_of(spark, folder)))
 
 
 def coin_liquidations(spark: SparkSession, folder: str) -> DataFrame:
+    """Coins ranked by liquidated volume and its share of their volume."""
     return RP.coin_liquidations(R.coin_daily(fills_of(spark, folder)))
 
 
 def top_builders(spark: SparkSession, folder: str) -> DataFrame:
+    """The 15 front ends with the most volume."""
     return RP.top_builders(R.builder_daily(fills_of(spark, folder)))
 
 
 def daily_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Market-wide fills, traders, volume and PnL per UTC day."""
     return RP.daily_trend(daily_of(spark, folder))
 
 
 def daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Means and peak of the daily market figures."""
     return RP.daily_summary(RP.daily_trend(daily_of(spark, folder)))
 
 
 def cumulative_pnl(spark: SparkSession, folder: str) -> DataFrame:
+    """Running total of market-wide daily PnL."""
     return RP.cumulative_pnl(RP.daily_trend(daily_of(spark, folder)))
 
 
 # Reports straight from fills ------------------------------------------------------
 
 def volume_by_trader(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 traders with the most one-sided volume, straight from fills."""
     return V.volume_by_trader(fills_of(spark, folder))
 
 
 def pnl_by_trader(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 traders with the most PnL after exchange fees, straight from fills."""
     return V.pnl_by_trader(fills_of(spark, folder))
 
 
 def maker_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 traders with the highest maker share among those with 10 known fills."""
     return V.maker_ratio(fills_of(spark, folder))
 
 
 def close_win_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 traders winning the largest share of their closing fills."""
     return V.close_win_rate(fills_of(spark, folder))
 
 
 def volume_by_coin(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 coins with the most one-sided volume and their true trader counts."""
     return V.volume_by_coin(fills_of(spark, folder))
 
 
 def quick_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """A per-trader profile computed straight from fills."""
     return V.quick_profile(fills_of(spark, folder))
 
 
 def fills_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row summary of the fill table."""
     return V.fills_summary(fills_of(spark, folder))
 
 
 def direction_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Fills per direction label."""
     return V.direction_counts(fills_of(spark, folder))
 
 
 def audit_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A seeded random real-hash fill to verify by hand against an explorer."""
     return V.audit_sample(fills_of(spark, folder))
 
 
 def trade_pair(spark: SparkSession, folder: str) -> DataFrame:
+    """Both sides of the sampled trades."""
     fills = materialize(fills_of(spark, folder).select(
         "tid", "side", "time", "user_address", "coin", "px", "sz", "dir", "crossed", "hash"))
     return V.trade_pair(fills, V.audit_sample(fills))
@@ -353,30 +412,37 @@ def trade_pair(spark: SparkSession, folder: str) -> DataFrame:
 # Positions and trades ---------------------------------------------------------------
 
 def lifetime_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-trader totals with true distinct coins and exact first and last fill times."""
     return D.lifetime_stats(fills_of(spark, folder))
 
 
 def daily_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per trader and day activity for the 1000 largest traders."""
     return D.daily_stats(fills_of(spark, folder))
 
 
 def closed_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """One closed trade per close on an open reconstructed position."""
     return D.closed_trades(fills_of(spark, folder))
 
 
 def trade_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-trader trade count, win rate, holding time and profit factor."""
     return D.trade_metrics(D.closed_trades(fills_of(spark, folder)))
 
 
 def turnover(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-trader volume over mean reconstructed position notional."""
     return D.turnover(fills_of(spark, folder))
 
 
 def net_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Running signed position per trader and coin after each fill."""
     return D.net_exposure(fills_of(spark, folder))
 
 
 def max_drawdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-trader largest fall of cumulative daily PnL from its peak."""
     return D.max_drawdown(daily_of(spark, folder))
 
 
@@ -388,78 +454,95 @@ def _behaviour_inputs(spark: SparkSession, folder: str):
 
 
 def classify_behaviour(spark: SparkSession, folder: str) -> DataFrame:
+    """Behavioural class from maker share, turnover, edge, holding time and Sharpe."""
     return D.classify_behaviour(*_behaviour_inputs(spark, folder))
 
 
 def classify_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """The stricter behavioural class."""
     return D.classify_strict(*_behaviour_inputs(spark, folder))
 
 
 # Smart money and screens -------------------------------------------------------------
 
 def smart_positions_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly smart-money opening notional per coin (shared by the signal jobs)."""
     fills = shared_fills_of(spark, folder)
     users = P.smart_money_users(P.trader_profiles(R.trader_daily(fills)))
     return S.smart_money_positions(fills, users)
 
 
 def smart_money_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per coin and UTC hour, smart traders' opening long and short notional."""
     return smart_positions_of(spark, folder)
 
 
 def smart_money_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, smart traders' activity and net opening bias."""
     daily = shared_daily_of(spark, folder)
     return S.smart_money_daily(daily, P.smart_money_users(P.trader_profiles(daily)))
 
 
 def smart_money_watchlist(spark: SparkSession, folder: str) -> DataFrame:
+    """Smart traders with a long record and a Sharpe of at least 1."""
     return S.smart_money_watchlist(profiles_of(spark, folder))
 
 
 def smart_money_by_coin(spark: SparkSession, folder: str) -> DataFrame:
+    """Coins where smart money opened the most notional."""
     return S.smart_money_by_coin(smart_positions_of(spark, folder))
 
 
 def recent_smart_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest smart-money coin-hours."""
     return S.recent_smart_activity(smart_positions_of(spark, folder))
 
 
 def whale_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest coin-hours with at least 500000 smart opening notional."""
     return S.whale_positions(smart_positions_of(spark, folder))
 
 
 def smart_money_zscore(spark: SparkSession, folder: str) -> DataFrame:
+    """Per coin, how unusual its smart trader-hours are across coins."""
     return S.smart_money_zscore(smart_positions_of(spark, folder))
 
 
 def conviction_signals(spark: SparkSession, folder: str) -> DataFrame:
+    """Bullish or bearish calls where smart opening flow is one-sided."""
     return S.conviction_signals(S.smart_money_zscore(smart_positions_of(spark, folder)))
 
 
 def fresh_wallets(spark: SparkSession, folder: str) -> DataFrame:
+    """Short-lived wallets trading far above the mean volume."""
     return S.fresh_wallets(profiles_of(spark, folder))
 
 
 def liquidation_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Every liquidation fill with its parsed liquidation fields, newest first."""
     return S.liquidation_events(fills_of(spark, folder)).drop("_raw")
 
 
 def recent_liquidations(spark: SparkSession, folder: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """The latest liquidation fills of the week before ``as_of``."""
     return S.recent_liquidations(fills_of(spark, folder), as_of)
 
 
 def confluence_alerts(spark: SparkSession, folder: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Last-hour smart flow per coin with its z-score and an alert flag."""
     fills = shared_fills_of(spark, folder)
     users = P.smart_money_users(P.trader_profiles(R.trader_daily(fills)))
     return S.confluence_alerts(fills, users, as_of)
 
 
 def fresh_wallet_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """Coin-days with unusually large volume from wallets younger than a week."""
     fills = shared_fills_of(spark, folder)
     return S.fresh_wallet_flow(fills, R.coin_daily(fills))
 
 
 def retail_extremes(spark: SparkSession, folder: str) -> DataFrame:
+    """Coins where retail opening flow is one-sided beyond 80 percent."""
     fills = shared_fills_of(spark, folder)
     return S.retail_extremes(fills, P.trader_profiles(R.trader_daily(fills)))
 
@@ -467,28 +550,34 @@ def retail_extremes(spark: SparkSession, folder: str) -> DataFrame:
 # Enrichment and approximate rollups ------------------------------------------------
 
 def fill_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+    """Each fill typed: timestamp, notional, numeric PnL and fee, and flags."""
     return E.fill_enrichment(fills_of(spark, folder))
 
 
 def approx_daily_coin_traders(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and coin: fills, volume and a sketch count of traders."""
     return E.approx_daily_coin_traders(fills_of(spark, folder))
 
 
 # Archive, explorer and loading ------------------------------------------------------
 
 def archive_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive objects with their dataset, date, hour and size."""
     return archive.archive_catalog(read_table(spark, folder, "archive_files"))
 
 
 def archive_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per archive dataset: dates, days, files and bytes covered."""
     return archive.archive_coverage(archive.archive_catalog(read_table(spark, folder, "archive_files")))
 
 
 def block_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and height range of the explorer blocks."""
     return explorer.block_summary(read_table(spark, folder, "explorer_blocks"))
 
 
 def action_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Explorer actions by type."""
     return explorer.action_counts(read_table(spark, folder, "explorer_blocks"))
 
 
@@ -516,6 +605,8 @@ def load_pending_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_fill_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the distinct fills as the day-partitioned analysis table and
+    return it read back."""
     path = new_run_dir(spark, "fill_table")
     fill_store.write_fill_table(read_raw_fills(spark, folder), path)
     return fill_store.read_fill_table(spark, path)
@@ -532,6 +623,7 @@ def read_fills_range(spark: SparkSession, folder: str, start_date: str | None =
 
 
 def profiles_from_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw archive lines all the way to classified profiles, staging every step."""
     return archive_profiles.profiles_from_archive(
         spark, read_table(spark, folder, "block_lines"), new_run_dir(spark, "archive_profiles"))
 
@@ -553,6 +645,7 @@ def refresh_recent_rollups(spark: SparkSession, folder: str, as_of: int = DEFAUL
 
 
 def refresh_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the six dependent snapshots in order and report their rows."""
     return refresh.refresh_snapshots(spark, fills_of(spark, folder), new_run_dir(spark, "snapshots"))
 
 
@@ -568,6 +661,7 @@ def new_smart_money_screen(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def capital_efficient_new(spark: SparkSession, folder: str) -> DataFrame:
+    """The new screened wallets with the least volume."""
     watch = S.smart_money_watchlist(profiles_of(spark, folder))
     screen = screening.new_smart_money_screen(watch, read_table(spark, folder, "wallet_history"))
     return screening.capital_efficient_new(screen)
@@ -584,6 +678,7 @@ GROUP BY p.trader_type
 
 
 def ad_hoc_sql(spark: SparkSession, folder: str, sql: str = DEFAULT_AD_HOC_SQL) -> DataFrame:
+    """Run SQL over the fills and every derived relation registered by name."""
     adhoc.register_views(spark, folder)
     return adhoc.query(spark, sql)
 
@@ -599,14 +694,17 @@ def _standardized(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cluster_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The five clustering features per eligible trader."""
     return M.cluster_features(profiles_of(spark, folder))
 
 
 def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The clustering features scaled to zero mean and unit variance."""
     return M.standardize(M.cluster_features(profiles_of(spark, folder)))
 
 
 def cluster_elbow(spark: SparkSession, folder: str) -> DataFrame:
+    """k-means inertia for each candidate number of clusters."""
     return M.elbow(_standardized(spark, folder))
 
 
@@ -617,24 +715,30 @@ def _labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trader_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Four k-means clusters of traders with their sizes."""
     return _labels(spark, folder)
 
 
 def project_2d(spark: SparkSession, folder: str) -> DataFrame:
+    """The traders projected on their first two principal components."""
     return M.project_2d(_standardized(spark, folder))
 
 
 def cluster_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-cluster means and totals of the profile metrics."""
     return M.cluster_profiles(_labels(spark, folder), profiles_of(spark, folder))
 
 
 def interpret_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """A name for each cluster from rules on its profile."""
     return M.interpret_clusters(M.cluster_profiles(_labels(spark, folder), profiles_of(spark, folder)))
 
 
 def cluster_pnl_box(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-cluster box statistics of clipped net PnL."""
     return M.cluster_pnl_box(_labels(spark, folder), profiles_of(spark, folder))
 
 
 def metric_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson correlations among eight trader metrics."""
     return M.metric_correlations(profiles_of(spark, folder))
