@@ -13,19 +13,18 @@ cut into time chunks (an hour by default); each chunk runs its local window,
 a small chunk-level window carries the running sum, the running minimum and
 the open-position entry time across chunks, and the carried values join back
 to the chunk rows.  The only wide shuffle is of fills by (trader, coin,
-chunk); the chunk tables hold one row per chunk.  The locally windowed rows
-are checkpointed once, so the chunk tables and the joins back read them
-instead of recomputing the fill pipeline for every branch.
+chunk); the chunk table holds one row per chunk and is the only thing
+shuffled again.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perpscope.functions import amount, is_close, is_open, notional, px_dec, sz_dec, to_money
 from perpscope.schema import HOUR_MS
-from perpscope.session import materialize
 
 KEYS = ["user_address", "coin"]
 ORDER = ["time", "tid", "oid"]
@@ -47,7 +46,19 @@ def _with_chunk(df: DataFrame, chunk_ms: int) -> DataFrame:
 def position_walk(fills: DataFrame, chunk_ms: int = HOUR_MS) -> DataFrame:
     """Every fill with ``prev_position`` and ``position`` (size before and
     after it) and ``entry_time`` (start of the open position it belongs to,
-    NULL when flat before the fill)."""
+    NULL when flat before and after the fill).
+
+    Within a chunk with local prefix sums ``L`` (``L_0 = 0``) and
+    ``M_k = min(0, L_1..L_k)``, the position before row ``k`` is
+    ``L_(k-1) - min(c, M_(k-1))`` where ``c = min(0, G) - offset`` is a chunk
+    constant (``G``: least running sum before the chunk).  It is zero, so an
+    Open on row ``k`` starts a position, exactly when ``L_(k-1) = M_(k-1) <= c``.
+    ``M`` only falls, so the latest such row up to ``k`` is the latest row
+    with ``L_(k-1) = M_(k-1)`` if that one qualifies; both that row's time
+    and its ``M`` are running window values, and the chunk's own last start
+    is the same test on its whole-chunk values.  One chunk table therefore
+    carries everything across chunks, and one join applies it.
+    """
     opened = is_open()
     closed = is_close()
     step = (F.when(opened, sz_dec()).when(closed, -sz_dec())
@@ -57,36 +68,45 @@ def position_walk(fills: DataFrame, chunk_ms: int = HOUR_MS) -> DataFrame:
                      step.alias("_d"), opened.alias("_open"), closed.alias("_close")),
         chunk_ms)
     upto, before, chunks_before = _chunk_windows()
+    zero = F.lit(0).cast("decimal(30,8)")
 
-    # Pass 1: local prefix sums and minima, then carry them across chunks.
     local = base.withColumn("_ls", F.sum("_d").over(upto))
-    local = materialize(local.withColumn("_lmin", F.min("_ls").over(upto))
-                             .withColumn("_lmin_prev", F.min("_ls").over(before)))
-    chunks = local.groupBy(*KEYS, "_chunk").agg(F.sum("_d").alias("_tot"), F.min("_ls").alias("_mn"))
-    chunks = chunks.withColumn("_off", F.coalesce(F.sum("_tot").over(chunks_before),
-                                                  F.lit(0).cast("decimal(30,8)")))
+    local = (local.withColumn("_lmin", F.min("_ls").over(upto))
+                  .withColumn("_lmin_prev", F.min("_ls").over(before)))
+    prev_l = F.col("_ls") - F.col("_d")
+    prev_m = F.least(zero, F.coalesce(F.col("_lmin_prev"), zero))
+    at_min = F.col("_open") & (prev_l == prev_m)
+    local = (local.withColumn("_rm_t", F.when(at_min, F.col("time")))
+                  .withColumn("_rm_v", F.when(at_min, prev_m)))
+    local = (local.withColumn("_lrm_t", F.max("_rm_t").over(upto))
+                  .withColumn("_lrm_v", F.min("_rm_v").over(upto)))
+    # Kept in memory and on local disk with its (trader, coin, chunk) hash
+    # partitioning, so the chunk table and the join back read it once and
+    # the join shuffles only the chunk table.
+    local = local.persist(StorageLevel.MEMORY_AND_DISK)
+
+    chunks = local.groupBy(*KEYS, "_chunk").agg(
+        F.sum("_d").alias("_tot"), F.min("_ls").alias("_mn"),
+        F.max("_rm_t").alias("_crm_t"), F.min("_rm_v").alias("_crm_v"))
+    chunks = chunks.withColumn("_off", F.coalesce(F.sum("_tot").over(chunks_before), zero))
     chunks = chunks.withColumn("_gmin", F.min(F.col("_off") + F.col("_mn")).over(chunks_before))
-    carried = local.join(chunks.select(*KEYS, "_chunk", "_off", "_gmin"), [*KEYS, "_chunk"])
+    chunks = chunks.withColumn("_c", F.least(zero, F.coalesce(F.col("_gmin"), zero)) - F.col("_off"))
+    chunks = chunks.withColumn("_ccand", F.when(F.col("_crm_v") <= F.col("_c"), F.col("_crm_t")))
+    chunks = chunks.withColumn("_carry", F.max("_ccand").over(chunks_before))
+    out = local.join(chunks.select(*KEYS, "_chunk", "_off", "_gmin", "_c", "_carry"), [*KEYS, "_chunk"])
 
-    zero = F.lit(0).cast("decimal(30,8)")
     gmin = F.coalesce(F.col("_gmin"), zero)
     s = F.col("_off") + F.col("_ls")
     run_min = F.least(zero, gmin, F.col("_off") + F.col("_lmin"))
     prev_run_min = F.least(zero, gmin, F.coalesce(F.col("_off") + F.col("_lmin_prev"), zero))
-    walked = (carried.withColumn("position", s - run_min)
-                     .withColumn("prev_position", s - F.col("_d") - prev_run_min))
-
-    # Pass 2: an Open on a flat position starts a position; carry the latest
-    # start across chunks the same way.
-    cand = F.when(F.col("_open") & (F.col("prev_position") == 0), F.col("time"))
-    walked = walked.withColumn("_cand", cand).withColumn("_lcand", F.max("_cand").over(upto))
-    starts = walked.groupBy(*KEYS, "_chunk").agg(F.max("_cand").alias("_ccand"))
-    starts = starts.withColumn("_carry", F.max("_ccand").over(chunks_before))
-    out = walked.join(starts.select(*KEYS, "_chunk", "_carry"), [*KEYS, "_chunk"])
-    held = (F.col("prev_position") > 0) | (F.col("position") > 0)
-    entry = F.when(held, F.coalesce(F.col("_lcand"), F.col("_carry")))
+    position = s - run_min
+    prev_position = s - F.col("_d") - prev_run_min
+    local_start = F.when(F.col("_lrm_v") <= F.col("_c"), F.col("_lrm_t"))
+    held = (prev_position > 0) | (position > 0)
+    entry = F.when(held, F.coalesce(local_start, F.col("_carry")))
     return out.select(*KEYS, *ORDER, "side", "dir", "px", "sz", "closed_pnl", "_open", "_close",
-                      "prev_position", "position", entry.alias("entry_time"))
+                      prev_position.alias("prev_position"), position.alias("position"),
+                      entry.alias("entry_time"))
 
 
 def closed_trades(fills: DataFrame, chunk_ms: int = HOUR_MS) -> DataFrame:
@@ -149,7 +169,7 @@ def net_exposure(fills: DataFrame, chunk_ms: int = HOUR_MS) -> DataFrame:
               .otherwise(F.lit(0).cast("decimal(20,8)"))
     base = _with_chunk(fills.select(*KEYS, *ORDER, "side", signed.alias("_d")), chunk_ms)
     upto, _, chunks_before = _chunk_windows()
-    local = materialize(base.withColumn("_ls", F.sum("_d").over(upto)))
+    local = base.withColumn("_ls", F.sum("_d").over(upto)).persist(StorageLevel.MEMORY_AND_DISK)
     chunks = local.groupBy(*KEYS, "_chunk").agg(F.sum("_d").alias("_tot"))
     chunks = chunks.withColumn("_off", F.coalesce(F.sum("_tot").over(chunks_before),
                                                   F.lit(0).cast("decimal(30,8)")))
