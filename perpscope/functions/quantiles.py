@@ -58,4 +58,6 @@ def exact_quantiles(df: DataFrame, value: str | F.Column, qs: Sequence[float], n
     wide = per_q.groupBy(*keys).agg(*[F.max(F.when(F.col("qi") == i, F.col("_q"))).alias(n)
                                       for i, n in enumerate(names)])
     counts = groups.withColumnRenamed("_n", "n")
-    return counts.join(wide, keys) if keys else counts.crossJoin(wide)
+    if keys:
+        return counts.join(wide, keys)
+    return wide.select(counts.select("n").scalar().alias("n"), *names)

@@ -41,13 +41,14 @@ def cluster_features(p: DataFrame, min_volume: float = 10000, min_fills: int = 1
 
 def standardize(x: DataFrame, cols: list[str] = FEATURES) -> DataFrame:
     """Zero mean, unit population variance per feature; a constant feature
-    becomes 0.  Means and deviations are one aggregate row joined to all."""
-    stats = x.agg(*[F.avg(c).alias(f"_m_{c}") for c in cols],
-                  *[F.stddev_pop(c).alias(f"_s_{c}") for c in cols])
-    j = x.crossJoin(F.broadcast(stats))
-    out = [F.when(F.col(f"_s_{c}") > 0, (F.col(c) - F.col(f"_m_{c}")) / F.col(f"_s_{c}"))
-            .otherwise(F.lit(0.0)).alias(c) for c in cols]
-    return j.select("user_address", *out)
+    becomes 0.  Means and deviations are scalar subqueries, which Spark
+    merges into one aggregate over the features."""
+    out = []
+    for c in cols:
+        m = x.select(F.avg(c)).scalar()
+        s = x.select(F.stddev_pop(c)).scalar()
+        out.append(F.when(s > 0, (F.col(c) - m) / s).otherwise(F.lit(0.0)).alias(c))
+    return x.select("user_address", *out)
 
 
 def _vectors(x: DataFrame, cols: list[str] = FEATURES) -> DataFrame:

@@ -234,27 +234,27 @@ def pnl_buckets(p: DataFrame) -> DataFrame:
 def pnl_histogram(p: DataFrame, bins: int = 50, limit: float = 50000) -> DataFrame:
     """Equal-width bins over the observed range of net PnL within +/- limit.
 
-    The range is a one-row aggregate; the bins are a ``range`` of ``bins``
-    rows joined to the per-bin counts, so empty bins are reported.
+    The range, count and median are scalar subqueries over the values; the
+    bins are a ``range`` of ``bins`` rows joined to the per-bin counts, so
+    empty bins are reported.
     """
     spark = p.sparkSession
     v = p.select(_dbl("net_pnl").alias("v")).filter((F.col("v") >= -limit) & (F.col("v") <= limit))
-    med = exact_quantiles(v, "v", [0.5], ["median"]).select("median")
-    stats = v.agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.count(F.lit(1)).alias("n")).crossJoin(med)
-    stats = stats.filter(F.col("n") > 0).withColumn(
-        "width", (F.col("hi") - F.col("lo")) / F.lit(float(bins)))
-    raw_bin = F.floor((F.col("v") - F.col("lo")) / F.col("width")).cast("int") + F.lit(1)
-    binned = F.when(F.col("width") == 0, F.lit(1)).otherwise(F.least(raw_bin, F.lit(bins)))
-    counts = (v.crossJoin(F.broadcast(stats.select("lo", "width")))
-               .select(binned.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("traders")))
+    lo = v.select(F.min("v")).scalar()
+    hi = v.select(F.max("v")).scalar()
+    n = v.select(F.count(F.lit(1))).scalar()
+    median = exact_quantiles(v, "v", [0.5], ["median"]).select("median").scalar()
+    width = (hi - lo) / F.lit(float(bins))
+    raw_bin = F.floor((F.col("v") - lo) / width).cast("int") + F.lit(1)
+    binned = F.when(width == 0, F.lit(1)).otherwise(F.least(raw_bin, F.lit(bins)))
+    counts = v.select(binned.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("traders"))
     grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
-    grid = grid.crossJoin(F.broadcast(stats))
-    out = grid.join(counts, "bin", "left").select(
+    out = grid.join(counts, "bin", "left").filter(n > 0).select(
         "bin",
-        (F.col("lo") + (F.col("bin") - 1) * F.col("width")).alias("bin_lo"),
-        (F.col("lo") + F.col("bin") * F.col("width")).alias("bin_hi"),
+        (lo + (F.col("bin") - 1) * width).alias("bin_lo"),
+        (lo + F.col("bin") * width).alias("bin_hi"),
         F.coalesce(F.col("traders"), F.lit(0)).cast("long").alias("traders"),
-        "median",
+        median.alias("median"),
     )
     return out.orderBy("bin")
 

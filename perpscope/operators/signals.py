@@ -121,14 +121,13 @@ def whale_positions(smp: DataFrame, min_notional: float = 500000, n: int = 30) -
 
 def _zscore(df: DataFrame, col: str) -> DataFrame:
     """Add ``z`` of ``col`` against all rows: (x - mean) / sample stddev, the
-    stddev taken as 1 when 0 or NULL.  The statistics are a one-row aggregate
-    joined to every row."""
-    stats = df.agg(F.avg(F.col(col).cast("double")).alias("_m"),
-                   F.stddev_samp(F.col(col).cast("double")).alias("_s"))
-    s = F.when(F.col("_s").isNull() | (F.col("_s") == 0), F.lit(1.0)).otherwise(F.col("_s"))
-    return (df.crossJoin(F.broadcast(stats))
-              .withColumn("_z", (F.col(col).cast("double") - F.col("_m")) / s)
-              .drop("_m", "_s"))
+    stddev taken as 1 when 0 or NULL.  Mean and stddev are scalar
+    subqueries, evaluated once."""
+    x = F.col(col).cast("double")
+    m = df.select(F.avg(x)).scalar()
+    sd = df.select(F.stddev_samp(x)).scalar()
+    s = F.when(sd.isNull() | (sd == 0), F.lit(1.0)).otherwise(sd)
+    return df.withColumn("_z", (x - m) / s)
 
 
 def smart_money_zscore(smp: DataFrame, min_traders: int = 3, n: int = 15) -> DataFrame:
@@ -156,9 +155,9 @@ def conviction_signals(z: DataFrame, bull: float = 2.0, bear: float = 0.5,
 
 def fresh_wallets(p: DataFrame, max_days: float = 7, multiple: float = 2.0, n: int = 20) -> DataFrame:
     """Short-lived wallets trading far above the mean trader volume."""
-    mean = p.agg(F.avg(F.col("total_volume").cast("double")).alias("_avg"))
+    mean = p.select(F.avg(F.col("total_volume").cast("double"))).scalar()
     days_active = (F.col("last_trade_time") - F.col("first_trade_time")).cast("double") / F.lit(float(DAY_MS))
-    out = (p.crossJoin(F.broadcast(mean))
+    out = (p.withColumn("_avg", mean)
             .withColumn("days_active", days_active)
             .filter((F.col("days_active") <= max_days)
                     & (F.col("total_volume").cast("double") > F.lit(multiple) * F.col("_avg")))

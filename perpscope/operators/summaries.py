@@ -46,8 +46,7 @@ def trader_type_stats(profiles: DataFrame) -> DataFrame:
 def dataset_stats(daily: DataFrame, coins: DataFrame) -> DataFrame:
     """One row: fills, traders, coins, volume, PnL, fees, first and last day
     and the span in days.  Distinct traders come from the trader rollup and
-    distinct coins from the coin rollup; both are one-row aggregates, so the
-    final cross join pairs two single rows."""
+    distinct coins from the coin rollup, as a scalar subquery."""
     t = daily.agg(
         F.sum("fill_count").alias("total_fills"),
         F.countDistinct("user_address").alias("total_traders"),
@@ -57,8 +56,8 @@ def dataset_stats(daily: DataFrame, coins: DataFrame) -> DataFrame:
         F.min("day").alias("first_day"),
         F.max("day").alias("last_day"),
     )
-    c = coins.agg(F.countDistinct("coin").alias("total_coins"))
-    out = t.crossJoin(c).withColumn(
+    total_coins = coins.select(F.countDistinct("coin")).scalar()
+    out = t.withColumn("total_coins", total_coins).withColumn(
         "days_of_data", (F.col("last_day") - F.col("first_day")).cast("double") / F.lit(float(DAY_MS)))
     return out.select("total_fills", "total_traders", "total_coins", "total_volume",
                       "total_pnl", "total_fees", "first_day", "last_day", "days_of_data")
