@@ -7,6 +7,7 @@ MLlib's distributed implementations, so no feature matrix is collected.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -57,15 +58,27 @@ def _vectors(x: DataFrame, cols: list[str] = FEATURES) -> DataFrame:
 
 def best_kmeans(x: DataFrame, k: int, seed: int = 42, restarts: int = 10, max_iter: int = 100):
     """The lowest-inertia model of ``restarts`` k-means runs seeded from
-    ``seed``; returns (model, inertia)."""
-    v = _vectors(x)
+    ``seed``; returns (model, inertia).
+
+    The initialization samples rows by position, and rows arrive from a
+    shuffle in no fixed order, so the input is first hash-partitioned and
+    sorted by wallet: the same data and seed then give the same model.  The
+    vectors are cached for the restarts and released afterwards.
+    """
+    v = (_vectors(x).repartition(F.col("user_address")).sortWithinPartitions("user_address")
+         .persist(StorageLevel.MEMORY_AND_DISK))
     best = None
-    for i in range(restarts):
-        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-12,
-                       featuresCol="features", predictionCol="cluster").fit(v)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[1]:
-            best = (model, cost)
+    try:
+        for i in range(restarts):
+            model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-12,
+                           featuresCol="features", predictionCol="cluster").fit(v)
+            cost = model.summary.trainingCost
+            # Costs of the same partition differ only in rounding of the
+            # distributed sums; a clearly lower cost wins, else the earlier seed.
+            if best is None or cost < best[1] * (1 - 1e-9):
+                best = (model, cost)
+    finally:
+        v.unpersist()
     return best
 
 
@@ -86,7 +99,13 @@ def cluster_traders(x: DataFrame, k: int = 4, seed: int = 42, restarts: int = 10
     if x.count() < min_rows:
         return spark.createDataFrame([], "user_address string, cluster int, cluster_size long")
     model, _ = best_kmeans(x, k, seed, restarts)
-    labelled = model.transform(_vectors(x)).select("user_address", F.col("cluster").cast("int"))
+    # Number clusters by their centres in lexicographic order, so the labels
+    # depend on the partition of traders, not on the order a run found them.
+    centres = [tuple(round(float(c), 9) for c in centre) for centre in model.clusterCenters()]
+    order = sorted(range(len(centres)), key=lambda i: centres[i])
+    relabel = F.create_map(*[F.lit(x) for rank, label in enumerate(order) for x in (label, rank)])
+    labelled = model.transform(_vectors(x)).select(
+        "user_address", relabel[F.col("cluster")].cast("int").alias("cluster"))
     sizes = labelled.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labelled.join(F.broadcast(sizes), "cluster").select("user_address", "cluster", "cluster_size")
 
