@@ -72,6 +72,12 @@ def profiles_of(spark: SparkSession, folder: str) -> DataFrame:
     return P.trader_profiles(daily_of(spark, folder))
 
 
+def shared_profiles_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Profiles computed once and checkpointed, for reports that read them in
+    several branches (a grouped aggregate plus a quantile selection, say)."""
+    return materialize(profiles_of(spark, folder))
+
+
 def smart_users_of(spark: SparkSession, folder: str) -> DataFrame:
     """The smart-money wallet set."""
     return P.smart_money_users(profiles_of(spark, folder))
@@ -255,12 +261,12 @@ def type_breakdown(spark: SparkSession, folder: str) -> DataFrame:
 
 def pnl_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Per-class net PnL distribution: profitable share, mean, median and extremes."""
-    return RP.pnl_by_type(profiles_of(spark, folder))
+    return RP.pnl_by_type(shared_profiles_of(spark, folder))
 
 
 def edge_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Per-class quartiles of edge (basis points) among traders above 10000 volume."""
-    return RP.edge_distribution(profiles_of(spark, folder))
+    return RP.edge_distribution(shared_profiles_of(spark, folder))
 
 
 def edge_points(spark: SparkSession, folder: str) -> DataFrame:
@@ -270,7 +276,7 @@ def edge_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def sharpe_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Per-class Sharpe statistics for traders active five or more days."""
-    return RP.sharpe_by_type(profiles_of(spark, folder))
+    return RP.sharpe_by_type(shared_profiles_of(spark, folder))
 
 
 def fee_efficiency(spark: SparkSession, folder: str) -> DataFrame:
@@ -285,7 +291,7 @@ def twap_by_type(spark: SparkSession, folder: str) -> DataFrame:
 
 def position_size_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Per-class mean, median and largest notional per fill."""
-    return RP.position_size_by_type(profiles_of(spark, folder))
+    return RP.position_size_by_type(shared_profiles_of(spark, folder))
 
 
 def active_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -685,11 +691,12 @@ def ad_hoc_sql(spark: SparkSession, folder: str, sql: str = DEFAULT_AD_HOC_SQL)
 
 # Clustering and statistics -----------------------------------------------------------------
 
-def _standardized(spark: SparkSession, folder: str) -> DataFrame:
+def _standardized(spark: SparkSession, folder: str, profiles: DataFrame | None = None) -> DataFrame:
     """Standardized features, written once so every k-means run and every
     report on the labels reads the same stored rows."""
     path = new_run_dir(spark, "features")
-    M.standardize(M.cluster_features(profiles_of(spark, folder))).write.mode("overwrite").parquet(path)
+    prof = profiles if profiles is not None else profiles_of(spark, folder)
+    M.standardize(M.cluster_features(prof)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -708,9 +715,10 @@ def cluster_elbow(spark: SparkSession, folder: str) -> DataFrame:
     return M.elbow(_standardized(spark, folder))
 
 
-def _labels(spark: SparkSession, folder: str) -> DataFrame:
+def _labels(spark: SparkSession, folder: str, profiles: DataFrame | None = None) -> DataFrame:
+    """Cluster labels, written once and read back by the reports on them."""
     path = new_run_dir(spark, "clusters")
-    M.cluster_traders(_standardized(spark, folder)).write.mode("overwrite").parquet(path)
+    M.cluster_traders(_standardized(spark, folder, profiles)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -726,17 +734,20 @@ def project_2d(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per-cluster means and totals of the profile metrics."""
-    return M.cluster_profiles(_labels(spark, folder), profiles_of(spark, folder))
+    prof = shared_profiles_of(spark, folder)
+    return M.cluster_profiles(_labels(spark, folder, prof), prof)
 
 
 def interpret_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """A name for each cluster from rules on its profile."""
-    return M.interpret_clusters(M.cluster_profiles(_labels(spark, folder), profiles_of(spark, folder)))
+    prof = shared_profiles_of(spark, folder)
+    return M.interpret_clusters(M.cluster_profiles(_labels(spark, folder, prof), prof))
 
 
 def cluster_pnl_box(spark: SparkSession, folder: str) -> DataFrame:
     """Per-cluster box statistics of clipped net PnL."""
-    return M.cluster_pnl_box(_labels(spark, folder), profiles_of(spark, folder))
+    prof = shared_profiles_of(spark, folder)
+    return M.cluster_pnl_box(_labels(spark, folder, prof), prof)
 
 
 def metric_correlations(spark: SparkSession, folder: str) -> DataFrame:

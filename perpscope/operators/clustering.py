@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perpscope.functions.quantiles import exact_quantiles
+from perpscope.session import materialize
 
 FEATURES = ["log_volume", "maker_pct", "win_rate", "edge_bps", "net_pnl"]
 METRICS = ["fills", "volume", "pnl", "maker_pct", "win_rate", "edge", "sharpe", "fees"]
@@ -44,6 +45,7 @@ def standardize(x: DataFrame, cols: list[str] = FEATURES) -> DataFrame:
     """Zero mean, unit population variance per feature; a constant feature
     becomes 0.  Means and deviations are scalar subqueries, which Spark
     merges into one aggregate over the features."""
+    x = materialize(x)
     out = []
     for c in cols:
         m = x.select(F.avg(c)).scalar()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from perpscope.functions import ratio, to_money, utc_date
 from perpscope.functions.quantiles import exact_quantiles
+from perpscope.session import materialize
 from perpscope.schema import DAY_MS, HFT, LIQUIDATOR, RETAIL, SMART
 
 PERCENTILES = [0.01, 0.10, 0.25, 0.50, 0.75, 0.90, 0.99]
@@ -234,12 +235,12 @@ def pnl_buckets(p: DataFrame) -> DataFrame:
 def pnl_histogram(p: DataFrame, bins: int = 50, limit: float = 50000) -> DataFrame:
     """Equal-width bins over the observed range of net PnL within +/- limit.
 
-    The range, count and median are scalar subqueries over the values; the
-    bins are a ``range`` of ``bins`` rows joined to the per-bin counts, so
-    empty bins are reported.
+    The values (one per trader) are stored once; the range, count and median
+    are scalar subqueries over them and the bins are a ``range`` of ``bins``
+    rows joined to the per-bin counts, so empty bins are reported.
     """
     spark = p.sparkSession
-    v = p.select(_dbl("net_pnl").alias("v")).filter((F.col("v") >= -limit) & (F.col("v") <= limit))
+    v = materialize(p.select(_dbl("net_pnl").alias("v")).filter((F.col("v") >= -limit) & (F.col("v") <= limit)))
     lo = v.select(F.min("v")).scalar()
     hi = v.select(F.max("v")).scalar()
     n = v.select(F.count(F.lit(1))).scalar()

@@ -24,6 +24,7 @@ from perpscope.functions import (
     to_money,
 )
 from perpscope.schema import DAY_MS, HOUR_MS, RETAIL, SMART
+from perpscope.session import materialize
 
 def _zero16() -> F.Column:
     return F.lit(0).cast("decimal(38,16)")
@@ -123,6 +124,7 @@ def _zscore(df: DataFrame, col: str) -> DataFrame:
     """Add ``z`` of ``col`` against all rows: (x - mean) / sample stddev, the
     stddev taken as 1 when 0 or NULL.  Mean and stddev are scalar
     subqueries, evaluated once."""
+    df = materialize(df)
     x = F.col(col).cast("double")
     m = df.select(F.avg(x)).scalar()
     sd = df.select(F.stddev_samp(x)).scalar()
@@ -155,6 +157,7 @@ def conviction_signals(z: DataFrame, bull: float = 2.0, bear: float = 0.5,
 
 def fresh_wallets(p: DataFrame, max_days: float = 7, multiple: float = 2.0, n: int = 20) -> DataFrame:
     """Short-lived wallets trading far above the mean trader volume."""
+    p = materialize(p)
     mean = p.select(F.avg(F.col("total_volume").cast("double"))).scalar()
     days_active = (F.col("last_trade_time") - F.col("first_trade_time")).cast("double") / F.lit(float(DAY_MS))
     out = (p.withColumn("_avg", mean)
