@@ -58,8 +58,9 @@ def hour_start(c: str | Column = "time") -> Column:
 
 
 def utc_date(c: str | Column = "time") -> Column:
-    """UTC calendar date of an epoch-millisecond time."""
-    return F.to_date(F.timestamp_millis(_col(c)))
+    """UTC calendar date of an epoch-millisecond time, whatever the
+    session time zone."""
+    return F.date_from_unix_date(F.floor(_col(c) / F.lit(DAY_MS)).cast("int"))
 
 
 def starts(c: str | Column, prefix: str) -> Column:

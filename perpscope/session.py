@@ -7,6 +7,7 @@ the library only reads it and never invents a machine-local one.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -51,13 +52,22 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     Read from ``spark.checkpoint.dir`` or from the folder set with
-    ``SparkContext.setCheckpointDir``; raise when neither is set, because a
-    guessed local path would not be visible to other executors.
+    ``SparkContext.setCheckpointDir``.  On a cluster, raise when neither is
+    set, because a guessed local path would not be visible to the other
+    executors; only a local-mode session gets a fresh folder of its own.
     """
     sc = spark.sparkContext
     folder = sc.getCheckpointDir()
     if not folder:
         folder = sc.getConf().get("spark.checkpoint.dir", None)
+        if folder:
+            sc.setCheckpointDir(folder)
+            folder = sc.getCheckpointDir()
+    if not folder and sc.master.startswith("local"):
+        # A single-machine session has no other executors to share with;
+        # give it a fresh folder of its own.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir=tempfile.gettempdir()))
+        folder = sc.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by "

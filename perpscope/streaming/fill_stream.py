@@ -99,8 +99,10 @@ def _money(df: DataFrame) -> DataFrame:
     return report(df)
 
 
-def _overwrite_partitions(df: DataFrame, path: str, *cols: str) -> None:
-    (df.repartition(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def _overwrite_partitions(df: DataFrame, path: str, parts: int, *cols: str) -> None:
+    """Replace the partitions of ``path`` present in ``df``; ``parts`` (the
+    number of partitions a batch touched) bounds the writing tasks."""
+    (df.repartition(max(1, parts), *cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*cols).parquet(path))
 
 
@@ -113,14 +115,14 @@ def stream_daily_rollups(spark: SparkSession, stream: DataFrame, store: str, che
     deltas_path = f"{store}/_deltas"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        d = _rollup_deltas(batch, batch_id)
-        _overwrite_partitions(d, deltas_path, "day", "batch_id")
+        d = _rollup_deltas(batch, batch_id).persist()
         touched = [r.day for r in d.select("day").distinct().collect()]
-        if not touched:
-            return
-        all_deltas = spark.read.parquet(deltas_path).filter(F.col("day").isin(touched))
-        for name, df in rollups_from_deltas(all_deltas).items():
-            _overwrite_partitions(_money(df), f"{store}/{name}", "day")
+        if touched:
+            _overwrite_partitions(d, deltas_path, len(touched), "day", "batch_id")
+            all_deltas = spark.read.parquet(deltas_path).filter(F.col("day").isin(touched))
+            for name, df in rollups_from_deltas(all_deltas).items():
+                _overwrite_partitions(_money(df), f"{store}/{name}", len(touched), "day")
+        d.unpersist()
 
     writer = (_dedup(stream).writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -146,17 +148,18 @@ def stream_smart_positions(spark: SparkSession, stream: DataFrame, smart_users:
         d = (batch.groupBy(F.col("coin"), hour_ms.alias("hour_ms"), "user_address")
                   .agg(F.coalesce(F.sum(F.when(starts("dir", "Open Long"), n)), _zero16()).alias("_long"),
                        F.coalesce(F.sum(F.when(starts("dir", "Open Short"), n)), _zero16()).alias("_short"))
-                  .withColumn("batch_id", F.lit(batch_id).cast("long")))
-        _overwrite_partitions(d, deltas_path, "hour_ms", "batch_id")
+                  .withColumn("batch_id", F.lit(batch_id).cast("long"))).persist()
         touched = [r.hour_ms for r in d.select("hour_ms").distinct().collect()]
-        if not touched:
-            return
-        all_d = spark.read.parquet(deltas_path).filter(F.col("hour_ms").isin(touched))
-        out = (all_d.groupBy("coin", "hour_ms")
-                    .agg(to_money(F.sum("_long")).alias("smart_long_volume"),
-                         to_money(F.sum("_short")).alias("smart_short_volume"),
-                         F.countDistinct("user_address").alias("smart_trader_count")))
-        _overwrite_partitions(out, f"{store}/smart_money_positions", "hour_ms")
+        if touched:
+            parts = max(1, len(touched) // 24)
+            _overwrite_partitions(d, deltas_path, parts, "hour_ms", "batch_id")
+            all_d = spark.read.parquet(deltas_path).filter(F.col("hour_ms").isin(touched))
+            out = (all_d.groupBy("coin", "hour_ms")
+                        .agg(to_money(F.sum("_long")).alias("smart_long_volume"),
+                             to_money(F.sum("_short")).alias("smart_short_volume"),
+                             F.countDistinct("user_address").alias("smart_trader_count")))
+            _overwrite_partitions(out, f"{store}/smart_money_positions", parts, "hour_ms")
+        d.unpersist()
 
     writer = _dedup(smart).writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
