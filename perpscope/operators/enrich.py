@@ -32,3 +32,15 @@ def approx_daily_coin_traders(fills: DataFrame, rsd: float = 0.01) -> DataFrame:
                  .agg(F.count(F.lit(1)).alias("fill_count"),
                       to_money(F.sum(notional())).alias("volume"),
                       F.approx_count_distinct("user_address", rsd).alias("approx_traders")))
+
+
+def _enrichment_sql() -> str:
+    from perpscope.operators.rollups import FILL_VALUES_CTE, FILLS_CTE, sql_with
+    return sql_with([FILLS_CTE, FILL_VALUES_CTE], """SELECT tid, side, user_address, coin,
+  make_timestamp(time * 1000) AS ts, CAST(n AS DECIMAL(38,10)) AS volume, CAST(pnl AS DECIMAL(38,10)) AS pnl,
+  CAST(fee_n AS DECIMAL(38,10)) AS fee_num, NOT crossed AS is_maker,
+  COALESCE(starts_with(dir, 'Close'), false) AS is_close, pnl > 0 AS is_win FROM fv""")
+
+
+# Reference SQL (DuckDB) for the enriched fills.
+FILL_ENRICHMENT_SQL = _enrichment_sql()

@@ -400,3 +400,8 @@ def _fresh_flow_sql() -> str:
 
 
 FRESH_WALLET_FLOW_SQL = _fresh_flow_sql()
+
+
+WHALE_ALERTS_SQL = _psql("""SELECT tid, side, time, user_address, coin, dir, CAST(n AS DECIMAL(38,10)) AS notional
+  FROM fv WHERE starts_with(dir, 'Open') AND n > 1000000
+  AND user_address IN (SELECT user_address FROM prof WHERE trader_type = 'SMART_DIRECTIONAL')""")

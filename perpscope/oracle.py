@@ -14,7 +14,10 @@ from perpscope.operators import profiles as P
 from perpscope.operators import reports as RP
 from perpscope.operators import rollups as R
 from perpscope.operators import signals as S
+from perpscope.operators import enrich as E
 from perpscope.operators import summaries as SU
+from perpscope.plans import refresh
+from perpscope.sources import explorer, fill_store
 
 _STREAM_TRADER_DAILY = ("SELECT day, user_address, fill_count, volume, unique_coins, realized_pnl, fees_paid, "
                         "maker_fills, taker_fills FROM (" + R.TRADER_DAILY_SQL + ")")
@@ -100,4 +103,11 @@ def all_sql() -> dict[str, str]:
         "recent_liquidations": S.RECENT_LIQUIDATIONS_SQL,
         "retail_extremes": S.RETAIL_EXTREMES_SQL,
         "fresh_wallet_flow": S.FRESH_WALLET_FLOW_SQL,
+        "stream_smart_positions": S.SMART_MONEY_POSITIONS_SQL,
+        "whale_alerts": S.WHALE_ALERTS_SQL,
+        "refresh_recent_rollups": refresh.REFRESH_RECENT_ROLLUPS_SQL,
+        "fill_enrichment": E.FILL_ENRICHMENT_SQL,
+        "block_summary": explorer.BLOCK_SUMMARY_SQL,
+        "write_fill_table": fill_store.WRITE_FILL_TABLE_SQL,
+        "read_fills_range": fill_store.READ_FILLS_RANGE_SQL,
     }

@@ -34,3 +34,8 @@ def action_counts(blocks: DataFrame) -> DataFrame:
     return (act.select(F.coalesce(F.col("a.type"), F.lit("unknown")).alias("action_type"))
                .groupBy("action_type").agg(F.count(F.lit(1)).alias("actions"))
                .orderBy(F.desc("actions"), "action_type"))
+
+
+# Reference SQL (DuckDB) for the block summary.
+BLOCK_SUMMARY_SQL = """SELECT COUNT(*) AS blocks, MIN(height) AS first_height, MAX(height) AS last_height,
+  arg_min(block_time, height) AS first_block_time FROM (SELECT DISTINCT ON (height) * FROM explorer_blocks)"""

@@ -56,3 +56,11 @@ def read_fills_range(spark: SparkSession, path: str, start_date: date | str | No
     if end_date is not None:
         df = df.filter(F.col("date") <= F.lit(str(end_date)).cast("date"))
     return df
+
+
+# Reference SQL (DuckDB): the table as written, and a whole-range read of it.
+WRITE_FILL_TABLE_SQL = """SELECT *, CAST(make_timestamp(time * 1000) AS DATE) AS date
+FROM (SELECT DISTINCT * FROM perp_fills)"""
+
+READ_FILLS_RANGE_SQL = """SELECT tid, side, time, user_address, coin, px, sz, dir, closed_pnl, fee, crossed
+FROM (SELECT DISTINCT * FROM perp_fills)"""
