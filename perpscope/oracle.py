@@ -17,7 +17,7 @@ from perpscope.operators import signals as S
 from perpscope.operators import enrich as E
 from perpscope.operators import summaries as SU
 from perpscope.plans import refresh
-from perpscope.sources import explorer, fill_store
+from perpscope.sources import archive, explorer, fill_store
 
 _STREAM_TRADER_DAILY = ("SELECT day, user_address, fill_count, volume, unique_coins, realized_pnl, fees_paid, "
                         "maker_fills, taker_fills FROM (" + R.TRADER_DAILY_SQL + ")")
@@ -110,4 +110,6 @@ def all_sql() -> dict[str, str]:
         "block_summary": explorer.BLOCK_SUMMARY_SQL,
         "write_fill_table": fill_store.WRITE_FILL_TABLE_SQL,
         "read_fills_range": fill_store.READ_FILLS_RANGE_SQL,
+        "archive_catalog": archive.ARCHIVE_CATALOG_SQL,
+        "archive_coverage": archive.ARCHIVE_COVERAGE_SQL,
     }

@@ -114,3 +114,22 @@ def read_lz4_lines(spark: SparkSession, root: str, glob: str = "*.lz4",
                   .select("path", "content"))
     base = root if "://" in root else "file:" + root
     return files.mapInArrow(lambda it: _decode_lz4(it, base, lines_per_batch), LINES_SCHEMA)
+
+
+# Reference SQL (DuckDB) for the catalog and its coverage.
+_CATALOG_BODY = """cat AS (
+  SELECT key, segs[1] AS dataset, CAST(try_strptime(segs[pos], '%Y%m%d') AS DATE) AS date,
+         CASE WHEN regexp_full_match(split_part(segs[pos + 1], '.', 1), '[0-9]{1,9}')
+                   AND TRY_CAST(split_part(segs[pos + 1], '.', 1) AS INTEGER) BETWEEN 0 AND 23
+              THEN TRY_CAST(split_part(segs[pos + 1], '.', 1) AS INTEGER) END AS hour,
+         size
+  FROM (SELECT key, size, segs,
+               NULLIF(list_position(list_transform(segs, lambda x: regexp_full_match(x, '[0-9]{8}')
+                                                   AND try_strptime(x, '%Y%m%d') IS NOT NULL), true), 0) AS pos
+        FROM (SELECT key, size, string_split(key, '/') AS segs FROM archive_files WHERE NOT ends_with(key, '/'))))"""
+
+ARCHIVE_CATALOG_SQL = "WITH " + _CATALOG_BODY + "\nSELECT key, dataset, date, hour, size FROM cat"
+
+ARCHIVE_COVERAGE_SQL = "WITH " + _CATALOG_BODY + """
+SELECT dataset, MIN(date) AS first_date, MAX(date) AS last_date, COUNT(DISTINCT date) AS days,
+       COUNT(*) AS files, SUM(size)::BIGINT AS total_bytes FROM cat WHERE date IS NOT NULL GROUP BY dataset"""
