@@ -112,4 +112,5 @@ def all_sql() -> dict[str, str]:
         "read_fills_range": fill_store.READ_FILLS_RANGE_SQL,
         "archive_catalog": archive.ARCHIVE_CATALOG_SQL,
         "archive_coverage": archive.ARCHIVE_COVERAGE_SQL,
+        "action_counts": explorer.ACTION_COUNTS_SQL,
     }

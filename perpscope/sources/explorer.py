@@ -39,3 +39,10 @@ def action_counts(blocks: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB) for the block summary.
 BLOCK_SUMMARY_SQL = """SELECT COUNT(*) AS blocks, MIN(height) AS first_height, MAX(height) AS last_height,
   arg_min(block_time, height) AS first_block_time FROM (SELECT DISTINCT ON (height) * FROM explorer_blocks)"""
+
+# Reference SQL (DuckDB) for the action counts.
+ACTION_COUNTS_SQL = """WITH b AS (SELECT DISTINCT ON (height) * FROM explorer_blocks),
+tx AS (SELECT unnest(from_json(txs, '[{"user": "VARCHAR", "actions": [{"type": "VARCHAR"}]}]')) AS t FROM b),
+ac AS (SELECT unnest(t.actions) AS a FROM tx)
+SELECT COALESCE(a.type, 'unknown') AS action_type, COUNT(*) AS actions FROM ac GROUP BY 1
+ORDER BY actions DESC, action_type"""
