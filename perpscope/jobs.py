@@ -42,9 +42,13 @@ ANALYSIS_COLUMNS = ["time", "user_address", "coin", "px", "sz", "side", "dir", "
                     "oid", "tid", "twap_id", "builder_fee", "builder", "liquidation", "hash"]
 
 
-def fills_of(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct fills pruned to the analysis columns (hash de-duplication)."""
-    return read_fills(spark, folder, ANALYSIS_COLUMNS)
+def fills_of(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
+    """Distinct fills pruned to ``columns`` (default: the analysis columns),
+    de-duplicated by a hash aggregation over those columns and the key."""
+    return read_fills(spark, folder, columns or ANALYSIS_COLUMNS)
+
+
+LIQUIDATION_COLUMNS = ["time", "coin", "user_address", "px", "sz", "liquidation"]
 
 
 def shared_fills_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -365,42 +369,42 @@ def cumulative_pnl(spark: SparkSession, folder: str) -> DataFrame:
 
 def volume_by_trader(spark: SparkSession, folder: str) -> DataFrame:
     """The 10 traders with the most one-sided volume, straight from fills."""
-    return V.volume_by_trader(fills_of(spark, folder))
+    return V.volume_by_trader(fills_of(spark, folder, ["user_address", "px", "sz"]))
 
 
 def pnl_by_trader(spark: SparkSession, folder: str) -> DataFrame:
     """The 10 traders with the most PnL after exchange fees, straight from fills."""
-    return V.pnl_by_trader(fills_of(spark, folder))
+    return V.pnl_by_trader(fills_of(spark, folder, ["user_address", "closed_pnl", "fee"]))
 
 
 def maker_ratio(spark: SparkSession, folder: str) -> DataFrame:
     """The 10 traders with the highest maker share among those with 10 known fills."""
-    return V.maker_ratio(fills_of(spark, folder))
+    return V.maker_ratio(fills_of(spark, folder, ["user_address", "crossed"]))
 
 
 def close_win_rate(spark: SparkSession, folder: str) -> DataFrame:
     """The 10 traders winning the largest share of their closing fills."""
-    return V.close_win_rate(fills_of(spark, folder))
+    return V.close_win_rate(fills_of(spark, folder, ["user_address", "dir", "closed_pnl"]))
 
 
 def volume_by_coin(spark: SparkSession, folder: str) -> DataFrame:
     """The 10 coins with the most one-sided volume and their true trader counts."""
-    return V.volume_by_coin(fills_of(spark, folder))
+    return V.volume_by_coin(fills_of(spark, folder, ["coin", "user_address", "px", "sz"]))
 
 
 def quick_profile(spark: SparkSession, folder: str) -> DataFrame:
     """A per-trader profile computed straight from fills."""
-    return V.quick_profile(fills_of(spark, folder))
+    return V.quick_profile(fills_of(spark, folder, ["user_address", "coin", "px", "sz", "dir", "closed_pnl", "fee", "crossed"]))
 
 
 def fills_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One-row summary of the fill table."""
-    return V.fills_summary(fills_of(spark, folder))
+    return V.fills_summary(fills_of(spark, folder, ["time", "user_address", "coin", "px", "sz"]))
 
 
 def direction_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Fills per direction label."""
-    return V.direction_counts(fills_of(spark, folder))
+    return V.direction_counts(fills_of(spark, folder, ["dir"]))
 
 
 def audit_sample(spark: SparkSession, folder: str) -> DataFrame:
@@ -419,12 +423,12 @@ def trade_pair(spark: SparkSession, folder: str) -> DataFrame:
 
 def lifetime_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per-trader totals with true distinct coins and exact first and last fill times."""
-    return D.lifetime_stats(fills_of(spark, folder))
+    return D.lifetime_stats(fills_of(spark, folder, ["user_address", "coin", "time", "px", "sz", "closed_pnl", "fee", "crossed"]))
 
 
 def daily_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per trader and day activity for the 1000 largest traders."""
-    return D.daily_stats(fills_of(spark, folder))
+    return D.daily_stats(fills_of(spark, folder, ["user_address", "time", "px", "sz", "closed_pnl", "crossed"]))
 
 
 def closed_trades(spark: SparkSession, folder: str) -> DataFrame:
@@ -444,7 +448,7 @@ def turnover(spark: SparkSession, folder: str) -> DataFrame:
 
 def net_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """Running signed position per trader and coin after each fill."""
-    return D.net_exposure(fills_of(spark, folder))
+    return D.net_exposure(fills_of(spark, folder, ["user_address", "coin", "time", "oid", "sz"]))
 
 
 def max_drawdown(spark: SparkSession, folder: str) -> DataFrame:
@@ -526,12 +530,12 @@ def fresh_wallets(spark: SparkSession, folder: str) -> DataFrame:
 
 def liquidation_events(spark: SparkSession, folder: str) -> DataFrame:
     """Every liquidation fill with its parsed liquidation fields, newest first."""
-    return S.liquidation_events(fills_of(spark, folder)).drop("_raw")
+    return S.liquidation_events(fills_of(spark, folder, LIQUIDATION_COLUMNS)).drop("_raw")
 
 
 def recent_liquidations(spark: SparkSession, folder: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
     """The latest liquidation fills of the week before ``as_of``."""
-    return S.recent_liquidations(fills_of(spark, folder), as_of)
+    return S.recent_liquidations(fills_of(spark, folder, LIQUIDATION_COLUMNS), as_of)
 
 
 def confluence_alerts(spark: SparkSession, folder: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
@@ -557,12 +561,12 @@ def retail_extremes(spark: SparkSession, folder: str) -> DataFrame:
 
 def fill_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     """Each fill typed: timestamp, notional, numeric PnL and fee, and flags."""
-    return E.fill_enrichment(fills_of(spark, folder))
+    return E.fill_enrichment(fills_of(spark, folder, ["user_address", "coin", "time", "px", "sz", "dir", "closed_pnl", "fee", "crossed"]))
 
 
 def approx_daily_coin_traders(spark: SparkSession, folder: str) -> DataFrame:
     """Per day and coin: fills, volume and a sketch count of traders."""
-    return E.approx_daily_coin_traders(fills_of(spark, folder))
+    return E.approx_daily_coin_traders(fills_of(spark, folder, ["time", "coin", "user_address", "px", "sz"]))
 
 
 # Archive, explorer and loading ------------------------------------------------------
