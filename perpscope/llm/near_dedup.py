@@ -133,7 +133,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5) ->
     shared = banded.groupBy("key").count().filter("count > 1").select("key")
     buckets = stored(banded.join(shared, "key").select("node", "key"), "near_buckets")
     candidates = nodes.join(buckets.select("node").distinct(), "node").select("node", "digest")
-    sets = stored(_shingle_sets(texts.join(candidates, "digest"), width).dropDuplicates(["node"]), "near_sets")
+    sets = stored(_shingle_sets(texts.join(candidates.hint("merge"), "digest"), width).dropDuplicates(["node"]), "near_sets")
     components = _links(buckets, sets, threshold)
 
     grouped = stored(signed.join(nodes.select("digest", "node"), "digest").join(components, "node", "left")

@@ -10,6 +10,7 @@ import xxhash
 WORDS_AT_ONCE = 400_000
 CACHED_WORDS = 500_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_ALL_BITS = (1 << 64) - 1
 _UNIT = 2.0 ** -53
 
 
@@ -99,7 +100,7 @@ def dart_signatures(elements: np.ndarray, owner: np.ndarray, owners: int, length
         time, limit, n = np.zeros(len(alive)), until[owner[alive]], 0
         while len(alive):
             n += 1
-            dart = mix(elements[alive] + np.uint64(n) * _STEP)
+            dart = mix(elements[alive] + np.uint64(n * int(_STEP) & _ALL_BITS))
             time = time - np.log(_uniform(dart))
             soon = time <= limit
             alive, time, limit, dart = alive[soon], time[soon], limit[soon], dart[soon]

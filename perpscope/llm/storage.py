@@ -28,4 +28,5 @@ def without_rejected(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """
     rejected = (decisions.groupBy("doc_id").agg(F.max("kept").alias("kept"))
                          .filter(~F.col("kept")).select(F.col("doc_id").alias("rejected_id")))
-    return docs.join(rejected, docs["doc_id"] == rejected["rejected_id"], "left_anti")
+    # Nothing bounds the rejected ids, so they are never broadcast.
+    return docs.join(rejected.hint("merge"), docs["doc_id"] == rejected["rejected_id"], "left_anti")
