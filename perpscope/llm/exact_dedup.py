@@ -33,8 +33,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
     Each pass counts (group, digit) pairs with map-side aggregation, so a
     group with a third of all documents sends one row per task, and joins the
-    counts of repeated pairs back; adaptive execution splits the hot side of
-    that join.  Only documents that still share all bytes so far go on.
+    counts of repeated pairs back.  Nothing bounds their number, so that is a
+    merge join at every size, whose hot side adaptive execution splits.  Only documents that still share all bytes so far go on.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = (docs.select("doc_id", F.length(text).alias("n_chars"),
@@ -46,7 +46,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     # all texts of a group end in the same pass.
     shared = stored(rows.groupBy("size", "digit").count().filter("count > 1")
                         .select("size", "digit", F.monotonically_increasing_id().alias("part")), "radix_groups")
-    level = stored(rows.join(shared, ["size", "digit"], "left")
+    level = stored(rows.join(shared.hint("merge"), ["size", "digit"], "left")
                        .select("doc_id", "n_chars", "size", "part", F.sha2("rest", 256).alias("text_sha256"),
                                F.when(F.col("part").isNotNull(), F.expr(f"substring(rest, {FIRST_DIGIT + 1})"))
                                 .alias("rest"),
