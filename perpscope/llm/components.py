@@ -14,15 +14,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two long columns, ``a`` and ``b``; direction, repeats and
     links of a node to itself don't matter.  In each pass every node moves to
     the first of its neighbours and itself, links are redrawn between the
-    places that remain, and those inside one place vanish.  The first pass
-    goes by number, which ends at once for stars around their smallest node;
-    later ones go by a hash that changes, so that chains shrink by a constant
-    share per pass whatever their numbering.
+    places that remain, and those inside one place vanish.  The first two
+    passes go by number, which is enough for stars; later ones go by a hash
+    that changes, so that chains shrink by a constant share per pass whatever
+    their numbering.
     """
     links = stored(links.filter("a != b").select("a", "b").distinct(), "links")
     moves: list[DataFrame] = []
     while not links.isEmpty():
-        salt = len(moves)
+        salt = max(0, len(moves) - 1)
 
         def first(node: str) -> Column:
             return F.struct((F.xxhash64(node, F.lit(salt)) if salt else F.col(node)).alias("order"), F.col(node).alias("node"))

@@ -9,13 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from perpscope.llm.blocks import lowest_linked, meet_in_blocks
 from perpscope.llm.components import connected_components
 from perpscope.llm.shingles import Shingler, band_keys, dart_signatures
 from perpscope.llm.storage import stored
 
 # Texts of similarity 0.8 share none of the 30 bands once in 150,000 times.
 BANDS, BAND_ROWS = 30, 5
-PAIRS_PER_ROW = 4
+BLOCK_TEXTS, SHINGLES_AT_ONCE = 512, 4096
 
 
 def _signatures(docs: DataFrame, width: int) -> DataFrame:
@@ -63,51 +64,57 @@ def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return both.filter(F.col("common") / (F.col("total") - F.col("common")) >= threshold).select("a", "b")
 
 
-def _links(buckets: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+def _compare_apart(threshold: float):
+    """Links between texts of different components in two blocks of a bucket."""
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        block, node, component = (table.column(c).to_numpy() for c in ("block", "node", "component"))
+        sets = table.column("shingles").combine_chunks()
+        size = np.diff(sets.offsets.to_numpy())
+        left = np.flatnonzero(block == table.column("low")[0].as_py())
+        right = np.flatnonzero(block == table.column("high")[0].as_py())
+        _, shingle, count = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        # Only shingles that two texts have can be common ones.
+        number = np.where(count > 1, np.cumsum(count > 1) - 1, -1)[shingle]
+        owner = np.repeat(np.arange(len(node)), size)[number >= 0]
+        number = number[number >= 0]
+        order = np.argsort(number, kind="stable")
+        owner, number = owner[order], number[order]
+        common = np.zeros((len(left), len(right)), np.float32)
+        for start in range(0, int((count > 1).sum()), SHINGLES_AT_ONCE):
+            a, b = np.searchsorted(number, [start, start + SHINGLES_AT_ONCE])
+            has = np.zeros((len(node), SHINGLES_AT_ONCE), np.float32)
+            has[owner[a:b], number[a:b] - start] = 1
+            common += has[left] @ has[right].T
+        similar = common / (size[left][:, None] + size[right][None] - common.astype(np.float64)) >= threshold
+        place = lowest_linked(similar & (component[left][:, None] != component[right][None]), left, right, node)
+        return pa.table({"a": node[place != node], "b": place[place != node]})
+
+    return compare
+
+
+def _components(buckets: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Components (``node``, ``component``) of the similar texts that share a bucket.
 
-    Comparing all pairs of a bucket would grow with the square of a large
-    group of copies.  So each text is compared with one of its bucket first,
-    another one in each round.  Buckets whose texts are all connected by then
-    need no more.  Once few pairs are left, or a round connects nothing, all
-    pairs of texts that are still apart are compared, so no link is lost.
+    ``buckets`` has ``node``, ``key`` and the number of ``texts`` with that
+    key.  Comparing all pairs would grow with the square of a large group of
+    copies, so each text is first compared with its bucket's most typical
+    text: the one that meets the most texts in all of its buckets.  A bucket
+    that is connected by then needs no more.  In the others, texts that are
+    still apart are compared block by block, so no link is lost.
     """
-    found: list[DataFrame] = []
-    apart, texts = buckets.withColumn("component", F.col("node")), buckets.count()
-    while True:
-        salt = len(found)
-        order = F.xxhash64("node", F.lit(salt)) if salt else F.col("node")
-        centre = apart.groupBy("key").agg(F.min(F.struct(order.alias("order"), "node", "component")).alias("centre"))
-        pairs = (apart.join(centre, "key").filter("component != centre.component")
-                      .select(F.col("node").alias("a"), F.col("centre.node").alias("b")).distinct())
-        found.append(stored(_similar(pairs, sets, threshold), "near_links"))
-        connected = not found[-1].isEmpty()
-        if connected:
-            every = found[0]
-            for links in found[1:]:
-                every = every.union(links)
-            components = stored(connected_components(every), "near_components")
-            apart = (buckets.join(components, "node", "left")
-                            .select("node", "key", F.coalesce("component", "node").alias("component")))
-        # Square of a bucket's rows less the squares of its components' rows:
-        # twice the pairs that are apart.
-        sizes = apart.groupBy("key", "component").count().groupBy("key").agg(
-            (F.sum("count") * F.sum("count") - F.sum(F.col("count") * F.col("count"))).alias("twice"))
-        open_buckets = stored(sizes.filter("twice > 0"), "near_open")
-        left = (open_buckets.agg(F.sum("twice")).first()[0] or 0) // 2
-        if left:
-            apart = stored(apart.join(open_buckets.select("key"), "key"), "near_apart")
-        if not left or not connected or left <= PAIRS_PER_ROW * texts:
-            break
-    if left:
-        other = apart.toDF("key", "b", "other_component")
-        pairs = (apart.join(other, "key").filter("component < other_component")
-                      .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct())
-        found.append(_similar(pairs, sets, threshold))
-    every = found[0]
-    for links in found[1:]:
-        every = every.union(links)
-    return connected_components(every)
+    typical = buckets.groupBy("node").agg(F.sum("texts").alias("meets"))
+    centre = (buckets.join(typical, "node").groupBy("key").agg(F.max(F.struct("meets", "node"))["node"].alias("b")))
+    pairs = buckets.join(centre, "key").filter("node != b").select(F.col("node").alias("a"), "b").distinct()
+    near = stored(_similar(pairs, sets, threshold), "near_links")
+
+    placed = stored(buckets.join(connected_components(near), "node", "left")
+                           .select("node", "key", F.coalesce("component", "node").alias("component")), "near_placed")
+    apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    unsettled = meet_in_blocks(placed.join(apart.select("key"), "key"), ["key"], "node", BLOCK_TEXTS)
+    more = (unsettled.join(sets, "node").groupBy("key", "low", "high")
+                     .applyInArrow(_compare_apart(threshold), "a long, b long"))
+    return connected_components(near.union(more))
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
@@ -130,11 +137,11 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5) ->
     nodes = stored(signed.select("digest", "bands").distinct().withColumn("node", F.monotonically_increasing_id()), "near_nodes")
 
     banded = nodes.select("node", F.explode("bands").alias("key"))
-    shared = banded.groupBy("key").count().filter("count > 1").select("key")
-    buckets = stored(banded.join(shared, "key").select("node", "key"), "near_buckets")
+    shared = banded.groupBy("key").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1")
+    buckets = stored(banded.join(shared, "key").select("node", "key", "texts"), "near_buckets")
     candidates = nodes.join(buckets.select("node").distinct(), "node").select("node", "digest")
     sets = stored(_shingle_sets(texts.join(candidates.hint("merge"), "digest"), width).dropDuplicates(["node"]), "near_sets")
-    components = _links(buckets, sets, threshold)
+    components = _components(buckets, sets, threshold)
 
     grouped = stored(signed.join(nodes.select("digest", "node"), "digest").join(components, "node", "left")
                            .select("doc_id", "row_id", F.coalesce("component", "node").alias("component")), "near_groups")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from perpscope.llm.blocks import lowest_linked, meet_in_blocks
 from perpscope.llm.components import connected_components
 from perpscope.llm.storage import stored
 
@@ -81,15 +82,7 @@ def _compare(threshold: float):
             links[left] = linked @ copies[right]
         else:
             links[left], links[right] = linked @ copies[right], copies[left] @ linked
-        # Each node takes the smallest number that its links lead to.
-        place, before = node.copy(), None
-        while before is None or (place != before).any():
-            before = place.copy()
-            if len(right):
-                lowest = np.where(linked, place[right][None], np.iinfo(np.int64).max).min(axis=1)
-                place[left] = np.minimum(place[left], lowest)
-                lowest = np.where(linked, place[left][:, None], np.iinfo(np.int64).max).min(axis=0)
-                place[right] = np.minimum(place[right], lowest)
+        place = lowest_linked(linked, left, right, node)
         some = links > 0
         return pa.table({"node": node[some], "links": links[some], "place": place[some]})
 
@@ -130,10 +123,7 @@ def linked_vectors(embeddings: DataFrame, threshold: float = 0.98) -> DataFrame:
                           {dims: _units(p) for dims, p in pivots.items()}, reach), "vector_cells")
 
     cell = ["label", "dims", "cell"]
-    crowd = cells.groupBy(*cell).agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"))
-    met = (cells.join(crowd, cell).withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-                .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
+    met = meet_in_blocks(cells, cell, "node", BLOCK_ROWS)
     found = stored(met.select(*cell, "low", "high", "block", "node", "own", "copies", "embedding")
                       .groupBy(*cell, "low", "high").applyInArrow(_compare(threshold), "node long, links long, place long"),
                    "vector_links")
