@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TURN_MARK, END_MARK = "<|&|>", "<|/|>"
-CONTROL = r"(?=\\*(?:\||/?s>|<?/?SYS>|/?INST\]))"
+CONTROL = r"(?=\\*(?:\||/?s>|/?SYS>|/?INST\]))"
 
 
 def escape(text: Column) -> Column:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -76,18 +75,24 @@ def log_ratios(grams: DataFrame) -> DataFrame:
 
 
 def _threshold(scored: DataFrame) -> DataFrame:
-    """One row: the score that best parts accepted from rejected URLs.
+    """One row: the score halfway between accepted and rejected URLs.
 
-    Scores are counted in steps of a hundredth, so the ordered table is small.
+    That is where most rejected URLs lie below and most accepted ones above;
+    0 if there aren't both.  Scores are counted in steps of a hundredth, so
+    the ordered table is small.
     """
-    upward = Window.orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy()
     steps = scored.groupBy(F.round("score", 2).alias("step")).agg(F.sum("accepted").alias("a"), F.sum("rejected").alias("r"))
-    gain = (F.coalesce(F.try_divide(F.sum("r").over(upward), F.sum("r").over(everything)), F.lit(0.0))
-            - F.coalesce(F.try_divide(F.sum("a").over(upward), F.sum("a").over(everything)), F.lit(0.0)))
-    return (steps.filter("a + r > 0").withColumn("gain", gain)
-                 .agg(F.coalesce(F.max(F.struct("gain", (-F.abs("step")).alias("near"), "step"))["step"], F.lit(0.0))
-                       .alias("threshold")))
+    upward, everything = Window.orderBy("step"), Window.partitionBy()
+
+    def below(c: str) -> Column:
+        return F.sum(c).over(upward.rowsBetween(Window.unboundedPreceding, -1)) / F.sum(c).over(everything)
+
+    return (steps.filter("a + r > 0")
+                 .withColumn("gain", F.when((F.sum("a").over(everything) > 0) & (F.sum("r").over(everything) > 0),
+                                            below("r") - below("a")))
+                 .withColumn("middle", (F.col("step") + F.lag("step").over(upward)) / 2)
+                 .filter("gain > 0")
+                 .agg(F.coalesce(F.max(F.struct("gain", "middle"))["middle"], F.lit(0.0)).alias("threshold")))
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
