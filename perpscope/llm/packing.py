@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from perpscope.llm.tokens import WordEncoder
+from perpscope.llm.tokens import shared_encoder
 
 PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
           "ids array<int>")
@@ -115,7 +115,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
     can stay partly empty, and a lost task is simply run again.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, pool = WordEncoder(tokenizer), Pool()
+        encoder, pool = shared_encoder(tokenizer), Pool()
         next_id = TaskContext.get().partitionId() << 33
         done: list[tuple[Piece, int, int]] = []
         size = 0

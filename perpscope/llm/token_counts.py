@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from perpscope.llm.tokens import WordEncoder
+from perpscope.llm.tokens import shared_encoder
 
 
 def token_length_histogram(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -29,7 +29,7 @@ def token_length_histogram(docs: DataFrame, tokenizer: str) -> DataFrame:
     shuffled, and the running totals go over the distinct lengths only.
     """
     def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = shared_encoder(tokenizer)
         counts: Counter[int] = Counter()
         for batch in batches:
             counts.update(len(encoder.encode(text.as_py())) for text in batch.column("text"))

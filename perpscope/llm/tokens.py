@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 
 
 class _WordIds(dict):
@@ -17,11 +18,12 @@ class _WordIds(dict):
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
+        self.numbers = list(range(tokenizer.get_vocab_size()))   # one object for each id
 
     def __missing__(self, word: str) -> tuple[int, ...]:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        ids = self[word] = tuple(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        ids = self[word] = tuple(map(self.numbers.__getitem__, self.tokenizer.encode(word, add_special_tokens=False).ids))
         return ids
 
 
@@ -46,5 +48,11 @@ class WordEncoder:
         return np.fromiter(chain.from_iterable(map(self._ids.__getitem__, words)), np.int32)
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(definition: str) -> WordEncoder:
+    """The encoder of this process, whose words later tasks find encoded."""
+    return WordEncoder(definition)
+
+
 def tokenizer_definition(path: str) -> str:
     return Path(path).read_text(encoding="utf-8")
