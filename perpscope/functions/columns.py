@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from perpscope.schema import (
     AMOUNT_TYPE,
@@ -20,14 +21,23 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _exact(c: str | Column, kind: T.DecimalType) -> Column:
+    """Decimal text as ``kind``, NULL when it is no number.  A number that
+    does not fit raises an error: as NULL it would leave every sum unnoticed."""
+    text = _col(c)
+    number = F.abs(text.try_cast("double")) < float("inf")
+    too_large = F.raise_error(F.concat(F.lit(f"does not fit {kind.simpleString()}: "), text)).cast(kind)
+    return F.coalesce(text.try_cast(kind), F.when(number, too_large))
+
+
 def px_dec(c: str | Column = "px") -> Column:
     """Price text as an exact decimal (NULL when unparsable)."""
-    return _col(c).try_cast(PX_TYPE)
+    return _exact(c, PX_TYPE)
 
 
 def sz_dec(c: str | Column = "sz") -> Column:
     """Size text as an exact decimal (NULL when unparsable)."""
-    return _col(c).try_cast(SZ_TYPE)
+    return _exact(c, SZ_TYPE)
 
 
 def notional(px: str | Column = "px", sz: str | Column = "sz") -> Column:

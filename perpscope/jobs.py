@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
+from perpscope.functions.columns import day_start
 from perpscope.operators import clustering as M
 from perpscope.operators import enrich as E
 from perpscope.operators import fill_reports as V
+from perpscope.operators import flows as W
 from perpscope.operators import leaderboards as L
 from perpscope.operators import positions as D
 from perpscope.operators import profiles as P
@@ -37,27 +39,20 @@ DEFAULT_AS_OF = 1773619200000
 
 
 
-# Fill columns that the rollups, profiles, signals, positions and reports read.
-ANALYSIS_COLUMNS = ["time", "user_address", "coin", "px", "sz", "side", "dir", "closed_pnl", "fee", "crossed",
-                    "oid", "tid", "twap_id", "builder_fee", "builder", "liquidation", "hash"]
+# Fill columns that each family of jobs reads.  Copies are removed by grouping
+# on the columns given, so Spark can't prune one that is listed needlessly.
+ROLLUP_COLUMNS = ["time", "user_address", "coin", "px", "sz", "side", "dir", "closed_pnl", "fee", "crossed",
+                  "tid", "twap_id", "builder_fee", "builder", "liquidation"]
+POSITION_COLUMNS = ["time", "user_address", "coin", "px", "sz", "side", "dir", "closed_pnl", "oid", "tid"]
+OPENING_COLUMNS = ["time", "user_address", "coin", "px", "sz", "dir"]
+LIQUIDATION_COLUMNS = ["time", "coin", "user_address", "px", "sz", "liquidation"]
+AUDIT_COLUMNS = ["time", "user_address", "coin", "px", "sz", "hash"]
 
 
 def fills_of(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
-    """Distinct fills pruned to ``columns`` (default: the analysis columns),
+    """Distinct fills pruned to ``columns`` (default: those of the rollups),
     de-duplicated by a hash aggregation over those columns and the key."""
-    return read_fills(spark, folder, columns or ANALYSIS_COLUMNS)
-
-
-LIQUIDATION_COLUMNS = ["time", "coin", "user_address", "px", "sz", "liquidation"]
-
-
-def shared_fills_of(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct fills pruned to the analysis columns, de-duplicated once and
-    checkpointed, for jobs whose plan reads the fills in several branches
-    (a profile that selects wallets plus a signal over those wallets' fills,
-    say); every branch then scans the stored rows instead of repeating the
-    scan and the de-duplication shuffle."""
-    return materialize(fills_of(spark, folder))
+    return read_fills(spark, folder, columns or ROLLUP_COLUMNS)
 
 
 def shared_daily_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,8 +129,7 @@ def trader_type_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def dataset_stats(spark: SparkSession, folder: str) -> DataFrame:
     """One-row size and span of the data set from the trader and coin rollups."""
-    fills = shared_fills_of(spark, folder)
-    return SU.dataset_stats(R.trader_daily(fills), R.coin_daily(fills))
+    return SU.dataset_stats(daily_of(spark, folder), fills_of(spark, folder, ["coin"]))
 
 
 def maker_taker_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,6 +137,11 @@ def maker_taker_stats(spark: SparkSession, folder: str) -> DataFrame:
     return SU.maker_taker_stats(daily_of(spark, folder))
 
 
+def maker_taker_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The maker and taker counts as two labelled rows."""
+    return SU.maker_taker_rows(maker_taker_stats(spark, folder))
+
+
 def smart_money_users(spark: SparkSession, folder: str) -> DataFrame:
     """The wallets classed SMART_DIRECTIONAL, the set every smart-money signal filters on."""
     return smart_users_of(spark, folder)
@@ -409,14 +408,13 @@ def direction_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A seeded random real-hash fill to verify by hand against an explorer."""
-    return V.audit_sample(fills_of(spark, folder))
+    return V.audit_sample(fills_of(spark, folder, AUDIT_COLUMNS))
 
 
 def trade_pair(spark: SparkSession, folder: str) -> DataFrame:
     """Both sides of the sampled trades."""
-    fills = materialize(fills_of(spark, folder).select(
-        "tid", "side", "time", "user_address", "coin", "px", "sz", "dir", "crossed", "hash"))
-    return V.trade_pair(fills, V.audit_sample(fills))
+    fills = fills_of(spark, folder, ["user_address", "coin", "px", "sz", "dir", "crossed"])
+    return V.trade_pair(fills, audit_sample(spark, folder))
 
 
 # Positions and trades ---------------------------------------------------------------
@@ -433,17 +431,17 @@ def daily_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def closed_trades(spark: SparkSession, folder: str) -> DataFrame:
     """One closed trade per close on an open reconstructed position."""
-    return D.closed_trades(fills_of(spark, folder))
+    return D.closed_trades(fills_of(spark, folder, POSITION_COLUMNS))
 
 
 def trade_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Per-trader trade count, win rate, holding time and profit factor."""
-    return D.trade_metrics(D.closed_trades(fills_of(spark, folder)))
+    return D.trade_metrics(D.closed_trades(fills_of(spark, folder, POSITION_COLUMNS)))
 
 
 def turnover(spark: SparkSession, folder: str) -> DataFrame:
     """Per-trader volume over mean reconstructed position notional."""
-    return D.turnover(fills_of(spark, folder))
+    return D.turnover(fills_of(spark, folder, POSITION_COLUMNS))
 
 
 def net_exposure(spark: SparkSession, folder: str) -> DataFrame:
@@ -457,9 +455,8 @@ def max_drawdown(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _behaviour_inputs(spark: SparkSession, folder: str):
-    fills = shared_fills_of(spark, folder)
-    walk = D.position_walk(fills)
-    return (P.trader_profiles(R.trader_daily(fills)), D.turnover_of_walk(walk),
+    walk = D.position_walk(fills_of(spark, folder, POSITION_COLUMNS))
+    return (profiles_of(spark, folder), D.turnover_of_walk(walk),
             D.trade_metrics(D.trades_of_walk(walk)))
 
 
@@ -477,9 +474,7 @@ def classify_strict(spark: SparkSession, folder: str) -> DataFrame:
 
 def smart_positions_of(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly smart-money opening notional per coin (shared by the signal jobs)."""
-    fills = shared_fills_of(spark, folder)
-    users = P.smart_money_users(P.trader_profiles(R.trader_daily(fills)))
-    return S.smart_money_positions(fills, users)
+    return S.smart_money_positions(fills_of(spark, folder, OPENING_COLUMNS), smart_users_of(spark, folder))
 
 
 def smart_money_positions(spark: SparkSession, folder: str) -> DataFrame:
@@ -540,21 +535,41 @@ def recent_liquidations(spark: SparkSession, folder: str, as_of: int = DEFAULT_A
 
 def confluence_alerts(spark: SparkSession, folder: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
     """Last-hour smart flow per coin with its z-score and an alert flag."""
-    fills = shared_fills_of(spark, folder)
-    users = P.smart_money_users(P.trader_profiles(R.trader_daily(fills)))
-    return S.confluence_alerts(fills, users, as_of)
+    return S.confluence_alerts(fills_of(spark, folder, OPENING_COLUMNS), smart_users_of(spark, folder), as_of)
 
 
 def fresh_wallet_flow(spark: SparkSession, folder: str) -> DataFrame:
     """Coin-days with unusually large volume from wallets younger than a week."""
-    fills = shared_fills_of(spark, folder)
-    return S.fresh_wallet_flow(fills, R.coin_daily(fills))
+    fills = fills_of(spark, folder, ["time", "user_address", "coin", "px", "sz"])
+    return S.fresh_wallet_flow(fills, fills.select(day_start("time").alias("day"), "coin"))
 
 
 def retail_extremes(spark: SparkSession, folder: str) -> DataFrame:
     """Coins where retail opening flow is one-sided beyond 80 percent."""
-    fills = shared_fills_of(spark, folder)
-    return S.retail_extremes(fills, P.trader_profiles(R.trader_daily(fills)))
+    return S.retail_extremes(fills_of(spark, folder, OPENING_COLUMNS), profiles_of(spark, folder))
+
+
+# Flows between traders ---------------------------------------------------------------
+
+def hourly_flow_imbalance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per coin and hour, taker buying less selling and how unusual it is."""
+    return W.hourly_flow_imbalance(fills_of(spark, folder, ["time", "coin", "px", "sz", "crossed"]))
+
+
+def builder_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Per front end and first week, the share of traders who come back."""
+    return W.builder_retention(read_raw_fills(spark, folder).select("builder", "user_address", "time"))
+
+
+def counterparty_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per coin, which trader class buys from which and what each earns."""
+    fills = fills_of(spark, folder, ["coin", "user_address", "px", "sz", "closed_pnl"])
+    return W.counterparty_flows(fills, profiles_of(spark, folder))
+
+
+def volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Coin-hours with unusual volume but hardly any price movement."""
+    return W.volume_anomalies(fills_of(spark, folder, ["time", "coin", "px", "sz"]))
 
 
 # Enrichment and approximate rollups ------------------------------------------------
@@ -595,7 +610,10 @@ def ingest_block_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Decode archive lines; invalid lines go to a quarantine table and the
     fills are staged by file date and hour, then read back."""
     root = new_run_dir(spark, "ingest")
-    parsed = blocks.parse_blocks(blocks.distinct_lines(read_table(spark, folder, "block_lines")))
+    # Parsed once and stored, because both outputs and their ranges read it.
+    blocks.parse_blocks(blocks.distinct_lines(read_table(spark, folder, "block_lines"))) \
+          .withColumn("line", F.when(F.col("_reason").isNotNull(), F.col("line"))).write.parquet(f"{root}/parsed")
+    parsed = spark.read.parquet(f"{root}/parsed")
     blocks.quarantine(parsed).write.mode("overwrite").parquet(f"{root}/quarantine")
     fills = blocks.block_fills(parsed)
     blocks.write_staged(fills, f"{root}/staged")
@@ -689,7 +707,7 @@ GROUP BY p.trader_type
 
 def ad_hoc_sql(spark: SparkSession, folder: str, sql: str = DEFAULT_AD_HOC_SQL) -> DataFrame:
     """Run SQL over the fills and every derived relation registered by name."""
-    adhoc.register_views(spark, folder)
+    adhoc.register_views(spark, folder, DEFAULT_AS_OF)
     return adhoc.query(spark, sql)
 
 

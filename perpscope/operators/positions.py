@@ -19,12 +19,12 @@ shuffled again.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perpscope.functions import amount, is_close, is_open, notional, px_dec, sz_dec, to_money
 from perpscope.schema import HOUR_MS
+from perpscope.session import materialize
 
 KEYS = ["user_address", "coin"]
 ORDER = ["time", "tid", "oid"]
@@ -80,14 +80,11 @@ def position_walk(fills: DataFrame, chunk_ms: int = HOUR_MS) -> DataFrame:
                   .withColumn("_rm_v", F.when(at_min, prev_m)))
     local = (local.withColumn("_lrm_t", F.max("_rm_t").over(upto))
                   .withColumn("_lrm_v", F.min("_rm_v").over(upto)))
-    # Kept in memory and on local disk with its (trader, coin, chunk) hash
-    # partitioning, so the chunk table and the join back read it once and
-    # the join shuffles only the chunk table.
-    local = local.persist(StorageLevel.MEMORY_AND_DISK)
-
-    chunks = local.groupBy(*KEYS, "_chunk").agg(
+    # Only this small table is stored; the fills are read again for the join,
+    # so no copy of them outlives the job.
+    chunks = materialize(local.groupBy(*KEYS, "_chunk").agg(
         F.sum("_d").alias("_tot"), F.min("_ls").alias("_mn"),
-        F.max("_rm_t").alias("_crm_t"), F.min("_rm_v").alias("_crm_v"))
+        F.max("_rm_t").alias("_crm_t"), F.min("_rm_v").alias("_crm_v")))
     chunks = chunks.withColumn("_off", F.coalesce(F.sum("_tot").over(chunks_before), zero))
     chunks = chunks.withColumn("_gmin", F.min(F.col("_off") + F.col("_mn")).over(chunks_before))
     chunks = chunks.withColumn("_c", F.least(zero, F.coalesce(F.col("_gmin"), zero)) - F.col("_off"))
@@ -169,8 +166,8 @@ def net_exposure(fills: DataFrame, chunk_ms: int = HOUR_MS) -> DataFrame:
               .otherwise(F.lit(0).cast("decimal(20,8)"))
     base = _with_chunk(fills.select(*KEYS, *ORDER, "side", signed.alias("_d")), chunk_ms)
     upto, _, chunks_before = _chunk_windows()
-    local = base.withColumn("_ls", F.sum("_d").over(upto)).persist(StorageLevel.MEMORY_AND_DISK)
-    chunks = local.groupBy(*KEYS, "_chunk").agg(F.sum("_d").alias("_tot"))
+    local = base.withColumn("_ls", F.sum("_d").over(upto))
+    chunks = materialize(base.groupBy(*KEYS, "_chunk").agg(F.sum("_d").alias("_tot")))
     chunks = chunks.withColumn("_off", F.coalesce(F.sum("_tot").over(chunks_before),
                                                   F.lit(0).cast("decimal(30,8)")))
     out = local.join(chunks.select(*KEYS, "_chunk", "_off"), [*KEYS, "_chunk"])

@@ -8,6 +8,7 @@ this module only gathers them by query name.
 from __future__ import annotations
 
 from perpscope.operators import fill_reports as V
+from perpscope.operators import flows as W
 from perpscope.operators import leaderboards as L
 from perpscope.operators import positions as D
 from perpscope.operators import profiles as P
@@ -25,6 +26,10 @@ _STREAM_TRADER_DAILY = ("SELECT day, user_address, fill_count, volume, unique_co
 
 def all_sql() -> dict[str, str]:
     return {
+        "hourly_flow_imbalance": W.HOURLY_FLOW_IMBALANCE_SQL,
+        "builder_retention": W.BUILDER_RETENTION_SQL,
+        "counterparty_flows": W.COUNTERPARTY_FLOWS_SQL,
+        "volume_anomalies": W.VOLUME_ANOMALIES_SQL,
         "trader_daily": R.TRADER_DAILY_SQL,
         "coin_daily": R.COIN_DAILY_SQL,
         "builder_daily": R.BUILDER_DAILY_SQL,

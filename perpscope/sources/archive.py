@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from perpscope.sources.blocks import block_fills, parse_blocks, quarantine, write_staged
+
 CATALOG_COLUMNS = ["key", "dataset", "date", "hour", "size"]
 
 
@@ -112,10 +114,32 @@ def read_lz4_lines(spark: SparkSession, root: str, glob: str = "*.lz4",
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
                   .option("recursiveFileLookup", "true").load(root)
                   .select("path", "content"))
-    base = root if "://" in root else "file:" + root
+    base = root if ":" in root.split("/")[0] else "file:" + root
     return files.mapInArrow(lambda it: _decode_lz4(it, base, lines_per_batch), LINES_SCHEMA)
 
 
+def stage_lz4_archive(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Decode the LZ4 files under ``root`` into hourly fills below ``out``.
+
+    Invalid lines go to a quarantine table with their file.  Returns one row
+    per file: lines that aren't blank, invalid ones among them, fills, and
+    the first and last fill time.
+    """
+    parse_blocks(read_lz4_lines(spark, root)).withColumn("line", F.when(F.col("_reason").isNotNull(), F.col("line"))) \
+        .write.parquet(f"{out}/parsed")
+    parsed = spark.read.parquet(f"{out}/parsed")
+    quarantine(parsed).write.parquet(f"{out}/quarantine")
+    fills = block_fills(parsed)
+    write_staged(fills, f"{out}/staged")
+    lines = parsed.groupBy("archive_key").agg(F.count_if(~F.col("_blank")).alias("line_count"),
+                                              F.count_if(F.col("_reason").isNotNull()).alias("invalid_lines"))
+    decoded = fills.groupBy("archive_key").agg(F.count(F.lit(1)).alias("fill_count"), F.min("time").alias("first_time"),
+                                               F.max("time").alias("last_time"))
+    return (lines.join(decoded, "archive_key", "left")
+                 .select("archive_key", "line_count", "invalid_lines", F.coalesce("fill_count", F.lit(0).cast("long")).alias("fill_count"),
+                         "first_time", "last_time"))
+
+
 # Reference SQL (DuckDB) for the catalog and its coverage.
 _CATALOG_BODY = """cat AS (
   SELECT key, segs[1] AS dataset, CAST(try_strptime(segs[pos], '%Y%m%d') AS DATE) AS date,

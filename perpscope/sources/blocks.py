@@ -16,9 +16,7 @@ from perpscope.schema import LIQUIDATION_SCHEMA
 
 BLOCK_SCHEMA = T.StructType([
     T.StructField("block_time", T.StringType()),
-    T.StructField("block_number", T.LongType()),
     T.StructField("events", T.ArrayType(T.ArrayType(T.StringType()))),
-    T.StructField("_corrupt", T.StringType()),
 ])
 
 # Fill object keys as the archive writes them, with their types.
@@ -47,7 +45,7 @@ RAW_FILL_SCHEMA = T.StructType([
 # Fill keys holding text.  The JVM reader would re-print a JSON number
 # given for one of them (1.50 becomes 1.5); quoting such numbers in the raw
 # line first keeps their text exactly as written.
-_TEXT_KEYS = "coin|px|sz|side|startPosition|dir|closedPnl|hash|fee|feeToken|cloid|builderFee|builder"
+_TEXT_KEYS = "coin|px|sz|side|startPosition|dir|closedPnl|hash|fee|feeToken|cloid|builderFee|builder|liquidatedUser|markPx|method"
 _NUMBER_AS_TEXT = (r'("(?:' + _TEXT_KEYS + r')"\s*:\s*)'
                    r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}\]])")
 
@@ -66,17 +64,19 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 
 def parse_blocks(lines: DataFrame) -> DataFrame:
-    """Lines with their parsed block, a blank flag and an invalid-reason."""
+    """Lines with their parsed block, a blank flag and an invalid-reason.
+
+    A line is read as the only element of a JSON array, so whatever follows
+    its object makes it invalid; white space around it does not.
+    """
     text = F.regexp_replace(F.col("line"), _NUMBER_AS_TEXT, '$1"$2"')
-    parsed = F.from_json(text, BLOCK_SCHEMA, {"mode": "PERMISSIVE",
-                                              "columnNameOfCorruptRecord": "_corrupt"})
-    trimmed = F.trim(F.col("line"))
-    blank = F.coalesce(trimmed == "", F.lit(True))
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(BLOCK_SCHEMA), {"allowSingleQuotes": "false"})
+    blank = F.coalesce(F.col("line").rlike(r"^\s*$"), F.lit(True))
     reason = (F.when(blank, F.lit(None))
-               .when(~trimmed.startswith("{"), F.lit("not a JSON object"))
-               .when(F.col("_b").isNull() | F.col("_b._corrupt").isNotNull() | ~trimmed.endswith("}"),
-                     F.lit("invalid JSON")))
-    return (lines.withColumn("_b", parsed)
+               .when(~F.col("line").rlike(r"^\s*\{"), F.lit("not a JSON object"))
+               .when(F.col("_b").isNull(), F.lit("invalid JSON")))
+    return (lines.withColumn("_all", parsed)
+                 .withColumn("_b", F.when(F.size("_all") == 1, F.get("_all", F.lit(0)))).drop("_all")
                  .withColumn("_blank", blank)
                  .withColumn("_reason", reason))
 

@@ -90,3 +90,27 @@ def test_max_drawdown_starts_from_zero(spark):
         "user_address string, day long, realized_pnl decimal(38,8)")
     got = {r.user_address: float(r.max_drawdown) for r in D.max_drawdown(daily).collect()}
     assert got == {"0xa": 7.0, "0xb": 0.0}
+
+
+def test_behaviour_classes_at_their_thresholds(spark):
+    """Each row meets every bound of its class exactly; its neighbour misses one."""
+    from perpscope.operators import positions as D
+    rows = {   # maker share, edge, PnL, Sharpe, turnover, hours held: class, strict class
+        "hft": (0.70, 0.001, 0, 0.0, 5.0, 1.0, "HFT", "HFT"),
+        "slower": (0.70, 0.001, 0, 0.0, 4.9, 1.0, "RETAIL", "RETAIL"),
+        "smart": (0.1, 0.001, 100000, 1.0, 1.0, 1.0, "SMART_DIRECTIONAL", "RETAIL"),
+        "poorer": (0.1, 0.001, 99999, 1.0, 1.0, 1.0, "RETAIL", "RETAIL"),
+        "smarter": (0.1, 0.001, 500000, 1.5, 1.0, 1.0, "SMART_DIRECTIONAL", "SMART_DIRECTIONAL"),
+        "wilder": (0.1, 0.001, 500000, 1.4, 1.0, 1.0, "SMART_DIRECTIONAL", "RETAIL"),
+        "basis": (0.5, 0.0, 0, 0.0, 0.5, 24.0, "BASIS", "LIKELY_BASIS"),
+        "taker": (0.49, 0.0, 0, 0.0, 0.5, 24.0, "RETAIL", "LIKELY_BASIS"),
+        "active": (0.5, 0.0, 0, 0.0, 0.51, 24.0, "BASIS", "RETAIL"),
+        "unknown": (None, None, None, None, None, None, "RETAIL", "RETAIL"),
+    }
+    profiles = spark.createDataFrame([(u, *r[:4]) for u, r in rows.items()],
+                                     "user_address string, maker_pct double, mtm_tv double, realized_pnl int, sharpe_ratio double")
+    turn = spark.createDataFrame([(u, r[4]) for u, r in rows.items()], "user_address string, turnover double")
+    held = spark.createDataFrame([(u, r[5]) for u, r in rows.items()], "user_address string, avg_hold_hours double")
+    for classify, column in ((D.classify_behaviour, 6), (D.classify_strict, 7)):
+        got = {r.user_address: r.behaviour_type for r in classify(profiles, turn, held).collect()}
+        assert got == {u: r[column] for u, r in rows.items()}
