@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import reduce
+from itertools import accumulate
 from operator import add
 
 import numpy as np
@@ -17,47 +19,59 @@ ROW_BYTES = 8             # what a row takes besides its text
 PROBES = 32               # candidate boundaries between two known ones
 SLICE_BYTES = 64 << 20    # rows of a shard are numbered in slices of about this size
 DOCUMENT_BITS = (1 << 24) - 1
+SMALLEST_KEY, LARGEST_KEY = -(1 << 63), (1 << 63) - 1
 
 
-def _bytes_below(keys: DataFrame, probes: list[int]) -> list[int]:
-    """Exact bytes of the rows whose key is below each of the sorted ``probes``."""
+def _histogram(keys: DataFrame, probes: list[int]) -> list[tuple[int, int, int]]:
+    """Exact bytes, first key and last key of the rows between the sorted ``probes``.
+
+    Part ``n`` holds the keys from probe ``n - 1`` on, below probe ``n``.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges, total = np.array(probes, np.int64), np.zeros(len(probes) + 1, np.int64)
+        first, last = np.full(len(total), LARGEST_KEY), np.full(len(total), SMALLEST_KEY)
         for batch in batches:
-            bins = np.searchsorted(edges, batch.column("key").to_numpy(), side="right")
-            total += np.bincount(bins, batch.column("size").to_numpy(), len(total)).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(total)), pa.int32()), pa.array(total)], ["bin", "size"])
+            key = batch.column("key").to_numpy()
+            part = np.searchsorted(edges, key, side="right")
+            total += np.bincount(part, batch.column("size").to_numpy(), len(total)).astype(np.int64)
+            np.minimum.at(first, part, key)
+            np.maximum.at(last, part, key)
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(total)), pa.int32()), *map(pa.array, (total, first, last))],
+                                         ["part", "size", "first", "last"])
 
-    counted = keys.mapInArrow(count, "bin int, size long").groupBy("bin").agg(F.sum("size").alias("size")).collect()
-    sizes = np.zeros(len(probes) + 1, np.int64)
-    for row in counted:
-        sizes[row["bin"]] = row["size"]
-    return np.cumsum(sizes)[:-1].tolist()
+    counted = (keys.mapInArrow(count, "part int, size long, first long, last long").groupBy("part")
+                   .agg(F.sum("size").alias("size"), F.min("first").alias("first"), F.max("last").alias("last"))
+                   .orderBy("part").collect())
+    return [(row["size"], row["first"], row["last"]) for row in counted]
 
 
 def find_splitters(keys: DataFrame, total: int, shards: int, tolerance: float) -> list[int]:
     """Keys that part the rows into ``shards`` ranges of nearly equal bytes.
 
     Each pass over the narrow ``keys`` table (``key``, ``size``) counts exact
-    bytes below the candidates of all open boundaries at once and narrows
-    them around their goals.  A boundary is settled once it is within
-    ``tolerance`` of a shard's size, or no key lies between its neighbours.
+    bytes between the candidates of all open boundaries at once.  The next
+    candidates lie between the first and last key of the part that holds the
+    boundary's goal, so empty stretches cost no pass.  A boundary is settled
+    once it is within ``tolerance`` of a shard's size, or that part is down to
+    one key.
     """
     goals = [total * i // shards for i in range(1, shards)]
-    open_ranges = {i: (-(1 << 63), (1 << 63) - 1) for i in range(len(goals))}
+    open_ranges = {i: (SMALLEST_KEY, LARGEST_KEY) for i in range(len(goals))}
     settled: dict[int, int] = {}
     while open_ranges:
-        probes = sorted({low + (high - low) * n // PROBES for low, high in open_ranges.values() for n in range(1, PROBES + 1)})
-        below = _bytes_below(keys, probes)
-        for i, (low, high) in list(open_ranges.items()):
-            miss, best = min((abs(b - goals[i]), p) for p, b in zip(probes, below))
-            narrower = (max([p for p, b in zip(probes, below) if b <= goals[i]], default=low),
-                        min([p for p, b in zip(probes, below) if b > goals[i]], default=high))
-            if miss <= tolerance * total / shards or narrower[1] - narrower[0] <= 1:
-                settled[i] = best
+        probes = sorted({min(probe, LARGEST_KEY) for first, last in open_ranges.values()
+                         for probe in [*(first + (last - first) * n // PROBES for n in range(PROBES + 1)), last + 1]})
+        parts = _histogram(keys, probes)
+        ends = list(accumulate(size for size, _, _ in parts))
+        for i in list(open_ranges):
+            part = bisect_right(ends, goals[i])
+            size, first, last = parts[part]
+            over = goals[i] - (ends[part] - size)
+            if min(over, size - over) <= tolerance * total / shards or first == last:
+                settled[i] = first if over <= size - over else min(last + 1, LARGEST_KEY)
                 del open_ranges[i]
             else:
-                open_ranges[i] = narrower
+                open_ranges[i] = (first, last)
     return [settled[i] for i in range(len(goals))]
 
 

@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from perpscope.llm.packing import closest_fill, pack_documents
-from perpscope.llm.sharding import balanced_shards, write_shards
+from perpscope.llm.sharding import LARGEST_KEY, SMALLEST_KEY, balanced_shards, find_splitters, write_shards
 from perpscope.llm.token_counts import token_length_histogram, truncated_total
 from perpscope.llm.tokens import WordEncoder
 from tests.llm.conftest import words
@@ -90,3 +90,13 @@ def test_shards_are_equal_in_bytes_and_gapless(make_docs, spark, tmp_path):
     write_shards(sharded, str(tmp_path / "shards"))
     assert spark.read.parquet(str(tmp_path / "shards")).count() == len(rows)
     assert balanced_shards(make_docs(), 8).isEmpty()
+
+
+def test_splitters_are_the_nearest_boundaries(spark):
+    rows = [(SMALLEST_KEY, 9), (-5, 40), (3, 10), (4, 300), (4, 200), (5, 10), (6, 70), (1 << 40, 30), (LARGEST_KEY, 60)]
+    keys = spark.createDataFrame(rows, "key long, size long")
+    total = sum(size for _, size in rows)
+    boundaries = [sum(size for key, size in rows if key < k) for k, _ in rows] + [total - 60]
+    for i, splitter in enumerate(find_splitters(keys, total, 5, 0.0), 1):
+        below = sum(size for key, size in rows if key < splitter)
+        assert abs(below - total * i // 5) == min(abs(b - total * i // 5) for b in boundaries)
