@@ -128,6 +128,52 @@ def builder_daily(fills: DataFrame) -> DataFrame:
     return out.select(*BUILDER_DAILY_COLUMNS)
 
 
+def daily_totals(fills: DataFrame) -> DataFrame:
+    """Sums and counts per (day, trader, coin, front end), from one pass.
+
+    They can be added up, so all three rollups follow from them (see
+    ``rollups_of``), and totals of separate sets of fills can be merged.
+    """
+    buy = starts("dir", "Open Long") | starts("dir", "Close Short")
+    sell = starts("dir", "Open Short") | starts("dir", "Close Long")
+    liquidated, twap = F.col("liquidation").isNotNull(), F.col("twap_id").isNotNull()
+    volume, pnl = notional(), amount("closed_pnl")
+    return (fills.groupBy(day_start("time").alias("day"), "user_address", "coin",
+                          F.coalesce("builder", F.lit("direct")).alias("builder"))
+                 .agg(F.count(F.lit(1)).alias("fill_count"), F.sum(volume).alias("volume"),
+                      F.sum(pnl).alias("realized_pnl"), F.sum(amount("fee")).alias("fees_paid"),
+                      F.sum(amount("builder_fee")).alias("builder_fees_paid"),
+                      F.count_if(F.col("crossed")).alias("taker_fills"),
+                      F.count_if(~F.col("crossed")).alias("maker_fills"),
+                      F.count_if(pnl > 0).alias("winning_fills"),
+                      F.count_if(pnl < 0).alias("losing_fills"),
+                      F.count_if(pnl != 0).alias("closing_fills"),
+                      F.count_if(starts("dir", "Open Long")).alias("open_long_count"),
+                      F.count_if(starts("dir", "Open Short")).alias("open_short_count"),
+                      F.count_if(liquidated).alias("liquidation_fills"),
+                      _zero_if_null(_sum_where(liquidated, volume)).alias("liquidation_volume"),
+                      F.count_if(twap).alias("twap_fills"),
+                      _zero_if_null(_sum_where(twap, volume)).alias("twap_volume"),
+                      _zero_if_null(_sum_where(buy, volume)).alias("buy_volume"),
+                      _zero_if_null(_sum_where(sell, volume)).alias("sell_volume")))
+
+
+def rollups_of(totals: DataFrame) -> dict[str, DataFrame]:
+    """The trader, coin and front-end rollups of ``daily_totals`` rows."""
+    traders, coins = F.countDistinct("user_address").alias("unique_traders"), F.countDistinct("coin").alias("unique_coins")
+    summed = [F.sum(c).alias(c) for c in TRADER_DAILY_COLUMNS if c not in ("day", "user_address", "unique_coins")]
+    by_coin = totals.groupBy("day", "coin").agg(
+        traders, F.sum("realized_pnl").alias("total_pnl"), F.sum("fees_paid").alias("total_fees"),
+        F.sum("liquidation_fills").alias("liquidation_count"),
+        *[F.sum(c).alias(c) for c in ("fill_count", "volume", "buy_volume", "sell_volume", "liquidation_volume")])
+    by_builder = totals.groupBy("day", "builder").agg(
+        traders, F.sum("fill_count").alias("fill_count"), F.sum("volume").alias("volume"),
+        F.sum("fees_paid").alias("total_fees"), F.sum("builder_fees_paid").alias("builder_fees"))
+    return {"trader_daily": totals.groupBy("day", "user_address").agg(coins, *summed).select(*TRADER_DAILY_COLUMNS),
+            "coin_daily": by_coin.select(*COIN_DAILY_COLUMNS),
+            "builder_daily": by_builder.select(*BUILDER_DAILY_COLUMNS)}
+
+
 def report(df: DataFrame) -> DataFrame:
     """Cast every decimal column to ``decimal(38,10)`` and counts to long."""
     cols = []

@@ -23,8 +23,8 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Streams keep one de-duplication key per fill side; RocksDB holds that
-    # state on local disk of the executors instead of the JVM heap.
+    # The alert stream keeps the keys of its alerts as state; RocksDB holds
+    # them on local disk of the executors instead of the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }

@@ -1,31 +1,37 @@
 """Streaming jobs that keep rollups and signals current as fills arrive.
 
 Fills arrive as Parquet files in a landing folder, in arrival order: late
-rows come after newer ones and some rows arrive twice.  Every job
-de-duplicates on ``(tid, side)`` with streaming state kept in its
-checkpoint, so a repeat is dropped however late it comes, and restarts
-resume from the checkpoint without losing or double counting rows.
-
-Rollup jobs use ``foreachBatch``: each micro-batch writes its additive
-deltas (sums and counts at the finest grain any rollup needs) into a
-delta table keyed by batch id, then rebuilds only the partitions the batch
-touched from all deltas of those partitions.  A batch that is replayed after
-a failure overwrites its own deltas, so the rebuild is idempotent.
+rows come after newer ones and some rows arrive twice.  A repeat counts once
+however late it comes, and restarts resume from the checkpoint without losing
+or double counting rows.
+
+Rollup jobs use ``foreachBatch`` and keep two tables beside their results,
+both partitioned by day, of which a batch reads only the days it touches:
+
+* ``_keys``: the ``(tid, side)`` of all counted fills, by batch.  Copies of a
+  fill have one time, so a repeat is looked up in its own day.
+* ``_totals``: sums that can be added up, twice a day at most.  A batch adds
+  to the newest one that an earlier batch wrote and replaces the other.
+
+A batch that is replayed after a failure ignores what it wrote before, so it
+gives the same result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from perpscope.functions import amount, day_start, notional, starts, to_money
-from perpscope.operators.rollups import BUILDER_DAILY_COLUMNS, COIN_DAILY_COLUMNS, TRADER_DAILY_COLUMNS
-from perpscope.schema import FILL_SCHEMA
+from perpscope.functions import day_start, notional, starts, to_money
+from perpscope.operators.rollups import daily_totals, report, rollups_of
+from perpscope.schema import FILL_SCHEMA, HOUR_MS
 from perpscope.session import path_exists
 
-def _zero16() -> F.Column:
-    return F.lit(0).cast("decimal(38,16)")
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"      # the partition folder of a null
 
 
 def open_fill_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -34,76 +40,74 @@ def open_fill_stream(spark: SparkSession, landing: str, files_per_batch: int = 1
                  .option("latestFirst", "false").parquet(landing))
 
 
-def _dedup(stream: DataFrame) -> DataFrame:
-    return stream.dropDuplicates(["tid", "side"])
+def _replace_partitions(df: DataFrame, path: str, *cols: str) -> None:
+    """Replace the partitions of ``path`` that are present in ``df``.
 
+    Rebalancing gathers small partitions in few files and splits large ones
+    over several tasks.
+    """
+    (df.hint("rebalance", *[F.col(c) for c in cols]).write.mode("overwrite")
+       .option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path))
 
-# Daily rollups -----------------------------------------------------------------
 
-def _rollup_deltas(batch: DataFrame, batch_id: int) -> DataFrame:
-    """Additive per-batch aggregates at (day, trader, coin, builder) grain."""
-    n = notional()
-    pnl = amount("closed_pnl")
-    liq = F.col("liquidation").isNotNull()
-    twap = F.col("twap_id").isNotNull()
-    buy = starts("dir", "Open Long") | starts("dir", "Close Short")
-    sell = starts("dir", "Open Short") | starts("dir", "Close Long")
-
-    def s(cond, v=n):
-        return F.coalesce(F.sum(F.when(cond, v)), _zero16())
-
-    return (batch.groupBy(day_start("time").alias("day"), "user_address", "coin",
-                          F.coalesce("builder", F.lit("direct")).alias("builder"))
-                 .agg(F.count(F.lit(1)).alias("fill_count"), F.sum(n).alias("volume"),
-                      F.sum(pnl).alias("realized_pnl"), F.sum(amount("fee")).alias("fees_paid"),
-                      F.sum(amount("builder_fee")).alias("builder_fees_paid"),
-                      F.count_if(F.col("crossed")).alias("taker_fills"),
-                      F.count_if(~F.col("crossed")).alias("maker_fills"),
-                      F.count_if(pnl > 0).alias("winning_fills"),
-                      F.count_if(pnl < 0).alias("losing_fills"),
-                      F.count_if(pnl != 0).alias("closing_fills"),
-                      F.count_if(starts("dir", "Open Long")).alias("open_long_count"),
-                      F.count_if(starts("dir", "Open Short")).alias("open_short_count"),
-                      F.count_if(liq).alias("liquidation_fills"), s(liq).alias("liquidation_volume"),
-                      F.count_if(twap).alias("twap_fills"), s(twap).alias("twap_volume"),
-                      s(buy).alias("buy_volume"), s(sell).alias("sell_volume"))
-                 .withColumn("batch_id", F.lit(batch_id).cast("long")))
-
-
-_SUM_COLS = ["fill_count", "volume", "realized_pnl", "fees_paid", "builder_fees_paid", "taker_fills",
-             "maker_fills", "winning_fills", "losing_fills", "closing_fills", "open_long_count",
-             "open_short_count", "liquidation_fills", "liquidation_volume", "twap_fills", "twap_volume"]
-
-
-def rollups_from_deltas(deltas: DataFrame) -> dict[str, DataFrame]:
-    """Final trader, coin and front-end rollups from accumulated deltas."""
-    td = deltas.groupBy("day", "user_address").agg(
-        *[F.sum(c).alias(c) for c in _SUM_COLS], F.countDistinct("coin").alias("unique_coins"))
-    cd = deltas.groupBy("day", "coin").agg(
-        F.sum("fill_count").alias("fill_count"), F.countDistinct("user_address").alias("unique_traders"),
-        F.sum("volume").alias("volume"), F.sum("buy_volume").alias("buy_volume"),
-        F.sum("sell_volume").alias("sell_volume"), F.sum("realized_pnl").alias("total_pnl"),
-        F.sum("fees_paid").alias("total_fees"), F.sum("liquidation_fills").alias("liquidation_count"),
-        F.sum("liquidation_volume").alias("liquidation_volume"))
-    bd = deltas.groupBy("day", "builder").agg(
-        F.sum("fill_count").alias("fill_count"), F.countDistinct("user_address").alias("unique_traders"),
-        F.sum("volume").alias("volume"), F.sum("fees_paid").alias("total_fees"),
-        F.sum("builder_fees_paid").alias("builder_fees"))
-    return {"trader_daily": td.select(*TRADER_DAILY_COLUMNS),
-            "coin_daily": cd.select(*COIN_DAILY_COLUMNS),
-            "builder_daily": bd.select(*BUILDER_DAILY_COLUMNS)}
-
-
-def _money(df: DataFrame) -> DataFrame:
-    from perpscope.operators.rollups import report
-    return report(df)
-
-
-def _overwrite_partitions(df: DataFrame, path: str, parts: int, *cols: str) -> None:
-    """Replace the partitions of ``path`` present in ``df``; ``parts`` (the
-    number of partitions a batch touched) bounds the writing tasks."""
-    (df.repartition(max(1, parts), *cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*cols).parquet(path))
+def _read_days(spark: SparkSession, path: str, schema: T.StructType | str, days: Sequence[int | None]) -> DataFrame:
+    """The rows of some ``days``; folders of other days aren't even listed."""
+    folders = [f"{path}/day={NO_DAY if day is None else day}" for day in days]
+    there = [folder for folder in folders if path_exists(spark, folder)]
+    if not there:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*there)
+
+
+def _add_up(spark: SparkSession, more: DataFrame, path: str, batch_id: int, days: Sequence[int | None]) -> DataFrame:
+    """Add a batch's sums to the stored ones of its ``days``; return the new sums.
+
+    Number columns of ``more`` but ``day`` and ``hour_ms`` are sums, the others keys.
+    """
+    keys = [f.name for f in more.schema if isinstance(f.dataType, T.StringType) or f.name in ("day", "hour_ms")]
+    schema = T.StructType([*more.schema.fields, T.StructField("batch_id", T.LongType()), T.StructField("slot", T.IntegerType())])
+    before = _read_days(spark, path, schema, days).filter(F.col("batch_id") < batch_id)
+    newest = F.broadcast(before.groupBy(F.col("day").alias("of_day"))          # one row per day
+                               .agg(F.max(F.struct("batch_id", "slot"))["slot"].alias("newest")))
+    same_day = F.col("day").eqNullSafe(F.col("of_day"))
+    current = before.join(newest, same_day & (F.col("slot") == F.col("newest")), "left_semi")
+    summed = (current.select(*more.columns).unionByName(more).groupBy(*keys)
+                     .agg(*[F.sum(c).alias(c) for c in more.columns if c not in keys]))
+    _replace_partitions(summed.join(newest, same_day, "left")
+                              .select(*more.columns, F.lit(batch_id).cast("long").alias("batch_id"),
+                                      F.coalesce(1 - F.col("newest"), F.lit(0)).alias("slot")), path, "day", "slot")
+    return _read_days(spark, path, schema, days).filter(F.col("batch_id") == batch_id).select(*more.columns)
+
+
+def _start_folding(spark: SparkSession, stream: DataFrame, store: str, checkpoint: str, available_now: bool,
+                   sums: Callable[[DataFrame], DataFrame], publish: Callable[[DataFrame, DataFrame], None]) -> StreamingQuery:
+    """Run ``publish`` on the new totals of each batch's days and the batch's own sums."""
+    key_schema = "tid long, side string, day long, batch_id long"
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        spans = batch.groupBy(day_start("time").alias("day")).agg(F.min("tid").alias("low"), F.max("tid").alias("high")).collect()
+        if not spans:
+            return
+        days = [row["day"] for row in spans]
+        low, high = (pick((row[c] for row in spans if row[c] is not None), default=0) for pick, c in ((min, "low"), (max, "high")))
+        # Trades are numbered in order, so the range skips most files of a day.
+        counted = (_read_days(spark, f"{store}/_keys", key_schema, days)
+                   .filter((F.col("batch_id") < batch_id) & (F.col("tid").between(low, high) | F.col("tid").isNull()))
+                   .select(F.col("tid").alias("old_tid"), F.col("side").alias("old_side")))
+        fills = (batch.dropDuplicates(["tid", "side"])
+                      .join(counted, F.col("tid").eqNullSafe(F.col("old_tid")) & F.col("side").eqNullSafe(F.col("old_side")), "left_anti")
+                      .persist())
+        more = sums(fills).persist()
+        try:
+            _replace_partitions(fills.select("tid", "side", day_start("time").alias("day"), F.lit(batch_id).cast("long").alias("batch_id")),
+                                f"{store}/_keys", "day", "batch_id")
+            publish(_add_up(spark, more, f"{store}/_totals", batch_id, days), more)
+        finally:
+            more.unpersist()
+            fills.unpersist()
+
+    writer = stream.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def stream_daily_rollups(spark: SparkSession, stream: DataFrame, store: str, checkpoint: str,
@@ -112,58 +116,44 @@ def stream_daily_rollups(spark: SparkSession, stream: DataFrame, store: str, che
 
     Each micro-batch rewrites only the day partitions it touched.
     """
-    deltas_path = f"{store}/_deltas"
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        d = _rollup_deltas(batch, batch_id).persist()
-        touched = [r.day for r in d.select("day").distinct().collect()]
-        if touched:
-            _overwrite_partitions(d, deltas_path, len(touched), "day", "batch_id")
-            all_deltas = spark.read.parquet(deltas_path).filter(F.col("day").isin(touched))
-            for name, df in rollups_from_deltas(all_deltas).items():
-                _overwrite_partitions(_money(df), f"{store}/{name}", len(touched), "day")
-        d.unpersist()
-
-    writer = (_dedup(stream).writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    def publish(totals: DataFrame, _more: DataFrame) -> None:
+        for name, rollup in rollups_of(totals).items():
+            _replace_partitions(report(rollup), f"{store}/{name}", "day")
+
+    return _start_folding(spark, stream, store, checkpoint, available_now, daily_totals, publish)
 
 
 # Smart-money positions and whale alerts ------------------------------------------
 
+def _opened(fills: DataFrame) -> DataFrame:
+    """Notional that each wallet opened per coin and hour."""
+    def opened(direction: str) -> F.Column:
+        return F.coalesce(F.sum(F.when(starts("dir", direction), notional())), F.lit(0).cast("decimal(38,16)"))
+
+    return (fills.groupBy(day_start("time").alias("day"), (F.col("time") - F.pmod("time", F.lit(HOUR_MS))).alias("hour_ms"),
+                          "coin", "user_address")
+                 .agg(opened("Open Long").alias("long"), opened("Open Short").alias("short")))
+
+
 def stream_smart_positions(spark: SparkSession, stream: DataFrame, smart_users: DataFrame, store: str,
                            checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep hourly smart-money opening notional per coin current.
 
     Fills are joined with the fixed smart-wallet set first (a stream-static
-    join), so only smart wallets' keys enter the de-duplication state.  Each
-    batch rewrites only the coin-hour partitions it touched.
+    join), so only smart wallets' fills are stored as keys.  Each batch
+    rewrites only the coin-hour partitions it touched.
     """
-    deltas_path = f"{store}/_deltas"
-    smart = stream.join(smart_users.select("user_address"), "user_address", "left_semi")
-    n = notional()
+    def publish(totals: DataFrame, more: DataFrame) -> None:
+        touched = more.select(F.col("hour_ms").alias("h"), F.col("coin").alias("c")).distinct()
+        positions = (totals.join(touched, F.col("hour_ms").eqNullSafe(F.col("h")) & F.col("coin").eqNullSafe(F.col("c")), "left_semi")
+                           .groupBy("hour_ms", "coin")
+                           .agg(to_money(F.sum("long")).alias("smart_long_volume"),
+                                to_money(F.sum("short")).alias("smart_short_volume"),
+                                F.countDistinct("user_address").alias("smart_trader_count")))
+        _replace_partitions(positions, f"{store}/smart_money_positions", "hour_ms", "coin")
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        hour_ms = F.col("time") - F.pmod(F.col("time"), F.lit(3_600_000))
-        d = (batch.groupBy(F.col("coin"), hour_ms.alias("hour_ms"), "user_address")
-                  .agg(F.coalesce(F.sum(F.when(starts("dir", "Open Long"), n)), _zero16()).alias("_long"),
-                       F.coalesce(F.sum(F.when(starts("dir", "Open Short"), n)), _zero16()).alias("_short"))
-                  .withColumn("batch_id", F.lit(batch_id).cast("long"))).persist()
-        touched = [r.hour_ms for r in d.select("hour_ms").distinct().collect()]
-        if touched:
-            parts = max(1, len(touched) // 24)
-            _overwrite_partitions(d, deltas_path, parts, "hour_ms", "batch_id")
-            all_d = spark.read.parquet(deltas_path).filter(F.col("hour_ms").isin(touched))
-            out = (all_d.groupBy("coin", "hour_ms")
-                        .agg(to_money(F.sum("_long")).alias("smart_long_volume"),
-                             to_money(F.sum("_short")).alias("smart_short_volume"),
-                             F.countDistinct("user_address").alias("smart_trader_count")))
-            _overwrite_partitions(out, f"{store}/smart_money_positions", parts, "hour_ms")
-        d.unpersist()
-
-    writer = _dedup(smart).writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    smart = stream.join(smart_users.select("user_address"), "user_address", "left_semi")
+    return _start_folding(spark, smart, store, checkpoint, available_now, _opened, publish)
 
 
 SMART_POSITIONS_SCHEMA = ("coin string, hour_ms long, smart_long_volume decimal(38,10), "
@@ -181,7 +171,6 @@ def read_smart_positions(spark: SparkSession, store: str) -> DataFrame:
 
 def read_rollup_store(spark: SparkSession, store: str, name: str) -> DataFrame:
     """A stored streaming rollup (empty when no fill has arrived)."""
-    from perpscope.operators.rollups import report
     empty = spark.createDataFrame([], _STORE_SCHEMAS[name])
     like = report(empty)
     path = f"{store}/{name}"
@@ -223,7 +212,8 @@ def stream_whale_alerts(stream: DataFrame, smart_users: DataFrame, sink: str, ch
     n = notional()
     alerts = (stream.filter(starts("dir", "Open") & (n > min_notional))
                     .join(smart_users.select("user_address"), "user_address", "left_semi"))
-    alerts = _dedup(alerts).select("tid", "side", "time", "user_address", "coin", "dir",
+    # State holds the keys of alerts only.
+    alerts = alerts.dropDuplicates(["tid", "side"]).select("tid", "side", "time", "user_address", "coin", "dir",
                                    to_money(n).alias("notional"))
     writer = (alerts.writeStream.format("parquet").option("path", sink)
                     .option("checkpointLocation", checkpoint).outputMode("append"))

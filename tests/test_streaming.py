@@ -44,6 +44,20 @@ def test_stream_rollups_equal_batch_and_survive_restart(spark, sf001):
     assert_same(got, expected.toPandas(), key=["day", "user_address"])
     coins = spark.read.parquet(f"{store}/coin_daily").select(*R.COIN_DAILY_COLUMNS)
     assert_same(coins, R.report(R.coin_daily(read_fills(spark, sf001))).toPandas(), key=["day", "coin"])
+    builders = spark.read.parquet(f"{store}/builder_daily").select(*R.BUILDER_DAILY_COLUMNS)
+    assert_same(builders, R.report(R.builder_daily(read_fills(spark, sf001))).toPandas(), key=["day", "builder"])
+
+
+def test_a_replayed_batch_counts_once(spark, sf001):
+    raw = read_raw_fills(spark, sf001)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _land(spark, raw, f"{root}/landing", 2)
+    # A new checkpoint replays all batches over what the first run stored.
+    for attempt in ("first", "second"):
+        q = FS.stream_daily_rollups(spark, FS.open_fill_stream(spark, f"{root}/landing"), f"{root}/store", f"{root}/{attempt}")
+        q.awaitTermination()
+    got = FS.read_rollup_store(spark, f"{root}/store", "trader_daily")
+    assert_same(got, R.report(R.trader_daily(read_fills(spark, sf001))).toPandas(), key=["day", "user_address"])
 
 
 def test_stream_smart_positions_and_whales_equal_batch(spark, sf01):
@@ -57,6 +71,12 @@ def test_stream_smart_positions_and_whales_equal_batch(spark, sf01):
     q = FS.stream_smart_positions(spark, FS.open_fill_stream(spark, landing), smart, f"{root}/smp",
                                   f"{root}/ckpt1")
     q.awaitTermination()
+    # Late copies of early fills arrive after a restart.
+    read_raw_fills(spark, sf01).join(smart, "user_address", "left_semi").limit(50).select(*FILL_COLUMNS) \
+        .coalesce(1).write.mode("append").parquet(landing)
+    q = FS.stream_smart_positions(spark, FS.open_fill_stream(spark, landing), smart, f"{root}/smp",
+                                  f"{root}/ckpt1")
+    q.awaitTermination()
     assert_same(FS.read_smart_positions(spark, f"{root}/smp"),
                 S.smart_money_positions(fills, smart).toPandas(), key=["coin", "hour"])
     q = FS.stream_whale_alerts(FS.open_fill_stream(spark, landing), smart, f"{root}/alerts", f"{root}/ckpt2")
