@@ -21,8 +21,9 @@ BLOCK_ROWS = 2048         # vectors that one task compares with as many others
 ROUNDING = 1e-9
 
 
-def _units(vectors: list[list[float]]) -> np.ndarray:
-    rows = np.array(vectors, np.float64)
+def _units(vectors: pa.ListArray) -> np.ndarray:
+    """Vectors of one length, none null, scaled to length 1."""
+    rows = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
@@ -46,7 +47,7 @@ def _cells(nodes: DataFrame, pivots: dict[int, np.ndarray], reach: float) -> Dat
                 own = np.zeros(len(rows), np.int64)
                 if int(dims) in pivots:
                     p = pivots[int(dims)]
-                    squares = 2 - 2 * _units(vectors.take(pa.array(rows)).to_pylist()) @ p.T
+                    squares = 2 - 2 * _units(vectors.take(pa.array(rows))) @ p.T
                     own = squares.argmin(axis=1)
                     apart = np.linalg.norm(p[:, None] - p[None], axis=2)[own]
                     beyond = squares - squares[np.arange(len(rows)), own][:, None]
@@ -70,7 +71,7 @@ def _compare(threshold: float):
     """Links among the vectors of two blocks of a cell (or of one with itself)."""
     def compare(table: pa.Table) -> pa.Table:
         block = table.column("block").to_numpy()
-        unit = _units(table.column("embedding").to_pylist())
+        unit = _units(table.column("embedding").combine_chunks())
         own, copies = table.column("own").to_numpy(), table.column("copies").to_numpy()
         node = table.column("node").to_numpy()
         left = np.flatnonzero(block == table.column("low")[0].as_py())
@@ -120,7 +121,7 @@ def linked_vectors(embeddings: DataFrame, threshold: float = 0.98) -> DataFrame:
         pivots.setdefault(row["dims"], []).append(row["embedding"])
     reach = math.sqrt(max(0.0, 2 - 2 * threshold))
     cells = stored(_cells(nodes.select("node", "label", "dims", "embedding", "copies"),
-                          {dims: _units(p) for dims, p in pivots.items()}, reach), "vector_cells")
+                          {dims: _units(pa.array(p)) for dims, p in pivots.items()}, reach), "vector_cells")
 
     cell = ["label", "dims", "cell"]
     met = meet_in_blocks(cells, cell, "node", BLOCK_ROWS)
