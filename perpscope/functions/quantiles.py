@@ -22,13 +22,15 @@ _INDEX_BITS = 33
 
 
 def exact_quantiles(df: DataFrame, value: str | F.Column, qs: Sequence[float], names: Sequence[str],
-                    by: Sequence[str] = ()) -> DataFrame:
+                    by: Sequence[str] = (), row_key: str | None = None) -> DataFrame:
     """One row per group of ``by`` (one row overall when empty) with the
-    count ``n`` and a column per quantile; NULL values are ignored."""
+    count ``n`` and a column per quantile; NULL values are ignored.  Rows of
+    one value go to one task, unless ``row_key`` tells them apart."""
     keys = list(by)
     v = F.col(value) if isinstance(value, str) else value
-    x = df.select(*keys, v.cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    x = (x.repartitionByRange(*keys, "_v").sortWithinPartitions(*keys, "_v")
+    tie = F.xxhash64(row_key) if row_key else F.lit(0)
+    x = df.select(*keys, v.cast("double").alias("_v"), tie.alias("_tie")).filter(F.col("_v").isNotNull())
+    x = (x.repartitionByRange(*keys, "_v", "_tie").drop("_tie").sortWithinPartitions(*keys, "_v")
           .withColumn("_id", F.monotonically_increasing_id()))
     x = materialize(x)
     x = (x.withColumn("_pid", F.shiftright("_id", _INDEX_BITS))

@@ -156,8 +156,8 @@ def cluster_pnl_box(labels: DataFrame, p: DataFrame, clip: float = 50.0) -> Data
     """Box statistics per cluster of net PnL in thousands, clipped."""
     v = F.least(F.greatest(F.col("net_pnl").cast("double") / F.lit(1000.0), F.lit(-clip)), F.lit(clip))
     x = labels.select("user_address", "cluster").join(p.select("user_address", "net_pnl"), "user_address") \
-              .select("cluster", v.alias("v"))
-    q = exact_quantiles(x, "v", [0.25, 0.5, 0.75], ["q1", "median", "q3"], by=["cluster"])
+              .select("user_address", "cluster", v.alias("v"))
+    q = exact_quantiles(x, "v", [0.25, 0.5, 0.75], ["q1", "median", "q3"], by=["cluster"], row_key="user_address")
     iqr = F.col("q3") - F.col("q1")
     lo_fence, hi_fence = F.col("q1") - 1.5 * iqr, F.col("q3") + 1.5 * iqr
     j = x.join(F.broadcast(q), "cluster")

@@ -104,7 +104,7 @@ def pnl_by_type(p: DataFrame) -> DataFrame:
         F.min(net).alias("min_pnl"),
         F.max(net).alias("max_pnl"),
     )
-    med = exact_quantiles(p, net, [0.5], ["median_pnl"], by=["trader_type"]).drop("n")
+    med = exact_quantiles(p, net, [0.5], ["median_pnl"], by=["trader_type"], row_key="user_address").drop("n")
     return g.join(med, "trader_type", "left").select(
         "trader_type", "count", "profitable", "profitable_pct", "avg_pnl", "median_pnl", "min_pnl", "max_pnl")
 
@@ -114,7 +114,7 @@ def edge_distribution(p: DataFrame, min_volume: float = 10000) -> DataFrame:
     f = p.filter((F.col("total_volume") > min_volume) & F.col("mtm_tv").isNotNull())
     g = f.groupBy("trader_type").agg(F.min(edge).alias("min_edge_bps"), F.max(edge).alias("max_edge_bps"))
     q = exact_quantiles(f, edge, [0.25, 0.5, 0.75], ["p25_edge_bps", "median_edge_bps", "p75_edge_bps"],
-                        by=["trader_type"]).drop("n")
+                        by=["trader_type"], row_key="user_address").drop("n")
     return g.join(q, "trader_type", "left").select(
         "trader_type", "min_edge_bps", "p25_edge_bps", "median_edge_bps", "p75_edge_bps", "max_edge_bps")
 
@@ -135,7 +135,7 @@ def sharpe_by_type(p: DataFrame, min_days: int = 5) -> DataFrame:
     f = p.filter(s.isNotNull() & (F.col("trading_days") >= min_days))
     g = f.groupBy("trader_type").agg(F.count(F.lit(1)).alias("traders"), F.avg(s).alias("avg_sharpe"),
                                      F.max(s).alias("max_sharpe"))
-    med = exact_quantiles(f, s, [0.5], ["median_sharpe"], by=["trader_type"]).drop("n")
+    med = exact_quantiles(f, s, [0.5], ["median_sharpe"], by=["trader_type"], row_key="user_address").drop("n")
     return g.join(med, "trader_type", "left").select(
         "trader_type", "traders", "avg_sharpe", "median_sharpe", "max_sharpe")
 
@@ -169,7 +169,7 @@ def position_size_by_type(p: DataFrame) -> DataFrame:
     f = p.filter(F.col("total_fills") > 0).withColumn("_s", size)
     g = f.groupBy("trader_type").agg(F.count(F.lit(1)).alias("traders"), F.avg("_s").alias("mean_size"),
                                      F.max("_s").alias("max_size"))
-    med = exact_quantiles(f, "_s", [0.5], ["median_size"], by=["trader_type"]).drop("n")
+    med = exact_quantiles(f, "_s", [0.5], ["median_size"], by=["trader_type"], row_key="user_address").drop("n")
     return g.join(med, "trader_type", "left").select(
         "trader_type", "traders", "mean_size", "median_size", "max_size")
 
@@ -187,7 +187,7 @@ def active_summary(p: DataFrame, min_volume: float = 1000) -> DataFrame:
 # Net-PnL distributions ---------------------------------------------------------
 
 def pnl_percentiles(p: DataFrame) -> DataFrame:
-    return exact_quantiles(p, _dbl("net_pnl"), PERCENTILES, PERCENTILE_NAMES).select(*PERCENTILE_NAMES)
+    return exact_quantiles(p, _dbl("net_pnl"), PERCENTILES, PERCENTILE_NAMES, row_key="user_address").select(*PERCENTILE_NAMES)
 
 
 def approx_pnl_percentiles(p: DataFrame, accuracy: int = 10000) -> DataFrame:
