@@ -53,6 +53,50 @@ def training_position(demand: Column, trend: Column) -> Column:
     return F.coalesce(F.try_divide(2 * demand, fall + F.sqrt(fall * fall + 4 * trend * demand)), F.lit(0.0))
 
 
+def _block_starts(docs: DataFrame, room: str) -> DataFrame:
+    """Words in each block and before it in its source, and what is left there of the source's ``room``."""
+    earlier = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    return (docs.groupBy("source", "block", room).agg(F.sum("size").alias("block_size"))
+                .withColumn("block_start", F.coalesce(F.sum("block_size").over(earlier), F.lit(0)))
+                .select(F.col("source").alias("s"), F.col("block").alias("b"), "block_start", "block_size",
+                        (F.col(room) - F.col("block_start")).alias("room")))
+
+
+def _fillers(placed: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Documents taken from the block on that is too large for the rest of its source's target.
+
+    In order, each document is taken that still fits.  Returns where it is
+    (``filler_s``, ``filler_b``, ``filler_place``) and how many words of the
+    rest are taken before it (``filler_start``).
+
+    A round ends at the first block that doesn't fit as a whole.  After it,
+    only documents no longer than the room it leaves go on to the next round,
+    so they soon run out.
+    """
+    waiting, reached, found = placed, blocks.filter("room < block_size"), None
+    while True:
+        docs = waiting.join(reached.filter("room > 0"), F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")))
+        filled = stored(docs.groupBy("s", "b", "rest", "room", "block_size")
+                            .agg(F.sort_array(F.collect_list(F.struct("place", "size"))).alias("docs"))
+                            .select("s", "b", F.expr("room < block_size").alias("last"), F.expr("""
+                      aggregate(docs, named_struct('room', room, 'taken', cast(array() as array<struct<place: int, start: double>>)),
+                                (a, d) -> if(d.size <= a.room,
+                                             named_struct('room', a.room - d.size, 'taken',
+                                                          concat(a.taken, array(named_struct('place', d.place, 'start', rest - a.room)))),
+                                             a))""").alias("filled")), "mix_filled")
+        taken = (filled.select("s", "b", F.explode("filled.taken").alias("taken"))
+                       .select(F.col("s").alias("filler_s"), F.col("b").alias("filler_b"),
+                               F.col("taken.place").alias("filler_place"), F.col("taken.start").alias("filler_start")))
+        found = taken if found is None else found.union(taken)
+        ends = filled.filter("last").select("s", "b", F.col("filled.room").alias("left"))
+        waiting = stored(waiting.join(ends, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") > F.col("b"))
+                                      & F.col("size").between(1, F.col("left")))
+                                .select("source", "block", "place", "size", "rest", F.col("left").alias("source_room")), "mix_waiting")
+        if waiting.isEmpty():
+            return found
+        reached = _block_starts(waiting, "source_room")
+
+
 def mixing_plan(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
                 trends: Sequence[float] = (0.0, -0.5, 0.5)) -> DataFrame:
     """How often each document is taken, and where in training each copy comes.
@@ -93,33 +137,19 @@ def mixing_plan(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
                           .withColumn("before", F.sum("size").over(in_block.rowsBetween(Window.unboundedPreceding, 0))
                                       - F.col("size")), "mix_order")
 
-    earlier = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = (placed.groupBy("source", "block", "rest").agg(F.sum("size").alias("block_size"))
-                    .withColumn("block_start", F.coalesce(F.sum("block_size").over(earlier), F.lit(0)))
-                    .withColumn("room", F.col("rest") - F.col("block_start"))
-                    .select(F.col("source").alias("s"), F.col("block").alias("b"), "block_start", "block_size", "room"))
-    blocks = stored(blocks, "mix_blocks")
-    cut = blocks.filter("room > 0 and room < block_size")
-    # Only the block in which a source's target ends is gathered, to take
-    # documents in order as long as they fit.
-    fits = (placed.join(cut, placed["source"].eqNullSafe(cut["s"]) & (placed["block"] == cut["b"]))
-                  .groupBy("s", "b", "room").agg(F.sort_array(F.collect_list(F.struct("place", "size"))).alias("docs"))
-                  .select(F.col("s").alias("cut_s"), F.col("b").alias("cut_b"), F.expr("""
-                      aggregate(docs, named_struct('room', room, 'taken', cast(array() as array<int>)),
-                                (a, d) -> if(d.size <= a.room,
-                                             named_struct('room', a.room - d.size, 'taken', concat(a.taken, array(d.place))),
-                                             a),
-                                a -> a.taken)""").alias("taken_places")))
-    blocks = blocks.join(fits, blocks["s"].eqNullSafe(fits["cut_s"]) & (blocks["b"] == fits["cut_b"]), "left")
-
-    extra = F.when(F.col("taken_places").isNotNull(), F.array_contains("taken_places", F.col("place"))) \
-             .otherwise(F.col("room") >= F.col("block_size")) & (F.col("rest") > 0)
-    planned = (placed.join(blocks, placed["source"].eqNullSafe(blocks["s"]) & (placed["block"] == blocks["b"]))
-                     .withColumn("copies", (F.col("passes") + extra.cast("int")).cast("int")))
+    blocks = stored(_block_starts(placed, "rest"), "mix_blocks")
+    fillers = _fillers(placed, blocks)
     start = F.col("block_start") + F.col("before")
+    last_start = F.when((F.col("rest") > 0) & (F.col("room") >= F.col("block_size")), start).otherwise(F.col("filler_start"))
+    planned = (placed.join(blocks, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")))
+                     .join(fillers, F.col("source").eqNullSafe(F.col("filler_s")) & (F.col("block") == F.col("filler_b"))
+                           & (F.col("place") == F.col("filler_place")), "left")
+                     .withColumn("last_start", last_start)
+                     .withColumn("copies", (F.col("passes") + F.col("last_start").isNotNull().cast("int")).cast("int")))
 
     def position(copy: Column) -> Column:
-        met = F.try_divide(copy * F.col("source_size") + start, F.col("target"))
+        begun = F.when(copy < F.col("passes"), start).otherwise(F.col("last_start"))
+        met = F.try_divide(copy * F.col("source_size") + begun, F.col("target"))
         return training_position(F.least(F.coalesce(met, F.lit(0.0)), F.lit(1.0)), F.col("trend"))
 
     copies = F.when(F.col("copies") > 0, F.sequence(F.lit(0), F.col("copies") - 1)).otherwise(F.array().cast("array<int>"))

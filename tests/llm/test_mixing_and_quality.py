@@ -37,6 +37,20 @@ def test_mix_meets_targets_with_whole_documents(make_docs):
     assert mixing_plan(make_docs()).isEmpty()
 
 
+def test_short_documents_fill_the_room_that_a_long_one_leaves(make_docs):
+    """One document holds a third of the words; the second order ends the target at it."""
+    for first in (0, 30_000):
+        rows = [(first + i, "w " * (40 if i else 60_000), "a") for i in range(3000)]
+        got = mixing_plan(make_docs(*rows), share=0.5).collect()
+        assert got[0].target == 89_980
+        assert 0 <= got[0].target - sum(r.taken for r in got) < 40
+        # Each copy starts where the words taken before it end.
+        done = 0
+        for r in sorted((r for r in got if r.copies), key=lambda r: r.positions):
+            assert r.positions == pytest.approx([done / r.target])
+            done += r["size"]
+
+
 def test_mixed_rows_are_whole_documents_in_training_order(make_docs, spark):
     docs = make_docs((1, "one", "a"), (2, "two", "a"), (3, "three", "a"), (None, "none", "a"))
     plan = spark.createDataFrame([(1, [0.9, 0.1]), (2, []), (3, [0.5]), (None, [0.2])], "doc_id long, positions array<double>")
