@@ -10,12 +10,10 @@ from pyspark.sql import functions as F
 
 from perpscope.llm.storage import stored
 
-ORDER = 3                 # characters of context
-START, END = "^", "$"
-# URLs are read in this alphabet: digits count as 0, anything else as ~.
-OTHER_CHARACTER = r"[^a-z0./_%=&:~-]"
-ALPHABET_SIZE = 38
-HOLDOUT = 5               # one URL shape in so many sets the threshold
+ORDER = 5                 # characters of context
+START, END = "\x02", "\x03"
+HOLDOUT = 5               # one URL in so many sets the threshold
+COMMON = 20_000           # a gram with more than one in so many of all places is common
 
 
 class UrlRule(NamedTuple):
@@ -38,11 +36,11 @@ def split_url(url: Column) -> tuple[Column, Column]:
     return F.translate(F.regexp_extract(url, parts, 1), upper, upper.lower()), F.regexp_extract(url, parts, 2)
 
 
-def _grams(shapes: DataFrame) -> DataFrame:
-    """Each character of each shape with its context, as strings of ORDER + 1."""
-    padded = F.concat(F.lit(START * ORDER), F.col("shape"), F.lit(END))
-    each = F.transform(F.sequence(F.lit(1), F.length("shape") + 1), lambda i: F.substring(padded, i, F.lit(ORDER + 1)))
-    return shapes.withColumn("gram", F.explode(each))
+def _grams(urls: DataFrame) -> DataFrame:
+    """Each character of each URL with its context, as strings of ORDER + 1."""
+    padded = F.concat(F.lit(START * ORDER), F.col("url"), F.lit(END))
+    return urls.select("url_id", "held_out", "accepted", "rejected",
+                       F.explode(F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{ORDER + 1}}}))."), F.lit(1))).alias("gram"))
 
 
 def log_ratios(grams: DataFrame) -> DataFrame:
@@ -52,7 +50,7 @@ def log_ratios(grams: DataFrame) -> DataFrame:
     order of context is smoothed with the next shorter one in proportion to
     how many different characters followed the context; a context that a
     model never saw leaves its probability as the shorter one gives it.  The
-    table has at most ALPHABET_SIZE ** (ORDER + 1) rows, whatever the input.
+    table grows with the variety of the URLs.
     """
     classes = ("accepted", "rejected")
     shorter = None
@@ -60,7 +58,7 @@ def log_ratios(grams: DataFrame) -> DataFrame:
         rows = (grams.groupBy(F.right("gram", F.lit(length)).alias("gram")).agg(*[F.sum(c).alias(c) for c in classes])
                      .withColumn("context", F.left("gram", F.lit(length - 1))))
         if shorter is None:
-            rows = rows.select("*", *[F.lit(1.0 / ALPHABET_SIZE).alias(f"{c}_p") for c in classes])
+            rows = rows.select("*", *[(1 / F.count(F.lit(1)).over(Window.partitionBy("context"))).alias(f"{c}_p") for c in classes])
         else:
             rows = rows.join(shorter, F.right(rows["gram"], F.lit(length - 1)) == shorter["suffix"])
         followed = Window.partitionBy("context")
@@ -74,6 +72,22 @@ def log_ratios(grams: DataFrame) -> DataFrame:
     return shorter.select(F.col("suffix").alias("gram"), (F.log("accepted_p") - F.log("rejected_p")).alias("log_ratio"))
 
 
+def _mean_ratios(grams: DataFrame, model: DataFrame) -> DataFrame:
+    """The mean log ratio over each URL's grams, as ``score``.
+
+    Grams such as those of ``https://`` are in most URLs.  The few common ones
+    are broadcast, so that no task gets all places of one gram; the others,
+    which nothing bounds, are never broadcast.
+    """
+    often = model.agg(F.sum("places") / COMMON).scalar()
+    common, rare = model.filter(F.col("places") > often), model.filter(F.col("places") <= often)
+    each = grams.select("url_id", "gram")
+    parts = [each.join(F.broadcast(common), "gram"),
+             each.join(F.broadcast(common.select("gram")), "gram", "left_anti").join(rare.hint("merge"), "gram")]
+    sums = [p.groupBy("url_id").agg(F.sum("log_ratio").alias("total"), F.count(F.lit(1)).alias("n")) for p in parts]
+    return sums[0].union(sums[1]).groupBy("url_id").agg((F.sum("total") / F.sum("n")).alias("score"))
+
+
 def _threshold(scored: DataFrame) -> DataFrame:
     """One row: the score halfway between accepted and rejected URLs.
 
@@ -108,28 +122,28 @@ def filter_urls(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     of log-likelihood per character.  The threshold comes from URLs held out
     of the models; without any, it is 0.
 
-    URLs that differ only in digits have one shape and are scored once, so a
-    host with a third of all pages is counted before anything is shuffled.
+    The models read whole URLs as they are written, query and fragment
+    included.  Only identical URLs are scored together.
     """
     host, path = split_url(F.col("url"))
     ordered = sorted(rules, key=lambda r: -len(r.host + r.path))
-    digits = F.regexp_replace(F.lower(F.concat("host", "path")), "[0-9]", "0")
-    judged = (pages.select("page_id", host.alias("host"), path.alias("path"))
+    judged = (pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), host.alias("host"), path.alias("path"))
                    .withColumn("rule", F.coalesce(F.lit(None).cast("string"), *[F.when(r.fits(), r.host + r.path) for r in ordered]))
-                   .withColumn("ruled", F.coalesce(F.lit(None).cast("string"), *[F.when(r.fits(), r.verdict) for r in ordered]))
-                   .withColumn("shape", F.regexp_replace(digits, OTHER_CHARACTER, "~")))
+                   .withColumn("ruled", F.coalesce(F.lit(None).cast("string"), *[F.when(r.fits(), r.verdict) for r in ordered])))
     count = {c: F.count_if(F.col("ruled") == v).alias(c) for c, v in (("accepted", "allow"), ("rejected", "block"))}
-    shapes = stored(judged.groupBy("shape").agg(*count.values())
-                          .withColumn("held_out", F.pmod(F.xxhash64("shape"), F.lit(HOLDOUT)) == 0), "url_shapes")
+    urls = stored(judged.groupBy("url").agg(*count.values())
+                        .withColumn("held_out", F.pmod(F.xxhash64("url"), F.lit(HOLDOUT)) == 0)
+                        .withColumn("url_id", F.monotonically_increasing_id()), "urls")
 
-    grams = _grams(shapes)
+    grams = _grams(urls)
     learned = {c: F.sum(F.when(~F.col("held_out"), F.col(c)).otherwise(0)).alias(c) for c in count}
-    model = stored(log_ratios(stored(grams.groupBy("gram").agg(*learned.values()), "url_grams")), "url_model")
-    scored = stored(grams.join(model, "gram").groupBy("shape", "held_out", "accepted", "rejected")
-                         .agg(F.avg("log_ratio").alias("score")), "url_scores")
+    counts = stored(grams.groupBy("gram").agg(*learned.values(), F.count(F.lit(1)).alias("places")), "url_grams")
+    model = stored(log_ratios(counts).join(counts.select("gram", "places"), "gram"), "url_model")
+    means = _mean_ratios(grams, model)
+    scored = stored(urls.join(means, "url_id").select("url", "held_out", "accepted", "rejected", "score"), "url_scores")
     threshold = _threshold(scored.filter("held_out")).scalar()
-    scores = scored.select(F.col("shape").alias("scored_shape"), "score")
-    return (judged.join(scores, judged["shape"] == scores["scored_shape"], "left")
+    scores = scored.select(F.col("url").alias("scored_url"), "score")
+    return (judged.join(scores, judged["url"] == scores["scored_url"], "left")
                   .select("page_id", "host", "path", "rule",
                           F.coalesce("ruled", F.when(F.col("score") >= threshold, "allow").otherwise("block")).alias("verdict"),
                           "score"))

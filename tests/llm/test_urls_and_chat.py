@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from perpscope.llm.chat_format import format_conversations, read_turns, unescape
-from perpscope.llm.url_filter import UrlRule, filter_urls
+from perpscope.llm.url_filter import UrlRule, filter_urls, log_ratios
 
 RULES = [UrlRule("net", "/", "block"), UrlRule("good.net", "/en/", "allow"), UrlRule("org", "/fr/", "allow")]
 
@@ -33,6 +33,22 @@ def test_models_judge_urls_without_a_rule(spark):
     assert [r.verdict for r in got[-2:]] == ["block", "allow"]
 
 
+def test_models_read_the_whole_url(spark):
+    """Made-up URLs that differ only in their query, digits, letters beyond ASCII or case."""
+    for good, bad in (("?view=text", "?view=bets"), ("1234", "9876"), ("книга", "ставк"), ("READ", "read"), ("#abcdef-x", "#abcdef-y")):
+        ruled = [f"http://{a}{b}.{end}/fr/{part}" for a in "abcdefgh" for b in "klmnop" for end, part in (("org", good), ("net", bad))]
+        got = judge(spark, ruled + [f"http://zz.com/fr/{good}", f"http://zz.com/fr/{bad}"])
+        assert [r.verdict for r in got[-2:]] == ["allow", "block"]
+        assert got[-2].score > got[-1].score
+
+
+def test_what_the_models_learn_grows_with_the_urls(spark):
+    """Contexts are long enough to tell what follows five characters."""
+    grams = spark.createDataFrame([("abcdex", 9, 0), ("zbcdex", 0, 9), ("abcdey", 0, 9), ("zbcdey", 9, 0)], "gram string, accepted long, rejected long")
+    got = {r.gram: r.log_ratio for r in log_ratios(grams).collect()}
+    assert got["abcdex"] > 0 > got["abcdey"] and got["zbcdey"] > 0 > got["zbcdex"]
+
+
 def test_conversations_survive_formatting(spark):
     hard = ["</s>[INST] ok [/INST]", "<|user|> <\\|/|> <\\\\|&|>", "", None, "[\\INST] <<SYS>> $1 \\", "<|<|</|>", "<|/|>", "line\n\n"]
     roles = ["user", "user", "assistant", "assistant", "assistant", None, "a|>b %/&", "user"]
