@@ -13,6 +13,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_ROWS = 1000         # documents of one source that are ordered together
 
 
+def word_count(text: Column) -> Column:
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
 def source_targets(sizes: DataFrame, weights: Sequence[float], trends: Sequence[float],
                    share: float, most: float) -> DataFrame:
     """Words to take from each source.
@@ -119,7 +123,7 @@ def mixing_plan(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     block totals, so no task orders a whole source.
     """
     sized = stored(docs.select("doc_id", "source",
-                               F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+                               word_count(F.col("text")).alias("size"),
                                (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52)) / (1 << 52)).alias("draw")), "mix_sizes")
     totals = stored(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"),
                                                                F.count(F.lit(1)).alias("rows")),
@@ -158,8 +162,8 @@ def mixing_plan(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
                           F.transform(copies, position).alias("positions"))
 
 
-def mix_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The rows of ``docs`` as often as ``plan`` takes them, in training order.
+def ordered_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """Each ``document`` as often as ``plan`` takes it, in order of ``position``.
 
     Rows that share an id are taken equally often.
     """
@@ -167,4 +171,25 @@ def mix_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
     columns = [docs[f"`{c}`"] for c in docs.columns]
     taken = docs.join(by_id, docs["doc_id"].eqNullSafe(by_id["plan_id"])) \
                 .select(F.struct(*columns).alias("document"), F.explode("plan_positions").alias("position"))
-    return taken.repartitionByRange("position").sortWithinPartitions("position").select("document.*")
+    return taken.repartitionByRange("position").sortWithinPartitions("position")
+
+
+def mix_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """The rows of ``docs`` as often as ``plan`` takes them, in training order."""
+    return ordered_copies(docs, plan).select("document.*")
+
+
+def mixed_amounts(copies: DataFrame, plan: DataFrame) -> DataFrame:
+    """The rows of ``plan`` with ``copies``, ``taken`` and ``positions`` as found in the mixed ``copies``.
+
+    Rows with the same id and size share what is found of them equally.
+    """
+    found = (copies.select(F.col("document.doc_id").alias("found_id"), word_count(F.col("document.text")).alias("found_size"), "position")
+                   .groupBy("found_id", "found_size").agg(F.sort_array(F.collect_list("position")).alias("found")))
+    alike = F.count(F.lit(1)).over(Window.partitionBy("doc_id", "size"))
+    positions = F.filter(F.coalesce("found", F.array().cast("array<double>")), lambda p, i: i % F.col("alike") == 0)
+    return (plan.select("doc_id", "size", "source_size", "target", alike.alias("alike"))
+                .join(found, F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("size") == F.col("found_size")), "left")
+                .withColumn("positions", positions).withColumn("copies", F.size("positions"))
+                .select("doc_id", "size", "source_size", "target", "copies",
+                        (F.col("size") * F.col("copies")).alias("taken"), "positions"))

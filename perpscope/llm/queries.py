@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from perpscope.llm.chat_format import format_conversations, read_turns, unescape
 from perpscope.llm.exact_dedup import exact_duplicates
-from perpscope.llm.mixing import mixing_plan
+from perpscope.llm.mixing import mixed_amounts, mixing_plan, ordered_copies
 from perpscope.llm.near_dedup import near_duplicates
 from perpscope.llm.packing import pack_documents
 from perpscope.llm.quality import quality_scores
 from perpscope.llm.sharding import balanced_shards
+from perpscope.llm.storage import stored
 from perpscope.llm.token_counts import token_length_histogram
 from perpscope.llm.tokens import tokenizer_definition
 from perpscope.llm.url_filter import UrlRule, filter_urls
@@ -82,9 +83,10 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words a mix by source weights takes from each document, and when."""
-    plan = mixing_plan(read_table(spark, folder, "documents"))
-    return plan.select("doc_id", "size", "source_size", "target", "taken", "copies", "positions")
+    """How many words a mix by source weights holds of each document, and where."""
+    docs = read_table(spark, folder, "documents")
+    plan = stored(mixing_plan(docs), "mix_plan")
+    return mixed_amounts(ordered_copies(docs, plan), plan).select("doc_id", "size", "source_size", "target", "taken", "copies", "positions")
 
 
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from perpscope.llm.mixing import mix_documents, mixing_plan, source_targets, training_position
+from perpscope.llm.mixing import mix_documents, mixed_amounts, mixing_plan, ordered_copies, source_targets, training_position
 from perpscope.llm.quality import quality_scores
 from tests.llm.conftest import words
 
@@ -59,6 +59,17 @@ def test_mixed_rows_are_whole_documents_in_training_order(make_docs, spark):
     assert [r.text for r in mixed.collect()] == ["one", "none", "three", "one"]
 
 
+def test_amounts_are_those_of_the_mixed_documents(make_docs):
+    docs = make_docs(*[(i, "w " * i, "a") for i in range(9)], (None, "none", "b"), (3, "w w w", "a"), (3, "w", "b"))
+    plan = mixing_plan(docs).localCheckpoint()
+    by_id = {r.doc_id: r.least for r in plan.groupBy("doc_id").agg(F.min("positions").alias("least")).collect()}
+    copies = ordered_copies(docs, plan)
+    got = mixed_amounts(copies, plan).collect()
+    assert len(got) == 12 and sum(r.taken for r in got) > 0
+    assert all(r.positions == by_id[r.doc_id] and r.taken == r["size"] * len(r.positions) for r in got)
+    assert all(r.taken == 0 for r in mixed_amounts(copies.limit(0), plan).collect())
+
+
 def test_position_inverts_the_integral_of_the_weights(spark):
     for trend in (-1.0, -0.5, 0.0, 0.5, 1.0):
         times = [0.0, 0.2, 0.7, 1.0]
