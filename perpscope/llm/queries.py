@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,9 @@ from pyspark.sql import functions as F
 
 from perpscope.llm.chat_format import format_conversations, read_turns, unescape
 from perpscope.llm.exact_dedup import exact_duplicates
+from perpscope.llm.importance import resample
+from perpscope.llm.line_dedup import line_bitmaps, without_lines
+from perpscope.llm.manifest import folded, leaf_digest, proven_rows
 from perpscope.llm.mixing import mixed_amounts, mixing_plan, ordered_copies
 from perpscope.llm.near_dedup import near_duplicates
 from perpscope.llm.packing import pack_documents
@@ -122,3 +126,32 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Documents and tokens that every context limit leaves."""
     return token_length_histogram(read_table(spark, folder, "documents"), word_tokenizer())
+
+
+def target_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the twentieth of them drawn by it."""
+    drawn = resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def tampered_text(doc_id: Column, text: Column) -> Column:
+    """The text, in lower case for a fifth of the documents: a change that a manifest must reveal."""
+    chosen = F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+    return F.when(chosen, F.translate(text, ascii_uppercase, ascii_lowercase)).otherwise(text)
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in a hash tree by source, checked against partly altered texts."""
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    altered = tampered_text(F.col("doc_id"), F.col("text"))
+    leaves = read_table(spark, folder, "documents").select(
+        "doc_id", "source", leaf_digest([*fields, "text"]).alias("leaf"), leaf_digest([*fields, altered]).alias("found_leaf"))
+    rows = proven_rows(leaves).withColumn("proof_sha256", F.sha2("proof", 256))
+    return folded(rows, "found_leaf").select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root",
+                                             (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def documents_without_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the lines that ten or more documents have."""
+    docs = read_table(spark, folder, "documents")
+    return without_lines(docs, line_bitmaps(docs)).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
