@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from hashlib import sha256
 
 import pyarrow as pa
@@ -13,7 +13,7 @@ from perpscope.llm.numbering import numbered
 from perpscope.llm.storage import stored
 
 FAN = 16                  # nodes under one parent
-HEIGHT = 3                # levels that one builder closes, over up to FAN ** HEIGHT nodes
+HEIGHT = 2                # levels that one builder closes, over up to FAN ** HEIGHT nodes
 DIGEST = 64               # characters of a hexadecimal SHA-256 digest
 LOG = "tree string, block long, size long, log string, digest string"
 
@@ -129,7 +129,7 @@ def build_trees(nodes: DataFrame, height: int = HEIGHT) -> list[DataFrame]:
         nodes = tiers[-1].select("tree", F.col("block").alias("number"), F.ceil(F.col("size") / block).alias("total"), "digest")
 
 
-def _extract(rows: DataFrame, logs: DataFrame, height: int) -> DataFrame:
+def _extract(rows: DataFrame, logs: DataFrame, height: int, present: str | None = None) -> DataFrame:
     """Look up the siblings of ``rows`` in the logs of their blocks, and append what the log's own way up holds."""
     block = FAN ** height
     ends = [f for f in logs.schema if f.name not in ("tree", "block", "size", "log", "digest", "proof", "sides")]
@@ -143,33 +143,40 @@ def _extract(rows: DataFrame, logs: DataFrame, height: int) -> DataFrame:
         rows = rows.append_column("sides", pa.array([sides + log["sides"] for _, sides in found], pa.binary()))
         for end in ends:
             rows = rows.append_column(end.name, pa.array([log[end.name]] * len(found), pa.string()))
+        if present:
+            ways = zip(*(rows[name].to_pylist() for name in (present, "proof", "sides")))
+            rows = rows.append_column("folded_root", pa.array([fold(*way) for way in ways], pa.string()))
         return rows
 
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema), "proof string", "sides binary",
-                        *(f"{end.name} string" for end in ends)])
+                        *(f"{end.name} string" for end in ends), *(["folded_root string"] if present else [])])
     return rows.groupBy("tree", F.floor(F.col("number") / block)).cogroup(logs.groupBy("tree", "block")).applyInArrow(look_up, schema)
 
 
-def with_proofs(nodes: DataFrame, tiers: list[DataFrame], tops: DataFrame, height: int = HEIGHT) -> DataFrame:
+def with_proofs(nodes: DataFrame, tiers: list[DataFrame], tops: DataFrame, height: int = HEIGHT,
+                present: str | None = None) -> DataFrame:
     """Add each node's ``proof`` and the ``sides`` to fold it by.
 
     ``tops`` has a row per tree: ``tree``, the ``proof`` and ``sides`` that
-    lead on from the tree's root, and texts that all of its nodes get.
+    lead on from the tree's root, and texts that all of its nodes get.  With
+    ``present``, a column of digests, ``folded_root`` is where those lead.
     """
     above = tiers[-1].join(tops, "tree")
     for tier in reversed(tiers[:-1]):
         blocks = _extract(tier.select("tree", F.col("block").alias("number")), above, height)
         above = tier.join(blocks.withColumnRenamed("number", "block"), ["tree", "block"])
-    return _extract(nodes, above, height)
+    return _extract(nodes, above, height, present)
 
 
-def proven_rows(leaves: DataFrame, height: int = HEIGHT) -> DataFrame:
+def proven_rows(leaves: DataFrame, present: str | None = None, height: int = HEIGHT) -> DataFrame:
     """Build one hash tree per source and one over the sources, and prove every row.
 
     ``leaves`` has ``source``, ``doc_id`` and ``leaf`` (a digest, see
     ``leaf_digest``); other columns are carried along.  Adds ``subroot`` (of
     the source), ``root``, ``proof`` and ``sides``: ``fold`` leads from the
-    leaf to the root.
+    leaf to the root.  If a column ``present`` holds the digests that the
+    rows have by now, ``folded_root`` is what they lead to: the root, unless
+    a row has changed.
 
     A source's leaves are ordered by id, a null id first, then by digest, so
     repeated rows lie side by side with a proof each.  Rows without a source
@@ -185,15 +192,4 @@ def proven_rows(leaves: DataFrame, height: int = HEIGHT) -> DataFrame:
     upper = build_trees(subroots.withColumnRenamed("subroot", "digest"), height)
     top = upper[-1].select("tree", F.lit("").alias("proof"), F.lit(b"").alias("sides"), F.col("digest").alias("root"))
     tops = with_proofs(subroots, upper, top, height).select(F.col("source_tree").alias("tree"), "proof", "sides", "subroot", "root")
-    return with_proofs(nodes, tiers, tops, height).drop("tree", "number", "total")
-
-
-def folded(rows: DataFrame, leaf: str) -> DataFrame:
-    """Add ``folded_root``, the root to which the digest in column ``leaf`` leads."""
-    def fold_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ways = zip(*(batch.column(c).to_pylist() for c in (leaf, "proof", "sides")))
-            yield batch.append_column("folded_root", pa.array([fold(*way) for way in ways], pa.string()))
-
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
-    return rows.mapInArrow(fold_all, f"{fields}, folded_root string")
+    return with_proofs(nodes, tiers, tops, height, present).drop("tree", "number", "total")

@@ -171,7 +171,8 @@ def ordered_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
     columns = [docs[f"`{c}`"] for c in docs.columns]
     taken = docs.join(by_id, docs["doc_id"].eqNullSafe(by_id["plan_id"])) \
                 .select(F.struct(*columns).alias("document"), F.explode("plan_positions").alias("position"))
-    return taken.repartitionByRange("position").sortWithinPartitions("position")
+    order = ["position", "document.doc_id"]      # sources all begin at position 0
+    return taken.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def mix_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from bisect import bisect_right, insort
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from perpscope.llm.tokens import shared_encoder
 
@@ -58,20 +59,20 @@ def closest_fill(counts: dict[int, int], lengths: list[int], room: int) -> dict[
 class Pool:
     """Pieces that wait for a sequence, by length."""
 
-    by_length: dict[int, list[Piece]] = field(default_factory=dict)
+    by_length: dict[int, deque[Piece]] = field(default_factory=dict)
     lengths: list[int] = field(default_factory=list)
     tokens: int = 0
 
     def add(self, piece: Piece) -> None:
         if (n := len(piece.ids)) not in self.by_length:
-            self.by_length[n] = []
+            self.by_length[n] = deque()
             insort(self.lengths, n)
         self.by_length[n].append(piece)
         self.tokens += n
 
     def take(self, length: int) -> Piece:
         pieces = self.by_length[length]
-        piece = pieces.pop()
+        piece = pieces.popleft()
         if not pieces:
             del self.by_length[length]
             self.lengths.remove(length)
@@ -98,7 +99,7 @@ class Pool:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 1,
-                   waiting_tokens: int = 2_000_000, slack: int = 4) -> DataFrame:
+                   waiting_tokens: int = 2_000_000, slack: int = 4, order: Sequence[Column] = ()) -> DataFrame:
     """Pack documents into sequences of at most ``capacity`` tokens.
 
     Reads ``doc_id`` and ``text``; ``tokenizer`` is the content of a tokenizer
@@ -113,6 +114,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
     filled as exactly as the waiting lengths allow.  Each task packs its own
     part of the table in one pass, without a shuffle: only its last sequence
     can stay partly empty, and a lost task is simply run again.
+
+    With ``order``, columns of ``docs``, the table is sorted by them first and
+    sequence numbers follow that order: a piece is moved only as far as the
+    ``waiting_tokens`` around it reach.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, pool = shared_encoder(tokenizer), Pool()
@@ -136,7 +141,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
                 for at in range(0, whole, capacity):
                     put([Piece(doc_id, at, len(ids), ids[at:at + capacity])])
                 if whole < len(ids):
-                    pool.add(Piece(doc_id, whole, len(ids), ids[whole:]))
+                    # A copy, so that a short rest doesn't keep a long document in memory.
+                    pool.add(Piece(doc_id, whole, len(ids), ids[whole:].copy()))
                 if pool.tokens > waiting_tokens:
                     while pool.tokens > waiting_tokens // 2:
                         put(pool.next_sequence(capacity, slack))
@@ -147,6 +153,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
             put(pool.next_sequence(capacity, slack))
         yield _piece_batch(done)
 
+    if order:
+        docs = docs.repartitionByRange(*order).sortWithinPartitions(*order)
     return docs.select("doc_id", "text").mapInArrow(pack, PIECES)
 
 

@@ -20,7 +20,7 @@ from perpscope.llm.chat_format import format_conversations, read_turns, unescape
 from perpscope.llm.exact_dedup import exact_duplicates
 from perpscope.llm.importance import resample
 from perpscope.llm.line_dedup import line_bitmaps, without_lines
-from perpscope.llm.manifest import folded, leaf_digest, proven_rows
+from perpscope.llm.manifest import leaf_digest, proven_rows
 from perpscope.llm.mixing import mixed_amounts, mixing_plan, ordered_copies
 from perpscope.llm.near_dedup import near_duplicates
 from perpscope.llm.packing import pack_documents
@@ -146,9 +146,9 @@ def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
     altered = tampered_text(F.col("doc_id"), F.col("text"))
     leaves = read_table(spark, folder, "documents").select(
         "doc_id", "source", leaf_digest([*fields, "text"]).alias("leaf"), leaf_digest([*fields, altered]).alias("found_leaf"))
-    rows = proven_rows(leaves).withColumn("proof_sha256", F.sha2("proof", 256))
-    return folded(rows, "found_leaf").select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root",
-                                             (F.col("folded_root") == F.col("root")).alias("verified"))
+    return proven_rows(leaves, present="found_leaf").select(
+        "doc_id", "leaf", "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"))
 
 
 def documents_without_shared_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -86,10 +86,11 @@ def balanced_shards(docs: DataFrame, shards: int = 24, tolerance: float = 0.002)
 
     Documents are sorted by a hash of their text, then of their id.  Shards
     are therefore mixed evenly, and equal texts share a shard unless their
-    group lies across a boundary, as one larger than a shard must.  After
+    group lies across a boundary, as one larger than a shard must; a null
+    text equals an empty one.  After
     the boundaries are known, rows are exchanged once.
     """
-    text_key = F.xxhash64("text").bitwiseAND(F.lit(~DOCUMENT_BITS))
+    text_key = F.xxhash64(F.coalesce("text", F.lit(""))).bitwiseAND(F.lit(~DOCUMENT_BITS))
     keyed = docs.select("doc_id", "text", (F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES).cast("long").alias("size"),
                         text_key.bitwiseOR(F.xxhash64("doc_id").bitwiseAND(F.lit(DOCUMENT_BITS))).alias("key"))
     keys = stored(keyed.select("key", "size"), "shard_keys")

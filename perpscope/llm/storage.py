@@ -1,8 +1,8 @@
-"""Storing intermediate tables, and dropping rejected documents."""
+"""Storing intermediate tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perpscope.session import new_run_dir
@@ -19,14 +19,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def without_rejected(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` has no rejection in ``decisions``.
+def written_order() -> list[Column]:
+    """Columns that put a table read from Parquet files in the order in which Spark wrote it.
 
-    ``decisions`` has ``doc_id`` and a boolean ``kept``.  Rows that share an
-    id stay together if any of them is kept; rows with a null id always stay,
-    because no decision can be told to be theirs.
+    Spark numbers the files by partition but reads the largest ones first.
     """
-    rejected = (decisions.groupBy("doc_id").agg(F.max("kept").alias("kept"))
-                         .filter(~F.col("kept")).select(F.col("doc_id").alias("rejected_id")))
-    # Nothing bounds the rejected ids, so they are never broadcast.
-    return docs.join(rejected.hint("merge"), docs["doc_id"] == rejected["rejected_id"], "left_anti")
+    number = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).try_cast("int")
+    return [number, F.col("_metadata.file_name"), F.col("_metadata.row_index")]

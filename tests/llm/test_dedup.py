@@ -8,12 +8,13 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from perpscope.llm.components import connected_components
 from perpscope.llm.exact_dedup import exact_duplicates
 from perpscope.llm.near_dedup import near_duplicates
 from perpscope.llm.shingles import dart_signatures, mix
-from perpscope.llm.storage import without_rejected
+from perpscope.llm.judging import without_rejected
 from perpscope.llm.vector_links import linked_vectors
 from tests.llm.conftest import words
 
@@ -48,12 +49,16 @@ def test_empty_tables_give_no_rows(make_docs, spark):
     assert linked_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).isEmpty()
 
 
-def test_rejected_ids_go_and_null_ids_stay(make_docs, spark):
-    docs = make_docs((1, "a"), (2, "b"), (2, "b"), (3, "c"), (None, "d"))
-    decisions = spark.createDataFrame([(1, False), (2, False), (2, True), (None, False)], "doc_id long, kept boolean")
-    left = without_rejected(docs, decisions)
-    assert left.columns == docs.columns
-    assert sorted((r.doc_id is None, r.doc_id or 0) for r in left.collect()) == [(False, 2), (False, 2), (False, 3), (True, 0)]
+def test_rejected_rows_go_whatever_their_ids(make_docs):
+    docs, seen = make_docs((1, "a"), (2, "b"), (2, "b"), (2, "a"), (3, "c"), (None, "a"), (None, "d")), []
+
+    def judge(rows, given_id):
+        seen.append(sorted((r[0] or 0, r[1]) for r in rows.select(given_id, "text").collect()))
+        return rows.select("doc_id", (F.col("text") != "a").alias("kept"))
+
+    left = without_rejected(docs, judge)
+    assert left.columns == docs.columns and seen == [[(0, "a"), (0, "d"), (1, "a"), (2, "a"), (2, "b"), (2, "b"), (3, "c")]]
+    assert sorted((r.doc_id or 0, r.text) for r in left.collect()) == [(0, "d"), (2, "b"), (2, "b"), (3, "c")]
 
 
 def test_near_duplicates_equal_brute_force(make_docs):

@@ -25,3 +25,26 @@ def test_stages_keep_columns_and_take_effect(make_docs, spark, tmp_path):
     assert len(kept[2]) == len({i and i % 100 for i in kept[2]}) < len(kept[1]) < len(kept[0])
     pieces = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in pieces.select("doc_id").collect()} == kept[3]
+
+
+def test_rows_are_judged_one_by_one(make_docs, spark):
+    docs = make_docs(*[(1, "same text")] * 3, (1, "other"), (None, "same  text"), (None, "third"), (None, None), (2, ""))
+    kept = corpus_pipeline.no_exact_copies(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, "same  text"), (0, "third"), (1, "other"), (2, "")]
+
+
+def test_sequences_follow_the_training_order(make_docs, spark, tmp_path):
+    long, short = " ".join(words(3000, 1)), " ".join(words(30, 2))
+    docs = make_docs(*[(i, long if i % 500 > 400 else short) for i in range(2000)])
+    docs.repartitionByRange(8, "doc_id").sortWithinPartitions("doc_id").write.parquet(str(tmp_path / "mixed"))
+    mixed = spark.read.parquet(str(tmp_path / "mixed"))
+    assert [r.doc_id for r in mixed.select("doc_id").collect()] != list(range(2000))       # the largest files come first
+    pieces = corpus_pipeline.pack_documents(mixed, corpus_pipeline.word_tokenizer(), order=corpus_pipeline.written_order(),
+                                            waiting_tokens=20_000).collect()
+    first = {}
+    for p in pieces:
+        first[p.doc_id] = min(first.get(p.doc_id, p.sequence_id), p.sequence_id)
+    ranks = {s: n for n, s in enumerate(sorted({p.sequence_id for p in pieces}))}
+    half = [ranks[first[i]] for i in range(2000)]
+    assert max(half[:800]) < min(half[1200:])

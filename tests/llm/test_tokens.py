@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections import defaultdict
 from itertools import combinations
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from perpscope.llm import packing
 from perpscope.llm.packing import closest_fill, pack_documents
 from perpscope.llm.sharding import LARGEST_KEY, SMALLEST_KEY, balanced_shards, find_splitters, write_shards
 from perpscope.llm.token_counts import token_length_histogram, truncated_total
@@ -100,3 +103,14 @@ def test_splitters_are_the_nearest_boundaries(spark):
     for i, splitter in enumerate(find_splitters(keys, total, 5, 0.0), 1):
         below = sum(size for key, size in rows if key < splitter)
         assert abs(below - total * i // 5) == min(abs(b - total * i // 5) for b in boundaries)
+
+
+def test_waiting_pieces_hold_their_own_tokens_only(monkeypatch, tokenizer):
+    held, add = [], packing.Pool.add
+    monkeypatch.setattr(packing.Pool, "add", lambda pool, piece: (held.append(piece.ids), add(pool, piece)))
+    monkeypatch.setattr(packing.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    docs = SimpleNamespace(select=lambda *_: SimpleNamespace(mapInArrow=lambda pack, _: pack))
+    text = " ".join(words(30_000, 3))
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": [text, text]})
+    assert list(packing.pack_documents(docs, tokenizer)(iter([batch]))) and len(held) > 1
+    assert all(len(ids if ids.base is None else ids.base) < 2048 for ids in held)
