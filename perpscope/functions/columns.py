@@ -47,7 +47,7 @@ def notional(px: str | Column = "px", sz: str | Column = "sz") -> Column:
 
 def amount(c: str | Column) -> Column:
     """PnL or fee text as a decimal; NULL, empty or unparsable text is 0."""
-    return F.coalesce(_col(c).try_cast(AMOUNT_TYPE), F.lit(0).cast(AMOUNT_TYPE))
+    return F.coalesce(_exact(c, AMOUNT_TYPE), F.lit(0).cast(AMOUNT_TYPE))
 
 
 def to_money(c: str | Column) -> Column:

@@ -18,17 +18,20 @@ from perpscope.operators import clustering as M
 from perpscope.operators import enrich as E
 from perpscope.operators import fill_reports as V
 from perpscope.operators import flows as W
+from perpscope.operators import history as H
 from perpscope.operators import leaderboards as L
+from perpscope.operators import neighbours as N
 from perpscope.operators import positions as D
 from perpscope.operators import profiles as P
 from perpscope.operators import reports as RP
+from perpscope.operators import risk as K
 from perpscope.operators import rollups as R
 from perpscope.operators import signals as S
 from perpscope.operators import summaries as SU
 from perpscope.plans import adhoc, archive_profiles, refresh, screening
 from perpscope.session import materialize, new_run_dir
 from perpscope.sources import archive, blocks, explorer, fill_store, ledger
-from perpscope.sources.tables import read_fills, read_raw_fills, read_table
+from perpscope.sources.tables import distinct_fill_columns, read_fills, read_raw_fills, read_table
 
 # Default clock for time-relative reports: the end of the data span
 # (2026-03-16T00:00:00Z), in epoch milliseconds.
@@ -549,6 +552,52 @@ def retail_extremes(spark: SparkSession, folder: str) -> DataFrame:
     return S.retail_extremes(fills_of(spark, folder, OPENING_COLUMNS), profiles_of(spark, folder))
 
 
+# Signals without hindsight, and risk warnings -------------------------------------------
+
+def trader_class_history(spark: SparkSession, folder: str) -> DataFrame:
+    """When each trader entered and left each class, by what was known on the day."""
+    return H.trader_class_history(daily_of(spark, folder))
+
+
+def confluence_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The confluence alert of every past hour with the returns that followed;
+    a summary per horizon is written beside it."""
+    root = new_run_dir(spark, "confluence_backtest")
+    fills = fills_of(spark, folder, OPENING_COLUMNS)
+    backtest = H.confluence_backtest(fills, trader_class_history(spark, folder))
+    backtest.write.parquet(f"{root}/hours")
+    stored = spark.read.schema(backtest.schema).parquet(f"{root}/hours")
+    H.backtest_summary(stored).write.parquet(f"{root}/summary")
+    return stored
+
+
+def trade_pnl_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Per trader and coin, PnL made while smart money was long, short or flat."""
+    fills = fills_of(spark, folder, ["time", "user_address", "coin", "sz", "closed_pnl"])
+    return H.trade_pnl_attribution(fills, shared_profiles_of(spark, folder))
+
+
+def liquidation_cascades(spark: SparkSession, folder: str) -> DataFrame:
+    """Coin-minutes of unusually large liquidations with the fills that follow."""
+    return K.liquidation_cascades(fills_of(spark, folder, ["time", "user_address", "coin", "px", "sz", "dir", "liquidation"]))
+
+
+def smart_money_exits(spark: SparkSession, folder: str) -> DataFrame:
+    """Coin-hours in which smart wallets closed a large part of their positions."""
+    return K.smart_money_exits(fills_of(spark, folder, ["time", "user_address", "coin", "sz"]), smart_users_of(spark, folder))
+
+
+def position_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Places where fills of a wallet's position history are missing."""
+    return K.position_gaps(fills_of(spark, folder, ["time", "user_address", "coin", "sz", "start_position"]))
+
+
+def similar_wallets(spark: SparkSession, folder: str) -> DataFrame:
+    """For each wallet of the watchlist, the ten traders that behave most like it."""
+    profiles = shared_profiles_of(spark, folder)
+    return N.similar_wallets(_standardized(spark, folder, profiles), S.smart_money_watchlist(profiles), profiles)
+
+
 # Flows between traders ---------------------------------------------------------------
 
 def hourly_flow_imbalance(spark: SparkSession, folder: str) -> DataFrame:
@@ -642,12 +691,10 @@ def write_fill_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_fills_range(spark: SparkSession, folder: str, start_date: str | None = None,
                      end_date: str | None = None) -> DataFrame:
-    """Distinct fills of a UTC date range, read from the day-partitioned
-    fill table (written first from the folder's raw fills)."""
-    path = new_run_dir(spark, "fill_table")
-    fill_store.write_fill_table(read_raw_fills(spark, folder), path)
-    cols = ["tid", "side", "time", "user_address", "coin", "px", "sz", "dir", "closed_pnl", "fee", "crossed"]
-    return fill_store.read_fills_range(spark, path, start_date, end_date).select(*cols)
+    """Distinct fills of an inclusive UTC date range.  The range becomes a
+    filter on ``time``, which the scan skips row groups by."""
+    return distinct_fill_columns(fill_store.in_date_range(read_raw_fills(spark, folder), start_date, end_date),
+                                 ["time", "user_address", "coin", "px", "sz", "dir", "closed_pnl", "fee", "crossed"])
 
 
 def profiles_from_archive(spark: SparkSession, folder: str) -> DataFrame:

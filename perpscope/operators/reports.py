@@ -240,11 +240,11 @@ def pnl_histogram(p: DataFrame, bins: int = 50, limit: float = 50000) -> DataFra
     rows joined to the per-bin counts, so empty bins are reported.
     """
     spark = p.sparkSession
-    v = materialize(p.select(_dbl("net_pnl").alias("v")).filter((F.col("v") >= -limit) & (F.col("v") <= limit)))
+    v = materialize(p.select("user_address", _dbl("net_pnl").alias("v")).filter((F.col("v") >= -limit) & (F.col("v") <= limit)))
     lo = v.select(F.min("v")).scalar()
     hi = v.select(F.max("v")).scalar()
     n = v.select(F.count(F.lit(1))).scalar()
-    median = exact_quantiles(v, "v", [0.5], ["median"]).select("median").scalar()
+    median = exact_quantiles(v, "v", [0.5], ["median"], row_key="user_address").select("median").scalar()
     width = (hi - lo) / F.lit(float(bins))
     raw_bin = F.floor((F.col("v") - lo) / width).cast("int") + F.lit(1)
     binned = F.when(width == 0, F.lit(1)).otherwise(F.least(raw_bin, F.lit(bins)))

@@ -207,7 +207,7 @@ def write_rollup(df: DataFrame, path: str) -> None:
 # Reference SQL (DuckDB dialect) over the raw ``perp_fills`` table, used by
 # the tests to check the rollups row by row.
 DISTINCT_FILLS_SQL = """
-SELECT DISTINCT ON (tid, side) * FROM perp_fills
+SELECT DISTINCT * FROM perp_fills
 """
 
 TRADER_DAILY_SQL = """
@@ -219,7 +219,7 @@ WITH f AS (
          COALESCE(TRY_CAST(fee AS DECIMAL(28,8)), 0) AS fee,
          COALESCE(TRY_CAST(builder_fee AS DECIMAL(28,8)), 0) AS bfee,
          liquidation IS NOT NULL AS liq, twap_id IS NOT NULL AS twap
-  FROM (SELECT DISTINCT ON (tid, side) * FROM perp_fills)
+  FROM (SELECT DISTINCT * FROM perp_fills)
 )
 SELECT day, user_address,
        COUNT(*)::BIGINT AS fill_count,
@@ -251,7 +251,7 @@ WITH f AS (
          COALESCE(starts_with(dir, 'Open Long') OR starts_with(dir, 'Close Short'), false) AS buy,
          COALESCE(starts_with(dir, 'Open Short') OR starts_with(dir, 'Close Long'), false) AS sell,
          liquidation IS NOT NULL AS liq
-  FROM (SELECT DISTINCT ON (tid, side) * FROM perp_fills)
+  FROM (SELECT DISTINCT * FROM perp_fills)
 )
 SELECT day, coin, COUNT(*)::BIGINT AS fill_count,
        COUNT(DISTINCT user_address)::BIGINT AS unique_traders,
@@ -272,7 +272,7 @@ WITH f AS (
          CAST(px AS DECIMAL(17,8)) * CAST(sz AS DECIMAL(20,8)) AS n,
          COALESCE(TRY_CAST(fee AS DECIMAL(28,8)), 0) AS fee,
          COALESCE(TRY_CAST(builder_fee AS DECIMAL(28,8)), 0) AS bfee
-  FROM (SELECT DISTINCT ON (tid, side) * FROM perp_fills)
+  FROM (SELECT DISTINCT * FROM perp_fills)
 )
 SELECT day, builder, COUNT(*)::BIGINT AS fill_count,
        COUNT(DISTINCT user_address)::BIGINT AS unique_traders,
@@ -290,7 +290,7 @@ def sql_with(ctes: list[str], body: str) -> str:
 
 # Building blocks of the reference SQL: distinct fills, per-fill values and
 # the daily rollups at full precision (sums not yet cast for reporting).
-FILLS_CTE = "f AS (SELECT DISTINCT ON (tid, side) * FROM perp_fills)"
+FILLS_CTE = "f AS (SELECT DISTINCT * FROM perp_fills)"
 
 FILL_VALUES_CTE = """fv AS (
   SELECT f.*, time - ((time % 86400000) + 86400000) % 86400000 AS day,

@@ -9,10 +9,13 @@ from __future__ import annotations
 
 from perpscope.operators import fill_reports as V
 from perpscope.operators import flows as W
+from perpscope.operators import history as H
 from perpscope.operators import leaderboards as L
+from perpscope.operators import neighbours as N
 from perpscope.operators import positions as D
 from perpscope.operators import profiles as P
 from perpscope.operators import reports as RP
+from perpscope.operators import risk as K
 from perpscope.operators import rollups as R
 from perpscope.operators import signals as S
 from perpscope.operators import enrich as E
@@ -26,6 +29,13 @@ _STREAM_TRADER_DAILY = ("SELECT day, user_address, fill_count, volume, unique_co
 
 def all_sql() -> dict[str, str]:
     return {
+        "trader_class_history": H.TRADER_CLASS_HISTORY_SQL,
+        "confluence_backtest": H.CONFLUENCE_BACKTEST_SQL,
+        "trade_pnl_attribution": H.TRADE_PNL_ATTRIBUTION_SQL,
+        "liquidation_cascades": K.LIQUIDATION_CASCADES_SQL,
+        "smart_money_exits": K.SMART_MONEY_EXITS_SQL,
+        "position_gaps": K.POSITION_GAPS_SQL,
+        "similar_wallets": N.SIMILAR_WALLETS_SQL,
         "hourly_flow_imbalance": W.HOURLY_FLOW_IMBALANCE_SQL,
         "builder_retention": W.BUILDER_RETENTION_SQL,
         "counterparty_flows": W.COUNTERPARTY_FLOWS_SQL,

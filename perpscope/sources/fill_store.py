@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from perpscope.functions import utc_date
-from perpscope.schema import FILL_COLUMNS, FILL_SCHEMA
+from perpscope.schema import DAY_MS, FILL_COLUMNS, FILL_SCHEMA
 from perpscope.sources.tables import distinct_fills
 
 STORE_COLUMNS = [*FILL_COLUMNS, "date"]
@@ -58,6 +58,18 @@ def read_fills_range(spark: SparkSession, path: str, start_date: date | str | No
     return df
 
 
+def in_date_range(fills: DataFrame, start_date: date | str | None = None, end_date: date | str | None = None) -> DataFrame:
+    """Fills whose UTC date lies in the inclusive range, by bounds on ``time``."""
+    def day_ms(day: date | str) -> int:
+        return (date.fromisoformat(str(day)) - date(1970, 1, 1)).days * DAY_MS
+
+    if start_date is not None:
+        fills = fills.filter(F.col("time") >= day_ms(start_date))
+    if end_date is not None:
+        fills = fills.filter(F.col("time") < day_ms(end_date) + DAY_MS)
+    return fills
+
+
 # Reference SQL (DuckDB): the table as written, and a whole-range read of it.
 WRITE_FILL_TABLE_SQL = """SELECT *, CAST(make_timestamp(time * 1000) AS DATE) AS date
 FROM (SELECT DISTINCT * FROM perp_fills)"""

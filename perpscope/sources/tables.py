@@ -8,9 +8,10 @@ scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from perpscope.schema import FILL_SCHEMA
+from perpscope.schema import FILL_COLUMNS, FILL_SCHEMA
 
 
 def table_path(folder: str, name: str) -> str:
@@ -34,8 +35,17 @@ def distinct_fills(raw: DataFrame) -> DataFrame:
     identical in every other column.  De-duplicating on that key shuffles on
     a near-unique hash, which spreads evenly however skewed traders or coins
     are; the columns a query does not use are pruned before the shuffle.
+    Fills without a trade id are copies only if all of their columns agree.
     """
-    return raw.dropDuplicates(["tid", "side"])
+    return raw.filter("tid is not null").dropDuplicates(["tid", "side"]).unionByName(raw.filter("tid is null").distinct())
+
+
+def unnamed_fill() -> Column:
+    """A digest of all columns for a fill without a trade id, else NULL.
+
+    With ``tid`` and ``side`` it tells any two different fills apart.
+    """
+    return F.when(F.col("tid").isNull(), F.sha2(F.to_json(F.struct(*FILL_COLUMNS)), 256))
 
 
 def distinct_fill_columns(raw: DataFrame, columns: list[str]) -> DataFrame:
@@ -46,10 +56,13 @@ def distinct_fill_columns(raw: DataFrame, columns: list[str]) -> DataFrame:
     column set that contains the key keeps exactly one row per fill side.
     Unlike ``dropDuplicates`` it runs as a hash aggregation on both sides of
     the shuffle (no sort of every map task), and only the listed columns
-    are read from Parquet and shuffled.
+    are read from Parquet and shuffled.  Fills without a trade id are compared
+    in all columns before any is left out; a table without such fills skips
+    that branch by its row-group statistics.
     """
     keep = ["tid", "side", *[c for c in columns if c not in ("tid", "side")]]
-    return raw.select(*keep).distinct()
+    named = raw.filter("tid is not null").select(*keep).distinct()
+    return named.unionByName(raw.filter("tid is null").distinct().select(*keep))
 
 
 def read_fills(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:

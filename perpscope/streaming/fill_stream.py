@@ -8,8 +8,9 @@ or double counting rows.
 Rollup jobs use ``foreachBatch`` and keep two tables beside their results,
 both partitioned by day, of which a batch reads only the days it touches:
 
-* ``_keys``: the ``(tid, side)`` of all counted fills, by batch.  Copies of a
-  fill have one time, so a repeat is looked up in its own day.
+* ``_keys``: the ``(tid, side)`` of all counted fills, by batch, and for fills
+  without a trade id a digest of all columns.  Copies of a fill have one
+  time, so a repeat is looked up in its own day.
 * ``_totals``: sums that can be added up, twice a day at most.  A batch adds
   to the newest one that an earlier batch wrote and replaces the other.
 
@@ -20,6 +21,8 @@ gives the same result.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +33,9 @@ from perpscope.functions import day_start, notional, starts, to_money
 from perpscope.operators.rollups import daily_totals, report, rollups_of
 from perpscope.schema import FILL_SCHEMA, HOUR_MS
 from perpscope.session import path_exists
+from perpscope.sources.tables import unnamed_fill
 
+FILL_KEY = ["tid", "side", "unnamed"]
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"      # the partition folder of a null
 
 
@@ -82,7 +87,7 @@ def _add_up(spark: SparkSession, more: DataFrame, path: str, batch_id: int, days
 def _start_folding(spark: SparkSession, stream: DataFrame, store: str, checkpoint: str, available_now: bool,
                    sums: Callable[[DataFrame], DataFrame], publish: Callable[[DataFrame, DataFrame], None]) -> StreamingQuery:
     """Run ``publish`` on the new totals of each batch's days and the batch's own sums."""
-    key_schema = "tid long, side string, day long, batch_id long"
+    key_schema = "tid long, side string, unnamed string, day long, batch_id long"
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         spans = batch.groupBy(day_start("time").alias("day")).agg(F.min("tid").alias("low"), F.max("tid").alias("high")).collect()
@@ -93,13 +98,13 @@ def _start_folding(spark: SparkSession, stream: DataFrame, store: str, checkpoin
         # Trades are numbered in order, so the range skips most files of a day.
         counted = (_read_days(spark, f"{store}/_keys", key_schema, days)
                    .filter((F.col("batch_id") < batch_id) & (F.col("tid").between(low, high) | F.col("tid").isNull()))
-                   .select(F.col("tid").alias("old_tid"), F.col("side").alias("old_side")))
-        fills = (batch.dropDuplicates(["tid", "side"])
-                      .join(counted, F.col("tid").eqNullSafe(F.col("old_tid")) & F.col("side").eqNullSafe(F.col("old_side")), "left_anti")
-                      .persist())
+                   .select(*[F.col(c).alias(f"old_{c}") for c in FILL_KEY]))
+        known = reduce(and_, [F.col(c).eqNullSafe(F.col(f"old_{c}")) for c in FILL_KEY])
+        fills = (batch.withColumn("unnamed", unnamed_fill()).dropDuplicates(FILL_KEY)
+                      .join(counted, known, "left_anti").persist())
         more = sums(fills).persist()
         try:
-            _replace_partitions(fills.select("tid", "side", day_start("time").alias("day"), F.lit(batch_id).cast("long").alias("batch_id")),
+            _replace_partitions(fills.select(*FILL_KEY, day_start("time").alias("day"), F.lit(batch_id).cast("long").alias("batch_id")),
                                 f"{store}/_keys", "day", "batch_id")
             publish(_add_up(spark, more, f"{store}/_totals", batch_id, days), more)
         finally:
@@ -213,7 +218,7 @@ def stream_whale_alerts(stream: DataFrame, smart_users: DataFrame, sink: str, ch
     alerts = (stream.filter(starts("dir", "Open") & (n > min_notional))
                     .join(smart_users.select("user_address"), "user_address", "left_semi"))
     # State holds the keys of alerts only.
-    alerts = alerts.dropDuplicates(["tid", "side"]).select("tid", "side", "time", "user_address", "coin", "dir",
+    alerts = alerts.withColumn("unnamed", unnamed_fill()).dropDuplicates(FILL_KEY).select("tid", "side", "time", "user_address", "coin", "dir",
                                    to_money(n).alias("notional"))
     writer = (alerts.writeStream.format("parquet").option("path", sink)
                     .option("checkpointLocation", checkpoint).outputMode("append"))
