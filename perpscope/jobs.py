@@ -24,10 +24,12 @@ from perpscope.operators import neighbours as N
 from perpscope.operators import positions as D
 from perpscope.operators import profiles as P
 from perpscope.operators import reports as RP
+from perpscope.operators import rings as G
 from perpscope.operators import risk as K
 from perpscope.operators import rollups as R
 from perpscope.operators import signals as S
 from perpscope.operators import summaries as SU
+from perpscope.operators import trends as T
 from perpscope.plans import adhoc, archive_profiles, refresh, screening
 from perpscope.session import materialize, new_run_dir
 from perpscope.sources import archive, blocks, explorer, fill_store, ledger
@@ -598,6 +600,23 @@ def similar_wallets(spark: SparkSession, folder: str) -> DataFrame:
     return N.similar_wallets(_standardized(spark, folder, profiles), S.smart_money_watchlist(profiles), profiles)
 
 
+def wash_trade_rings(spark: SparkSession, folder: str) -> DataFrame:
+    """Two or three wallets that pass a coin around among themselves within an hour."""
+    return G.wash_trade_rings(fills_of(spark, folder, ["time", "user_address", "coin", "px", "sz"]))
+
+
+def rolling_unique_traders(spark: SparkSession, folder: str) -> DataFrame:
+    """Traders of the last 7 and 30 days per coin and day, from stored daily summaries."""
+    store = new_run_dir(spark, "trader_sketches")
+    T.add_trader_sketches(read_raw_fills(spark, folder), store)
+    return T.rolling_unique_traders(spark, store)
+
+
+def edge_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    """When each trader's edge changed for good."""
+    return T.edge_change_points(daily_of(spark, folder))
+
+
 # Flows between traders ---------------------------------------------------------------
 
 def hourly_flow_imbalance(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ from perpscope.operators import neighbours as N
 from perpscope.operators import positions as D
 from perpscope.operators import profiles as P
 from perpscope.operators import reports as RP
+from perpscope.operators import rings as G
 from perpscope.operators import risk as K
 from perpscope.operators import rollups as R
 from perpscope.operators import signals as S
@@ -22,6 +23,7 @@ from perpscope.operators import enrich as E
 from perpscope.operators import summaries as SU
 from perpscope.plans import refresh
 from perpscope.sources import archive, explorer, fill_store
+from perpscope.streaming import fill_stream
 
 _STREAM_TRADER_DAILY = ("SELECT day, user_address, fill_count, volume, unique_coins, realized_pnl, fees_paid, "
                         "maker_fills, taker_fills FROM (" + R.TRADER_DAILY_SQL + ")")
@@ -34,6 +36,7 @@ def all_sql() -> dict[str, str]:
         "trade_pnl_attribution": H.TRADE_PNL_ATTRIBUTION_SQL,
         "liquidation_cascades": K.LIQUIDATION_CASCADES_SQL,
         "smart_money_exits": K.SMART_MONEY_EXITS_SQL,
+        "wash_trade_rings": G.WASH_TRADE_RINGS_SQL,
         "position_gaps": K.POSITION_GAPS_SQL,
         "similar_wallets": N.SIMILAR_WALLETS_SQL,
         "hourly_flow_imbalance": W.HOURLY_FLOW_IMBALANCE_SQL,
@@ -44,6 +47,7 @@ def all_sql() -> dict[str, str]:
         "coin_daily": R.COIN_DAILY_SQL,
         "builder_daily": R.BUILDER_DAILY_SQL,
         "stream_daily_rollups": _STREAM_TRADER_DAILY,
+        "trading_sessions": fill_stream.TRADING_SESSIONS_SQL,
         "smart_money_users": P.SMART_MONEY_USERS_SQL,
         "sharpe_population": P.SHARPE_POPULATION_SQL,
         "top_traders_by_type": SU.TOP_TRADERS_BY_TYPE_SQL,

@@ -24,12 +24,12 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from perpscope.functions import day_start, notional, starts, to_money
+from perpscope.functions import amount, day_start, notional, starts, to_money
 from perpscope.operators.rollups import daily_totals, report, rollups_of
 from perpscope.schema import FILL_SCHEMA, HOUR_MS
 from perpscope.session import path_exists
@@ -64,20 +64,22 @@ def _read_days(spark: SparkSession, path: str, schema: T.StructType | str, days:
     return spark.read.schema(schema).option("basePath", path).parquet(*there)
 
 
-def _add_up(spark: SparkSession, more: DataFrame, path: str, batch_id: int, days: Sequence[int | None]) -> DataFrame:
-    """Add a batch's sums to the stored ones of its ``days``; return the new sums.
+def _summed(rows: DataFrame) -> DataFrame:
+    """Number columns but ``day`` and ``hour_ms`` are sums, the others keys."""
+    keys = [f.name for f in rows.schema if isinstance(f.dataType, T.StringType) or f.name in ("day", "hour_ms")]
+    return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in rows.columns if c not in keys])
 
-    Number columns of ``more`` but ``day`` and ``hour_ms`` are sums, the others keys.
-    """
-    keys = [f.name for f in more.schema if isinstance(f.dataType, T.StringType) or f.name in ("day", "hour_ms")]
+
+def _add_up(spark: SparkSession, more: DataFrame, path: str, batch_id: int, days: Sequence[int | None],
+            merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``merge`` a batch's totals with the stored ones of its ``days``; return the new totals."""
     schema = T.StructType([*more.schema.fields, T.StructField("batch_id", T.LongType()), T.StructField("slot", T.IntegerType())])
     before = _read_days(spark, path, schema, days).filter(F.col("batch_id") < batch_id)
     newest = F.broadcast(before.groupBy(F.col("day").alias("of_day"))          # one row per day
                                .agg(F.max(F.struct("batch_id", "slot"))["slot"].alias("newest")))
     same_day = F.col("day").eqNullSafe(F.col("of_day"))
     current = before.join(newest, same_day & (F.col("slot") == F.col("newest")), "left_semi")
-    summed = (current.select(*more.columns).unionByName(more).groupBy(*keys)
-                     .agg(*[F.sum(c).alias(c) for c in more.columns if c not in keys]))
+    summed = merge(current.select(*more.columns).unionByName(more))
     _replace_partitions(summed.join(newest, same_day, "left")
                               .select(*more.columns, F.lit(batch_id).cast("long").alias("batch_id"),
                                       F.coalesce(1 - F.col("newest"), F.lit(0)).alias("slot")), path, "day", "slot")
@@ -85,7 +87,8 @@ def _add_up(spark: SparkSession, more: DataFrame, path: str, batch_id: int, days
 
 
 def _start_folding(spark: SparkSession, stream: DataFrame, store: str, checkpoint: str, available_now: bool,
-                   sums: Callable[[DataFrame], DataFrame], publish: Callable[[DataFrame, DataFrame], None]) -> StreamingQuery:
+                   sums: Callable[[DataFrame], DataFrame], publish: Callable[[DataFrame, DataFrame], None],
+                   merge: Callable[[DataFrame], DataFrame] = _summed) -> StreamingQuery:
     """Run ``publish`` on the new totals of each batch's days and the batch's own sums."""
     key_schema = "tid long, side string, unnamed string, day long, batch_id long"
 
@@ -106,7 +109,7 @@ def _start_folding(spark: SparkSession, stream: DataFrame, store: str, checkpoin
         try:
             _replace_partitions(fills.select(*FILL_KEY, day_start("time").alias("day"), F.lit(batch_id).cast("long").alias("batch_id")),
                                 f"{store}/_keys", "day", "batch_id")
-            publish(_add_up(spark, more, f"{store}/_totals", batch_id, days), more)
+            publish(_add_up(spark, more, f"{store}/_totals", batch_id, days, merge), more)
         finally:
             more.unpersist()
             fills.unpersist()
@@ -128,6 +131,62 @@ def stream_daily_rollups(spark: SparkSession, stream: DataFrame, store: str, che
     return _start_folding(spark, stream, store, checkpoint, available_now, daily_totals, publish)
 
 
+# Trading sessions ------------------------------------------------------------------
+
+SESSION_GAP_MS = 1_800_000
+RUN_COLUMNS = ["user_address", "start", "end", "fills", "coins", "volume", "realized_pnl"]
+
+
+def joined_runs(runs: DataFrame, *within: str) -> DataFrame:
+    """Join a wallet's runs of fills that lie at most half an hour apart.
+
+    With ``within``, runs are joined inside each value of these columns only.
+    """
+    order = Window.partitionBy("user_address", *within).orderBy("start")
+    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    new = F.coalesce(F.col("start") - reached > SESSION_GAP_MS, F.lit(True)).cast("int")
+    number = F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (runs.withColumn("_new", new).withColumn("_run", number).groupBy("user_address", *within, "_run")
+                .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("fills").alias("fills"),
+                     F.array_distinct(F.flatten(F.collect_set("coins"))).alias("coins"), F.sum("volume").alias("volume"),
+                     F.sum("realized_pnl").alias("realized_pnl"))
+                .select(*RUN_COLUMNS, *within))
+
+
+def _daily_runs(fills: DataFrame) -> DataFrame:
+    """Runs of fills inside each UTC day.  Fills of one minute are joined by
+    the first aggregation, so the busiest wallet has few rows to sort."""
+    minutes = (fills.groupBy("user_address", day_start("time").alias("day"), F.floor(F.col("time") / 60_000).alias("minute"))
+                    .agg(F.min("time").alias("start"), F.max("time").alias("end"), F.count(F.lit(1)).alias("fills"),
+                         F.collect_set("coin").alias("coins"), F.sum(notional()).alias("volume"),
+                         F.sum(amount("closed_pnl")).alias("realized_pnl")))
+    return joined_runs(minutes.drop("minute"), "day")
+
+
+def stream_trading_sessions(spark: SparkSession, stream: DataFrame, store: str, checkpoint: str,
+                            available_now: bool = True) -> StreamingQuery:
+    """Keep each wallet's runs of fills current in ``store``/runs, day by day.
+
+    A late fill may extend runs of its own day or join two of them; only the
+    days that a batch touches are written again.
+    """
+    def publish(runs: DataFrame, _more: DataFrame) -> None:
+        _replace_partitions(runs, f"{store}/runs", "day")
+
+    return _start_folding(spark, stream, store, checkpoint, available_now, _daily_runs, publish, lambda runs: joined_runs(runs, "day"))
+
+
+def read_trading_sessions(spark: SparkSession, store: str) -> DataFrame:
+    """All sessions: the stored runs, joined where they go on past midnight."""
+    schema = ("user_address string, start long, end long, fills long, coins array<string>, volume decimal(38,16), "
+              "realized_pnl decimal(38,8), day long")
+    path = f"{store}/runs"
+    runs = spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+    return joined_runs(runs.select(*RUN_COLUMNS)).select(
+        "user_address", F.col("start").alias("session_start"), F.col("end").alias("session_end"), "fills",
+        F.size("coins").cast("long").alias("coins"), to_money("volume").alias("volume"), to_money("realized_pnl").alias("realized_pnl"))
+
+
 # Smart-money positions and whale alerts ------------------------------------------
 
 def _opened(fills: DataFrame) -> DataFrame:
@@ -224,3 +283,13 @@ def stream_whale_alerts(stream: DataFrame, smart_users: DataFrame, sink: str, ch
                     .option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
+
+
+# Reference SQL (DuckDB): sessions from all distinct fills at once.
+TRADING_SESSIONS_SQL = """WITH f AS (SELECT DISTINCT * FROM perp_fills),
+g AS (SELECT *, COALESCE(time - LAG(time) OVER (PARTITION BY user_address ORDER BY time) > 1800000, true)::INT AS opens FROM f),
+s AS (SELECT *, SUM(opens) OVER (PARTITION BY user_address ORDER BY time, opens DESC ROWS UNBOUNDED PRECEDING) AS n FROM g)
+SELECT user_address, MIN(time) AS session_start, MAX(time) AS session_end, COUNT(*) AS fills, COUNT(DISTINCT coin) AS coins,
+  CAST(SUM(CAST(px AS DECIMAL(17,8)) * CAST(sz AS DECIMAL(20,8))) AS DECIMAL(38,10)) AS volume,
+  CAST(SUM(COALESCE(TRY_CAST(closed_pnl AS DECIMAL(28,8)), 0)) AS DECIMAL(38,10)) AS realized_pnl
+FROM s GROUP BY user_address, n"""

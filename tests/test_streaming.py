@@ -15,7 +15,7 @@ from perpscope.operators import signals as S
 from perpscope.schema import FILL_COLUMNS
 from perpscope.sources.tables import read_fills, read_raw_fills
 from perpscope.streaming import fill_stream as FS
-from tests.conftest import assert_same
+from tests.conftest import assert_same, run_duckdb
 
 
 def _land(spark, raw, landing, parts):
@@ -84,3 +84,14 @@ def test_stream_smart_positions_and_whales_equal_batch(spark, sf01):
     q = FS.stream_whale_alerts(FS.open_fill_stream(spark, landing), smart, f"{root}/alerts", f"{root}/ckpt2")
     q.awaitTermination()
     assert_same(spark.read.parquet(f"{root}/alerts"), S.whale_fills(fills, smart).toPandas(), key=["tid", "side"])
+
+
+def test_sessions_equal_batch_whatever_the_order(spark, sf001):
+    raw = read_raw_fills(spark, sf001)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Every third fill first, so later ones extend and join stored sessions.
+    for part in (2, 0, 1):
+        raw.filter(F.pmod(F.xxhash64("time"), F.lit(3)) >= part).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        stream = FS.open_fill_stream(spark, f"{root}/landing")
+        FS.stream_trading_sessions(spark, stream, f"{root}/store", f"{root}/ckpt").awaitTermination()
+    assert_same(FS.read_trading_sessions(spark, f"{root}/store"), run_duckdb(sf001, FS.TRADING_SESSIONS_SQL), key=["user_address", "session_start"])
