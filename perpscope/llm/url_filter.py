@@ -36,9 +36,21 @@ def split_url(url: Column) -> tuple[Column, Column]:
     return F.translate(F.regexp_extract(url, parts, 1), upper, upper.lower()), F.regexp_extract(url, parts, 2)
 
 
+def _without_rule(url: Column, host: Column, rules: Sequence[UrlRule]) -> Column:
+    """The URL less the host ending and the path start that its rule matched.
+
+    Left in, they would be all that the models learn, as they part the URLs
+    that rules allow from those they block without an exception.
+    """
+    host_end = F.instr(url, F.lit("://")) + 2 + F.length(host)
+    read = [F.when(r.fits(), F.concat(F.substring(url, F.lit(1), host_end - len(r.host)),
+                                      F.substring(url, host_end + len(r.path) + 1, F.length(url)))) for r in rules]
+    return F.coalesce(*read, url)
+
+
 def _grams(urls: DataFrame) -> DataFrame:
     """Each character of each URL with its context, as strings of ORDER + 1."""
-    padded = F.concat(F.lit(START * ORDER), F.col("url"), F.lit(END))
+    padded = F.concat(F.lit(START * ORDER), F.col("read"), F.lit(END))
     return urls.select("url_id", "held_out", "accepted", "rejected",
                        F.explode(F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{ORDER + 1}}}))."), F.lit(1))).alias("gram"))
 
@@ -123,15 +135,17 @@ def filter_urls(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     of the models; without any, it is 0.
 
     The models read whole URLs as they are written, query and fragment
-    included.  Only identical URLs are scored together.
+    included, but for the part that a rule matched.  Only identical URLs are
+    scored together.
     """
     host, path = split_url(F.col("url"))
     ordered = sorted(rules, key=lambda r: -len(r.host + r.path))
     judged = (pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), host.alias("host"), path.alias("path"))
                    .withColumn("rule", F.coalesce(F.lit(None).cast("string"), *[F.when(r.fits(), r.host + r.path) for r in ordered]))
+                   .withColumn("read", _without_rule(F.col("url"), F.col("host"), ordered))
                    .withColumn("ruled", F.coalesce(F.lit(None).cast("string"), *[F.when(r.fits(), r.verdict) for r in ordered])))
     count = {c: F.count_if(F.col("ruled") == v).alias(c) for c, v in (("accepted", "allow"), ("rejected", "block"))}
-    urls = stored(judged.groupBy("url").agg(*count.values())
+    urls = stored(judged.groupBy("url", "read").agg(*count.values())
                         .withColumn("held_out", F.pmod(F.xxhash64("url"), F.lit(HOLDOUT)) == 0)
                         .withColumn("url_id", F.monotonically_increasing_id()), "urls")
 

@@ -42,6 +42,14 @@ def test_models_read_the_whole_url(spark):
         assert got[-2].score > got[-1].score
 
 
+def test_models_do_not_learn_the_rules(spark):
+    """Made-up URLs without any sign of quality: endings alone must not decide."""
+    ruled = [f"http://{a}{b}.{end}/fr/page" for a in "abcdefgh" for b in "klmnop" for end in ("org", "net")]
+    got = judge(spark, ruled + [f"http://{a}{a}.{end}/x/page" for a in "uvwxyz" for end in ("org", "com", "net.example")])
+    by_end = {end: [r.score for r in got[-18:] if r.host.endswith(end)] for end in ("org", "com")}
+    assert abs(sum(by_end["org"]) - sum(by_end["com"])) / 6 < 0.05
+
+
 def test_what_the_models_learn_grows_with_the_urls(spark):
     """Contexts are long enough to tell what follows five characters."""
     grams = spark.createDataFrame([("abcdex", 9, 0), ("zbcdex", 0, 9), ("abcdey", 0, 9), ("zbcdey", 9, 0)], "gram string, accepted long, rejected long")
