@@ -70,3 +70,48 @@ def test_box_stats_on_fixed_labels(spark):
     q1, med, q3 = np.percentile(v0, [25, 50, 75])
     assert got[0].median == pytest.approx(med) and got[0].q1 == pytest.approx(q1) and got[0].q3 == pytest.approx(q3)
     assert got[0].outliers == 1 and got[0].whisker_hi == pytest.approx(0.007)
+
+
+def _profiles(spark, rows):
+    """Made-up profiles: volume, fills, maker share, win rate, edge, net PnL, Sharpe and fees per trader."""
+    return spark.createDataFrame([(f"w{i}", *map(float, r[:2]), *r[2:]) for i, r in enumerate(rows)],
+                                 "user_address string, total_volume double, total_fills double, maker_pct double, win_rate double, "
+                                 "mtm_tv double, net_pnl double, sharpe_ratio double, fees_paid double")
+
+
+def test_features_of_eligible_traders(spark):
+    rows = [(20000, 10, 0.25, 0.5, 0.002, -3.0, 1.0, 1.0), (10000, 10, 0.25, 0.5, 0.002, 1.0, 1.0, 1.0),       # volume not above 10000
+            (20000, 9, 0.25, 0.5, 0.002, 1.0, 1.0, 1.0), (20000, 10, 0.25, None, 0.002, 1.0, 1.0, 1.0),         # too few fills, no win rate
+            (10000.5, 11, None, 1.0, float("inf"), float("nan"), 1.0, 1.0)]
+    got = {r.user_address: tuple(r)[1:] for r in M.cluster_features(_profiles(spark, rows)).collect()}
+    assert got == {"w0": pytest.approx((9.903487552536127, 0.25, 0.5, 20.0, -3.0)), "w4": pytest.approx((9.21039037, 0, 1, 0, 0))}
+
+
+def test_cluster_profiles_of_known_labels(spark):
+    prof = _profiles(spark, [(100, 1, 0.5, 0.2, 0.001, 10.0, 0.0, 0.0), (300, 1, 1.0, 0.6, 0.003, -4.0, 0.0, 0.0), (7, 1, 0.0, 1.0, 0.0, 0.0, 0.0, 0.0)])
+    labels = spark.createDataFrame([("w0", 0), ("w1", 0), ("w2", 1)], "user_address string, cluster int")
+    got = {r.cluster: tuple(r)[1:] for r in M.cluster_profiles(labels, prof).collect()}
+    assert got == {0: pytest.approx((2, 200, 3, 6, 75, 40, 20, 50)), 1: pytest.approx((1, 7, 0, 0, 0, 100, 0, 0))}
+
+
+def test_names_change_exactly_at_their_thresholds(spark):
+    cases = [((80.1, 9.9, 5000, 0, 0), "MARKET MAKERS"), ((80.0, 10.1, 1000.1, 0, 0), "SKILLED DIRECTIONAL"),
+             ((90.0, 10.0, 5000, 0, 0), "MIXED/RETAIL"), ((0.0, 10.1, 1000.0, 55.1, 50.1), "CONSISTENT WINNERS"),
+             ((0.0, 0.0, -500.1, 99, 99), "LOSING TRADERS"), ((0.0, 0.0, -500.0, 55.1, 50.1), "CONSISTENT WINNERS"),
+             ((0.0, 0.0, 0.0, 55.0, 99), "MIXED/RETAIL"), ((0.0, 0.0, 0.0, 99, 50.0), "MIXED/RETAIL"),
+             ((80.1, -9.9, 0, 0, 0), "MARKET MAKERS"), ((None, None, None, None, None), "MIXED/RETAIL")]
+    rows = [(i, *[None if v is None else float(v) for v in values]) for i, (values, _) in enumerate(cases)]
+    df = spark.createDataFrame(rows, "cluster int, avg_maker_pct double, avg_edge_bps double, avg_pnl double, avg_win_rate double, profitable_pct double")
+    assert dict(M.interpret_clusters(df).collect()) == {i: name for i, (_, name) in enumerate(cases)}
+
+
+def test_correlations_match_numpy(spark):
+    random = np.random.default_rng(1)
+    values = random.normal(size=(30, 8)) @ random.normal(size=(8, 8)) + [1e6, 1e3, 0, 0, 0, 0, 0, 0]
+    values[:, 7] = 5.0                                                               # constant fees
+    got = {(r.metric_a, r.metric_b): r["corr"] for r in M.metric_correlations(_profiles(spark, values.tolist())).collect()}
+    columns = dict(zip(["volume", "fills", "maker_pct", "win_rate", "edge", "pnl", "sharpe", "fees"], values.T))
+    for a, b in got:
+        expected = None if "fees" in (a, b) else np.corrcoef(columns[a], columns[b])[0, 1]
+        assert got[a, b] == (expected if expected is None else pytest.approx(expected, abs=1e-9))
+    assert len(got) == 64 and M.metric_correlations(_profiles(spark, values[:10].tolist())).isEmpty()
