@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from perpscope.llm.mixing import mix_documents, mixed_amounts, mixing_plan, ordered_copies, source_targets, training_position
 from perpscope.llm.quality import quality_scores
+from perpscope.llm.storage import stored
 from tests.llm.conftest import words
 
 
@@ -61,7 +62,7 @@ def test_mixed_rows_are_whole_documents_in_training_order(make_docs, spark):
 
 def test_amounts_are_those_of_the_mixed_documents(make_docs):
     docs = make_docs(*[(i, "w " * i, "a") for i in range(9)], (None, "none", "b"), (3, "w w w", "a"), (3, "w", "b"))
-    plan = mixing_plan(docs).localCheckpoint()
+    plan = stored(mixing_plan(docs), "plan")
     by_id = {r.doc_id: r.least for r in plan.groupBy("doc_id").agg(F.min("positions").alias("least")).collect()}
     copies = ordered_copies(docs, plan)
     got = mixed_amounts(copies, plan).collect()
