@@ -20,6 +20,7 @@ from perpscope.operators import fill_reports as V
 from perpscope.operators import flows as W
 from perpscope.operators import history as H
 from perpscope.operators import leaderboards as L
+from perpscope.operators import marking as MK
 from perpscope.operators import neighbours as N
 from perpscope.operators import positions as D
 from perpscope.operators import profiles as P
@@ -32,7 +33,7 @@ from perpscope.operators import summaries as SU
 from perpscope.operators import trends as T
 from perpscope.plans import adhoc, archive_profiles, refresh, screening
 from perpscope.session import materialize, new_run_dir
-from perpscope.sources import archive, blocks, explorer, fill_store, ledger
+from perpscope.sources import archive, blocks, explorer, fill_store, ledger, reconciliation
 from perpscope.sources.tables import distinct_fill_columns, read_fills, read_raw_fills, read_table
 
 # Default clock for time-relative reports: the end of the data span
@@ -579,6 +580,16 @@ def trade_pnl_attribution(spark: SparkSession, folder: str) -> DataFrame:
     return H.trade_pnl_attribution(fills, shared_profiles_of(spark, folder))
 
 
+def trader_markouts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per trader and role, how prices move in the minute, hour and day after its fills."""
+    return MK.trader_markouts(fills_of(spark, folder, ["time", "user_address", "coin", "px", "sz", "crossed"]))
+
+
+def marked_pnl(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily profit per wallet with open positions valued at market."""
+    return MK.marked_pnl(fills_of(spark, folder, ["time", "user_address", "coin", "px", "sz", "start_position"]))
+
+
 def liquidation_cascades(spark: SparkSession, folder: str) -> DataFrame:
     """Coin-minutes of unusually large liquidations with the fills that follow."""
     return K.liquidation_cascades(fills_of(spark, folder, ["time", "user_address", "coin", "px", "sz", "dir", "liquidation"]))
@@ -700,6 +711,13 @@ def load_pending_files(spark: SparkSession, folder: str) -> DataFrame:
                                      f"{root}/ledger", f"{root}/fills", f"{root}/report")
 
 
+def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour, whether archive, load ledger and fill table agree."""
+    return reconciliation.load_reconciliation(
+        read_table(spark, folder, "archive_files"), read_table(spark, folder, "block_lines"),
+        read_table(spark, folder, "load_progress"), fills_of(spark, folder, ["time"]))
+
+
 def write_fill_table(spark: SparkSession, folder: str) -> DataFrame:
     """Write the distinct fills as the day-partitioned analysis table and
     return it read back."""

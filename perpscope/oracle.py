@@ -11,6 +11,7 @@ from perpscope.operators import fill_reports as V
 from perpscope.operators import flows as W
 from perpscope.operators import history as H
 from perpscope.operators import leaderboards as L
+from perpscope.operators import marking as MK
 from perpscope.operators import neighbours as N
 from perpscope.operators import positions as D
 from perpscope.operators import profiles as P
@@ -22,7 +23,7 @@ from perpscope.operators import signals as S
 from perpscope.operators import enrich as E
 from perpscope.operators import summaries as SU
 from perpscope.plans import refresh
-from perpscope.sources import archive, explorer, fill_store
+from perpscope.sources import archive, explorer, fill_store, reconciliation
 from perpscope.streaming import fill_stream
 
 _STREAM_TRADER_DAILY = ("SELECT day, user_address, fill_count, volume, unique_coins, realized_pnl, fees_paid, "
@@ -34,6 +35,9 @@ def all_sql() -> dict[str, str]:
         "trader_class_history": H.TRADER_CLASS_HISTORY_SQL,
         "confluence_backtest": H.CONFLUENCE_BACKTEST_SQL,
         "trade_pnl_attribution": H.TRADE_PNL_ATTRIBUTION_SQL,
+        "trader_markouts": MK.TRADER_MARKOUTS_SQL,
+        "marked_pnl": MK.MARKED_PNL_SQL,
+        "load_reconciliation": reconciliation.LOAD_RECONCILIATION_SQL,
         "liquidation_cascades": K.LIQUIDATION_CASCADES_SQL,
         "smart_money_exits": K.SMART_MONEY_EXITS_SQL,
         "wash_trade_rings": G.WASH_TRADE_RINGS_SQL,

@@ -25,14 +25,19 @@ LEDGER_SCHEMA = T.StructType([
 REPORT_COLUMNS = ["archive_key", "date", "hour", "status", "rows_loaded"]
 
 
-def ledger_ids(ledger: DataFrame) -> DataFrame:
-    """(date, hour) of every ledger entry, whatever its zero padding."""
+def ledger_entries(ledger: DataFrame) -> DataFrame:
+    """Ledger entries with the (date, hour) they name, whatever its zero padding."""
     pat = r"^([0-9]{8})/([0-9]+)\.parquet$"
     d = F.regexp_extract("file_id", pat, 1)
     h = F.regexp_extract("file_id", pat, 2)
-    return (ledger.select(F.to_date(F.try_to_timestamp(F.when(d != "", d), F.lit("yyyyMMdd"))).alias("date"),
+    return (ledger.select("*", F.to_date(F.try_to_timestamp(F.when(d != "", d), F.lit("yyyyMMdd"))).alias("date"),
                           F.when(h != "", h.cast("int")).alias("hour"))
-                  .filter(F.col("date").isNotNull() & F.col("hour").isNotNull()).distinct())
+                  .filter(F.col("date").isNotNull() & F.col("hour").isNotNull()))
+
+
+def ledger_ids(ledger: DataFrame) -> DataFrame:
+    """(date, hour) of every file that the ledger lists."""
+    return ledger_entries(ledger).select("date", "hour").distinct()
 
 
 def pending_files(catalog: DataFrame, ledger: DataFrame) -> DataFrame:
