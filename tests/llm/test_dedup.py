@@ -114,7 +114,8 @@ def test_components_of_chains_stars_and_loops(spark):
 
 
 def test_linked_vectors_equal_brute_force(spark, monkeypatch):
-    monkeypatch.setattr("perpscope.llm.vector_links.VECTORS_PER_PIVOT", 40)
+    monkeypatch.setattr("perpscope.llm.vector_links.VECTORS_PER_PIVOT", 10)
+    monkeypatch.setattr("perpscope.llm.vector_links.CELL_PIVOTS", 4)
     monkeypatch.setattr("perpscope.llm.vector_links.BLOCK_ROWS", 25)
     random = np.random.default_rng(4)
     centres = random.normal(size=(12, 8))
