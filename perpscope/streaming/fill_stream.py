@@ -87,9 +87,9 @@ def _add_up(spark: SparkSession, more: DataFrame, path: str, batch_id: int, days
 
 
 def _start_folding(spark: SparkSession, stream: DataFrame, store: str, checkpoint: str, available_now: bool,
-                   sums: Callable[[DataFrame], DataFrame], publish: Callable[[DataFrame, DataFrame], None],
+                   sums: Callable[[DataFrame], DataFrame], publish: Callable[[DataFrame, DataFrame, int], None],
                    merge: Callable[[DataFrame], DataFrame] = _summed) -> StreamingQuery:
-    """Run ``publish`` on the new totals of each batch's days and the batch's own sums."""
+    """Run ``publish`` on the new totals of each batch's days, the batch's own sums and its number."""
     key_schema = "tid long, side string, unnamed string, day long, batch_id long"
 
     def fold(batch: DataFrame, batch_id: int) -> None:
@@ -109,7 +109,7 @@ def _start_folding(spark: SparkSession, stream: DataFrame, store: str, checkpoin
         try:
             _replace_partitions(fills.select(*FILL_KEY, day_start("time").alias("day"), F.lit(batch_id).cast("long").alias("batch_id")),
                                 f"{store}/_keys", "day", "batch_id")
-            publish(_add_up(spark, more, f"{store}/_totals", batch_id, days, merge), more)
+            publish(_add_up(spark, more, f"{store}/_totals", batch_id, days, merge), more, batch_id)
         finally:
             more.unpersist()
             fills.unpersist()
@@ -124,7 +124,7 @@ def stream_daily_rollups(spark: SparkSession, stream: DataFrame, store: str, che
 
     Each micro-batch rewrites only the day partitions it touched.
     """
-    def publish(totals: DataFrame, _more: DataFrame) -> None:
+    def publish(totals: DataFrame, _more: DataFrame, _batch_id: int) -> None:
         for name, rollup in rollups_of(totals).items():
             _replace_partitions(report(rollup), f"{store}/{name}", "day")
 
@@ -170,7 +170,7 @@ def stream_trading_sessions(spark: SparkSession, stream: DataFrame, store: str,
     A late fill may extend runs of its own day or join two of them; only the
     days that a batch touches are written again.
     """
-    def publish(runs: DataFrame, _more: DataFrame) -> None:
+    def publish(runs: DataFrame, _more: DataFrame, _batch_id: int) -> None:
         _replace_partitions(runs, f"{store}/runs", "day")
 
     return _start_folding(spark, stream, store, checkpoint, available_now, _daily_runs, publish, lambda runs: joined_runs(runs, "day"))
@@ -204,33 +204,37 @@ def stream_smart_positions(spark: SparkSession, stream: DataFrame, smart_users:
     """Keep hourly smart-money opening notional per coin current.
 
     Fills are joined with the fixed smart-wallet set first (a stream-static
-    join), so only smart wallets' fills are stored as keys.  Each batch
-    rewrites only the coin-hour partitions it touched.
+    join), so only smart wallets' fills are stored as keys.  Each batch writes
+    only the coin-hours it touched again, together in one folder; readers take
+    the latest row of each.
     """
-    def publish(totals: DataFrame, more: DataFrame) -> None:
+    def publish(totals: DataFrame, more: DataFrame, batch_id: int) -> None:
         touched = more.select(F.col("hour_ms").alias("h"), F.col("coin").alias("c")).distinct()
         positions = (totals.join(touched, F.col("hour_ms").eqNullSafe(F.col("h")) & F.col("coin").eqNullSafe(F.col("c")), "left_semi")
                            .groupBy("hour_ms", "coin")
                            .agg(to_money(F.sum("long")).alias("smart_long_volume"),
                                 to_money(F.sum("short")).alias("smart_short_volume"),
-                                F.countDistinct("user_address").alias("smart_trader_count")))
-        _replace_partitions(positions, f"{store}/smart_money_positions", "hour_ms", "coin")
+                                F.countDistinct("user_address").alias("smart_trader_count"),
+                                F.current_timestamp().alias("written"))
+                           .withColumn("batch_id", F.lit(batch_id).cast("long")))
+        _replace_partitions(positions, f"{store}/smart_money_positions", "batch_id")
 
     smart = stream.join(smart_users.select("user_address"), "user_address", "left_semi")
     return _start_folding(spark, smart, store, checkpoint, available_now, _opened, publish)
 
 
 SMART_POSITIONS_SCHEMA = ("coin string, hour_ms long, smart_long_volume decimal(38,10), "
-                          "smart_short_volume decimal(38,10), smart_trader_count long")
+                          "smart_short_volume decimal(38,10), smart_trader_count long, written timestamp")
 
 
 def read_smart_positions(spark: SparkSession, store: str) -> DataFrame:
-    """The stored coin-hour table (empty when no smart fill has arrived)."""
+    """The latest row of each stored coin-hour (none when no smart fill has arrived)."""
     path = f"{store}/smart_money_positions"
     df = (spark.read.schema(SMART_POSITIONS_SCHEMA).parquet(path) if path_exists(spark, path)
           else spark.createDataFrame([], SMART_POSITIONS_SCHEMA))
-    return df.select("coin", F.timestamp_millis("hour_ms").alias("hour"), "smart_long_volume",
-                     "smart_short_volume", "smart_trader_count")
+    values = ["smart_long_volume", "smart_short_volume", "smart_trader_count"]
+    latest = df.groupBy("coin", "hour_ms").agg(F.max_by(F.struct(*values), "written").alias("latest"))
+    return latest.select("coin", F.timestamp_millis("hour_ms").alias("hour"), *[f"latest.{c}" for c in values])
 
 
 def read_rollup_store(spark: SparkSession, store: str, name: str) -> DataFrame:

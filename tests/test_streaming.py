@@ -5,6 +5,7 @@ twice."""
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from perpscope.operators import signals as S
 from perpscope.schema import FILL_COLUMNS
 from perpscope.sources.tables import read_fills, read_raw_fills
 from perpscope.streaming import fill_stream as FS
-from tests.conftest import assert_same, run_duckdb
+from tests.conftest import assert_same, make_fills, run_duckdb
 
 
 def _land(spark, raw, landing, parts):
@@ -95,3 +96,22 @@ def test_sessions_equal_batch_whatever_the_order(spark, sf001):
         stream = FS.open_fill_stream(spark, f"{root}/landing")
         FS.stream_trading_sessions(spark, stream, f"{root}/store", f"{root}/ckpt").awaitTermination()
     assert_same(FS.read_trading_sessions(spark, f"{root}/store"), run_duckdb(sf001, FS.TRADING_SESSIONS_SQL), key=["user_address", "session_start"])
+
+
+def test_a_batch_writes_its_coin_hours_together(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    smart = spark.createDataFrame([("w",)], "user_address string")
+
+    def open_long(tid, hour):
+        return {"tid": tid, "side": "B", "time": hour * 3_600_000, "user_address": "w", "coin": f"c{hour % 3}", "px": "2", "sz": "1", "dir": "Open Long"}
+
+    # A late fill of hour 4 comes after forty coin-hours were stored.
+    for rows in ([open_long(i, i) for i in range(40)], [open_long(40, 4)]):
+        make_fills(spark, rows).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        stream = FS.open_fill_stream(spark, f"{root}/landing")
+        FS.stream_smart_positions(spark, stream, smart, f"{root}/store", f"{root}/ckpt").awaitTermination()
+    stored = spark.read.parquet(f"{root}/store/smart_money_positions")
+    folders = {Path(f).parent for f in stored.inputFiles()}
+    assert len(folders) == 2 and stored.count() == 41
+    got = {(r.coin, r.hour.timestamp() // 3600): r.smart_long_volume for r in FS.read_smart_positions(spark, f"{root}/store").collect()}
+    assert got == {(f"c{h % 3}", h): 4 if h == 4 else 2 for h in range(40)}
