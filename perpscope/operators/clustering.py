@@ -7,7 +7,10 @@ MLlib's distributed implementations, so no feature matrix is collected.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from collections.abc import Sequence
+from multiprocessing.pool import ThreadPool
+
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -19,6 +22,8 @@ from perpscope.session import materialize
 
 FEATURES = ["log_volume", "maker_pct", "win_rate", "edge_bps", "net_pnl"]
 METRICS = ["fills", "volume", "pnl", "maker_pct", "win_rate", "edge", "sharpe", "fees"]
+TRADERS_PER_TASK = 50_000
+RUNS_AT_ONCE = 8
 
 
 def _finite_or_zero(c: Column) -> Column:
@@ -58,27 +63,39 @@ def _vectors(x: DataFrame, cols: list[str] = FEATURES) -> DataFrame:
     return VectorAssembler(inputCols=cols, outputCol="features").transform(x)
 
 
-def best_kmeans(x: DataFrame, k: int, seed: int = 42, restarts: int = 10, max_iter: int = 100):
-    """The lowest-inertia model of ``restarts`` k-means runs seeded from
-    ``seed``; returns (model, inertia).
+def best_kmeans(x: DataFrame, ks: Sequence[int], seed: int = 42, restarts: int = 10, max_iter: int = 100) -> dict:
+    """For each k, the lowest-inertia model of ``restarts`` k-means runs
+    seeded from ``seed``, as (model, inertia).
 
     The initialization samples rows by position, and rows arrive from a
     shuffle in no fixed order, so the input is first hash-partitioned and
     sorted by wallet: the same data and seed then give the same model.  The
-    vectors are cached for the restarts and released afterwards.
+    vectors are cached for all runs and released afterwards.
+
+    A run is a long row of short jobs, whose cost is mostly that of starting
+    their tasks.  So partitions follow the number of traders, and several runs
+    go on at once.
     """
-    v = (_vectors(x).repartition(F.col("user_address")).sortWithinPartitions("user_address")
+    parts = -(-x.count() // TRADERS_PER_TASK) or 1
+    v = (_vectors(x).repartition(parts, "user_address").sortWithinPartitions("user_address")
          .persist(StorageLevel.MEMORY_AND_DISK))
-    best = None
+
+    @inheritable_thread_target(x.sparkSession)
+    def fit(run: tuple[int, int]) -> tuple:
+        k, i = run
+        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-12,
+                       featuresCol="features", predictionCol="cluster").fit(v)
+        return k, model, model.summary.trainingCost
+
+    best: dict = {}
     try:
-        for i in range(restarts):
-            model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-12,
-                           featuresCol="features", predictionCol="cluster").fit(v)
-            cost = model.summary.trainingCost
-            # Costs of the same partition differ only in rounding of the
-            # distributed sums; a clearly lower cost wins, else the earlier seed.
-            if best is None or cost < best[1] * (1 - 1e-9):
-                best = (model, cost)
+        v.count()
+        with ThreadPool(RUNS_AT_ONCE) as pool:
+            for k, model, cost in pool.imap(fit, [(k, i) for k in ks for i in range(restarts)]):
+                # Costs of the same partition differ only in rounding of the
+                # distributed sums; a clearly lower cost wins, else the earlier seed.
+                if k not in best or cost < best[k][1] * (1 - 1e-9):
+                    best[k] = (model, cost)
     finally:
         v.unpersist()
     return best
@@ -87,9 +104,8 @@ def best_kmeans(x: DataFrame, k: int, seed: int = 42, restarts: int = 10, max_it
 def elbow(x: DataFrame, seed: int = 42, restarts: int = 10) -> DataFrame:
     """Inertia of the best k-means for each k in 2 <= k < min(10, n div 10 + 2)."""
     spark = x.sparkSession
-    n = x.count()
-    ks = range(2, min(10, n // 10 + 2))
-    rows = [(k, float(best_kmeans(x, k, seed, restarts)[1])) for k in ks]
+    ks = range(2, min(10, x.count() // 10 + 2))
+    rows = [(k, float(cost)) for k, (_, cost) in best_kmeans(x, ks, seed, restarts).items()]
     return spark.createDataFrame(rows, "k int, inertia double")
 
 
@@ -100,7 +116,7 @@ def cluster_traders(x: DataFrame, k: int = 4, seed: int = 42, restarts: int = 10
     spark = x.sparkSession
     if x.count() < min_rows:
         return spark.createDataFrame([], "user_address string, cluster int, cluster_size long")
-    model, _ = best_kmeans(x, k, seed, restarts)
+    model, _ = best_kmeans(x, [k], seed, restarts)[k]
     # Number clusters by their centres in lexicographic order, so the labels
     # depend on the partition of traders, not on the order a run found them.
     centres = [tuple(round(float(c), 9) for c in centre) for centre in model.clusterCenters()]

@@ -42,6 +42,20 @@ def test_elbow_inertia_bounds(spark, standardized):
     assert all(0 <= r.inertia <= n * len(M.FEATURES) + 1e-6 for r in rows)
 
 
+def test_few_traders_are_clustered_in_one_task(spark):
+    points = [(f"w{i}", *[float(i // 10 * 9 + i * f % 7) for f in range(1, 6)]) for i in range(40)]
+    x = spark.createDataFrame(points, ["user_address", *M.FEATURES]).coalesce(1)
+    spark.sparkContext.setJobGroup("k-means", "restarts of k-means")
+    try:
+        best = M.best_kmeans(x, [2, 4], restarts=2)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert best[4][1] < best[2][1]
+    seen = spark.sparkContext.statusTracker()
+    stages = [seen.getStageInfo(s) for j in seen.getJobIdsForGroup("k-means") for s in seen.getJobInfo(j).stageIds]
+    assert len(stages) > 10 and {s.numTasks for s in stages if s} == {1}
+
+
 def test_pca_matches_numpy(standardized):
     got = M.project_2d(standardized).toPandas()
     x = standardized.toPandas().set_index("user_address").loc[got["user_address"], M.FEATURES].to_numpy()
