@@ -276,7 +276,13 @@ def stream_whale_alerts(stream: DataFrame, smart_users: DataFrame, sink: str, ch
                         min_notional: float = 1_000_000, available_now: bool = True) -> StreamingQuery:
     """Emit an alert row for every opening fill above ``min_notional`` by a
     smart wallet.  The file sink commits each batch once through its log, so
-    a restart from the checkpoint never repeats an alert."""
+smart wallet.  The file sink commits each batch once through its log, so
+    a restart from the checkpoint never repeats an alert.
+
+    The state of known alerts is small, and every batch opens and stores each
+    of its partitions.  So a new stream gets one per core at most; a restarted
+    one keeps the number it began with.
+    """
     n = notional()
     alerts = (stream.filter(starts("dir", "Open") & (n > min_notional))
                     .join(smart_users.select("user_address"), "user_address", "left_semi"))
@@ -286,7 +292,13 @@ def stream_whale_alerts(stream: DataFrame, smart_users: DataFrame, sink: str, ch
     writer = (alerts.writeStream.format("parquet").option("path", sink)
                     .option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    conf, partitions = stream.sparkSession.conf, "spark.sql.shuffle.partitions"
+    configured = conf.get(partitions)
+    conf.set(partitions, min(int(configured), stream.sparkSession.sparkContext.defaultParallelism))
+    try:
+        return writer.start()          # the stream keeps a copy of the settings
+    finally:
+        conf.set(partitions, configured)
 
 
 # Reference SQL (DuckDB): sessions from all distinct fills at once.

@@ -115,3 +115,18 @@ def test_a_batch_writes_its_coin_hours_together(spark):
     assert len(folders) == 2 and stored.count() == 41
     got = {(r.coin, r.hour.timestamp() // 3600): r.smart_long_volume for r in FS.read_smart_positions(spark, f"{root}/store").collect()}
     assert got == {(f"c{h % 3}", h): 4 if h == 4 else 2 for h in range(40)}
+
+
+def test_alert_state_has_a_partition_per_core_at_most(spark, sf001):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _land(spark, read_raw_fills(spark, sf001), f"{root}/landing", 1)
+    users = spark.createDataFrame([("w",)], "user_address string")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "150")
+    try:
+        FS.stream_whale_alerts(FS.open_fill_stream(spark, f"{root}/landing"), users, f"{root}/alerts", f"{root}/ckpt").awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "150"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    partitions = [p for p in Path(f"{root}/ckpt/state/0").iterdir() if p.name.isdigit()]
+    assert 0 < len(partitions) <= spark.sparkContext.defaultParallelism
