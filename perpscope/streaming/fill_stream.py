@@ -154,13 +154,12 @@ def joined_runs(runs: DataFrame, *within: str) -> DataFrame:
 
 
 def _daily_runs(fills: DataFrame) -> DataFrame:
-    """Runs of fills inside each UTC day.  Fills of one minute are joined by
-    the first aggregation, so the busiest wallet has few rows to sort."""
-    minutes = (fills.groupBy("user_address", day_start("time").alias("day"), F.floor(F.col("time") / 60_000).alias("minute"))
+    """Runs of fills inside each UTC day.  A coin's fills of one minute are
+    joined by the first aggregation, so the busiest wallet has few rows to sort."""
+    minutes = (fills.groupBy("user_address", day_start("time").alias("day"), F.floor(F.col("time") / 60_000).alias("minute"), "coin")
                     .agg(F.min("time").alias("start"), F.max("time").alias("end"), F.count(F.lit(1)).alias("fills"),
-                         F.collect_set("coin").alias("coins"), F.sum(notional()).alias("volume"),
-                         F.sum(amount("closed_pnl")).alias("realized_pnl")))
-    return joined_runs(minutes.drop("minute"), "day")
+                         F.sum(notional()).alias("volume"), F.sum(amount("closed_pnl")).alias("realized_pnl")))
+    return joined_runs(minutes.withColumn("coins", F.array_compact(F.array("coin"))).drop("minute", "coin"), "day")
 
 
 def stream_trading_sessions(spark: SparkSession, stream: DataFrame, store: str, checkpoint: str,

@@ -117,6 +117,15 @@ def test_a_batch_writes_its_coin_hours_together(spark):
     assert got == {(f"c{h % 3}", h): 4 if h == 4 else 2 for h in range(40)}
 
 
+def test_minutes_are_summed_without_sets_of_coins(spark):
+    rows = [{"tid": i, "side": "B", "time": t, "user_address": "w", "coin": c, "px": "2", "sz": "1", "closed_pnl": "1"}
+            for i, (t, c) in enumerate([(0, "a"), (10, "b"), (20, "a"), (90_000, "c"), (5_000_000, "a")])]
+    runs = FS._daily_runs(make_fills(spark, rows))
+    assert "partial_collect_set(coin#" not in runs._jdf.queryExecution().executedPlan().toString()
+    got = sorted((r.start, r.end, r.fills, sorted(r.coins), int(r.volume)) for r in runs.collect())
+    assert got == [(0, 90_000, 4, ["a", "b", "c"], 8), (5_000_000, 5_000_000, 1, ["a"], 2)]
+
+
 def test_alert_state_has_a_partition_per_core_at_most(spark, sf001):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     _land(spark, read_raw_fills(spark, sf001), f"{root}/landing", 1)
