@@ -8,22 +8,26 @@ or double counting rows.
 Rollup jobs use ``foreachBatch`` and keep two tables beside their results,
 both partitioned by day, of which a batch reads only the days it touches:
 
-* ``_keys``: the ``(tid, side)`` of all counted fills, by batch, and for fills
-  without a trade id a digest of all columns.  Copies of a fill have one
+* ``_keys``: the ``(tid, side)`` of all fills that arrived, by batch, and for
+  fills without a trade id a digest of all columns.  Copies of a fill have one
   time, so a repeat is looked up in its own day.
 * ``_totals``: sums that can be added up, twice a day at most.  A batch adds
   to the newest one that an earlier batch wrote and replaces the other.
 
 A batch that is replayed after a failure ignores what it wrote before, so it
 gives the same result.
+
+Batches are often small, and then most of a write is waiting for folders and
+for single tasks.  So writes that don't need each other run side by side.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import and_
+from functools import partial
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,12 +59,19 @@ def _replace_partitions(df: DataFrame, path: str, *cols: str) -> None:
        .option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path))
 
 
+def _side_by_side(spark: SparkSession, *jobs: Callable[[], None]) -> None:
+    """Run independent Spark jobs at once; the first error is raised."""
+    with ThreadPool(len(jobs)) as pool:
+        for run in [pool.apply_async(inheritable_thread_target(spark)(job)) for job in jobs]:
+            run.get()
+
+
 def _read_days(spark: SparkSession, path: str, schema: T.StructType | str, days: Sequence[int | None]) -> DataFrame:
     """The rows of some ``days``; folders of other days aren't even listed."""
     folders = [f"{path}/day={NO_DAY if day is None else day}" for day in days]
     there = [folder for folder in folders if path_exists(spark, folder)]
     if not there:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], schema).limit(0)      # known to be empty, so joins with it are left out
     return spark.read.schema(schema).option("basePath", path).parquet(*there)
 
 
@@ -88,8 +99,12 @@ def _add_up(spark: SparkSession, more: DataFrame, path: str, batch_id: int, days
 
 def _start_folding(spark: SparkSession, stream: DataFrame, store: str, checkpoint: str, available_now: bool,
                    sums: Callable[[DataFrame], DataFrame], publish: Callable[[DataFrame, DataFrame, int], None],
-                   merge: Callable[[DataFrame], DataFrame] = _summed) -> StreamingQuery:
-    """Run ``publish`` on the new totals of each batch's days, the batch's own sums and its number."""
+                   merge: Callable[[DataFrame], DataFrame] = _summed, keep_sums: bool = False) -> StreamingQuery:
+    """Run ``publish`` on the new totals of each batch's days, the batch's own sums and its number.
+
+    With ``keep_sums`` the batch's own sums stay in memory until it ends, for
+    a ``publish`` that reads them too.
+    """
     key_schema = "tid long, side string, unnamed string, day long, batch_id long"
 
     def fold(batch: DataFrame, batch_id: int) -> None:
@@ -101,18 +116,18 @@ def _start_folding(spark: SparkSession, stream: DataFrame, store: str, checkpoin
         # Trades are numbered in order, so the range skips most files of a day.
         counted = (_read_days(spark, f"{store}/_keys", key_schema, days)
                    .filter((F.col("batch_id") < batch_id) & (F.col("tid").between(low, high) | F.col("tid").isNull()))
-                   .select(*[F.col(c).alias(f"old_{c}") for c in FILL_KEY]))
-        known = reduce(and_, [F.col(c).eqNullSafe(F.col(f"old_{c}")) for c in FILL_KEY])
-        fills = (batch.withColumn("unnamed", unnamed_fill()).dropDuplicates(FILL_KEY)
-                      .join(counted, known, "left_anti").persist())
-        more = sums(fills).persist()
+                   .select(F.struct(*FILL_KEY).alias("fill")))
+        arrived = batch.withColumn("unnamed", unnamed_fill())
+        # Few fills are repeats, so they are dealt out once, by one column, and only then compared.
+        fills = arrived.withColumn("fill", F.struct(*FILL_KEY)).repartition("fill").dropDuplicates(["fill"])
+        more = sums(fills.join(counted, "fill", "left_anti"))
+        more = more.persist() if keep_sums else more
+        keys = arrived.select(*FILL_KEY, day_start("time").alias("day"), F.lit(batch_id).cast("long").alias("batch_id"))
         try:
-            _replace_partitions(fills.select(*FILL_KEY, day_start("time").alias("day"), F.lit(batch_id).cast("long").alias("batch_id")),
-                                f"{store}/_keys", "day", "batch_id")
-            publish(_add_up(spark, more, f"{store}/_totals", batch_id, days, merge), more, batch_id)
+            _side_by_side(spark, lambda: _replace_partitions(keys, f"{store}/_keys", "day", "batch_id"),
+                          lambda: publish(_add_up(spark, more, f"{store}/_totals", batch_id, days, merge), more, batch_id))
         finally:
             more.unpersist()
-            fills.unpersist()
 
     writer = stream.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
@@ -125,8 +140,8 @@ def stream_daily_rollups(spark: SparkSession, stream: DataFrame, store: str, che
     Each micro-batch rewrites only the day partitions it touched.
     """
     def publish(totals: DataFrame, _more: DataFrame, _batch_id: int) -> None:
-        for name, rollup in rollups_of(totals).items():
-            _replace_partitions(report(rollup), f"{store}/{name}", "day")
+        _side_by_side(spark, *[partial(_replace_partitions, report(rollup), f"{store}/{name}", "day")
+                               for name, rollup in rollups_of(totals).items()])
 
     return _start_folding(spark, stream, store, checkpoint, available_now, daily_totals, publish)
 
@@ -219,7 +234,7 @@ def stream_smart_positions(spark: SparkSession, stream: DataFrame, smart_users:
         _replace_partitions(positions, f"{store}/smart_money_positions", "batch_id")
 
     smart = stream.join(smart_users.select("user_address"), "user_address", "left_semi")
-    return _start_folding(spark, smart, store, checkpoint, available_now, _opened, publish)
+    return _start_folding(spark, smart, store, checkpoint, available_now, _opened, publish, keep_sums=True)
 
 
 SMART_POSITIONS_SCHEMA = ("coin string, hour_ms long, smart_long_volume decimal(38,10), "

@@ -117,6 +117,26 @@ def test_a_batch_writes_its_coin_hours_together(spark):
     assert got == {(f"c{h % 3}", h): 4 if h == 4 else 2 for h in range(40)}
 
 
+def _largest_stage(spark, query) -> int:
+    """Tasks of the largest stage that a stream ran."""
+    tracker = spark.sparkContext.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds}
+    return max(info.numTasks for info in map(tracker.getStageInfo, stages) if info and info.numCompletedTasks)
+
+
+def test_small_batches_take_few_tasks(spark, sf001):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _land(spark, read_raw_fills(spark, sf001), f"{root}/landing", 2)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "150")
+    try:
+        q = FS.stream_daily_rollups(spark, FS.open_fill_stream(spark, f"{root}/landing"), f"{root}/store", f"{root}/ckpt")
+        q.awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert _largest_stage(spark, q) < 150
+
+
 def test_minutes_are_summed_without_sets_of_coins(spark):
     rows = [{"tid": i, "side": "B", "time": t, "user_address": "w", "coin": c, "px": "2", "sz": "1", "closed_pnl": "1"}
             for i, (t, c) in enumerate([(0, "a"), (10, "b"), (20, "a"), (90_000, "c"), (5_000_000, "a")])]
