@@ -22,7 +22,7 @@ from perpscope.session import materialize
 
 FEATURES = ["log_volume", "maker_pct", "win_rate", "edge_bps", "net_pnl"]
 METRICS = ["fills", "volume", "pnl", "maker_pct", "win_rate", "edge", "sharpe", "fees"]
-TRADERS_PER_TASK = 50_000
+TRADERS_PER_TASK = 500_000     # 20 MB of vectors
 RUNS_AT_ONCE = 8
 
 

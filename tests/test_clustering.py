@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from perpscope import jobs
 from perpscope.operators import clustering as M
@@ -129,3 +130,16 @@ def test_correlations_match_numpy(spark):
         expected = None if "fees" in (a, b) else np.corrcoef(columns[a], columns[b])[0, 1]
         assert got[a, b] == (expected if expected is None else pytest.approx(expected, abs=1e-9))
     assert len(got) == 64 and M.metric_correlations(_profiles(spark, values[:10].tolist())).isEmpty()
+
+
+def test_many_traders_share_a_kmeans_task(spark):
+    values = [F.rand(i).alias(c) for i, c in enumerate(M.FEATURES)]
+    x = spark.range(0, 60_000, 1, 1).select(F.col("id").cast("string").alias("user_address"), *values)
+    spark.sparkContext.setJobGroup("many traders", "k-means on many traders")
+    try:
+        M.best_kmeans(x, [2], restarts=1, max_iter=3)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup("many traders") for s in tracker.getJobInfo(job).stageIds}
+    assert {info.numTasks for info in map(tracker.getStageInfo, stages) if info and info.numCompletedTasks} == {1}
