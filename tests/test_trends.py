@@ -99,3 +99,14 @@ def test_rings_equal_all_sets_of_trades(spark):
     found = rings.wash_trade_rings(make_fills(spark, fills)).collect()
     assert len(expected) > 20
     assert {(r.wallet_1, r.wallet_2, r.wallet_3): (r.trades, r.notional) for r in found} == {k: (len(v), 2 * len(v)) for k, v in expected.items()}
+
+
+def test_rings_meet_only_trades_around_their_time(spark):
+    hour = 3_600_000
+    rows = [("m", "n", T0 + h * hour) for h in range(200)]                # two market makers trade every hour
+    for i in range(20):                                                  # each guest trades with them in one hour
+        rows += [("n", f"w{i}", T0 + 10 * i * hour), (f"w{i}", "m", T0 + 10 * i * hour)]
+    trades = spark.createDataFrame([("ABC", *r) for r in rows], "coin string, seller string, buyer string, time long")
+    placed = rings.ring_trades(rings.ring_candidates(trades), trades)
+    assert placed.select(*rings.WALLETS).distinct().count() == 20
+    assert placed.count() <= 20 * (2 + 3)
