@@ -10,43 +10,47 @@ import numpy as np
 from tokenizers import Tokenizer
 
 CACHED_WORDS = 1_000_000
-
-
-class _WordIds(dict):
-    """Token ids by word, encoded on first use and forgotten when full."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self.tokenizer = tokenizer
-        self.numbers = list(range(tokenizer.get_vocab_size()))   # one object for each id
-
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        ids = self[word] = tuple(map(self.numbers.__getitem__, self.tokenizer.encode(word, add_special_tokens=False).ids))
-        return ids
+WORDS_AT_ONCE = 50_000
 
 
 class WordEncoder:
     """Token ids of whole texts, from a tokenizer that drops white space.
 
     Such a tokenizer never joins characters across a space, so a text's ids
-    are those of its words in turn and each distinct word is encoded once.
+    are those of its words in turn and each distinct word is encoded once,
+    together with the other new words of its text.
     ``definition`` is the content of the tokenizer's JSON file, which the
     driver reads once and ships, so executors need no copy of the file.
     """
 
     def __init__(self, definition: str):
-        tokenizer = Tokenizer.from_str(definition)
-        self._ids = _WordIds(tokenizer)
-        if tokenizer.encode("a b \n", add_special_tokens=False).ids != [*self._ids["a"], *self._ids["b"]]:
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._numbers = list(range(self._tokenizer.get_vocab_size()))   # one object for each id
+        self._ids: dict[str, tuple[int, ...]] = {}
+        if self._tokenizer.encode("a b \n", add_special_tokens=False).ids != [*self.encode("a"), *self.encode("b")]:
             raise ValueError("this tokenizer encodes white space; texts can't be encoded word by word")
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of ``text``; none for a null or blank text."""
         words = (text or "").replace("\n", " ").split(" ")
+        return np.concatenate([self._encode_words(words[at:at + WORDS_AT_ONCE]) for at in range(0, len(words), WORDS_AT_ONCE)])
+
+    def _encode_words(self, words: list[str]) -> np.ndarray:
+        if len(self._ids) >= CACHED_WORDS:
+            self._ids.clear()
+        if new := list(set(words).difference(self._ids)):
+            self._learn(new)
         return np.fromiter(chain.from_iterable(map(self._ids.__getitem__, words)), np.int32)
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode ``words`` as one text, whose ids belong to the word in which their characters begin."""
+        encoded = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        ids = list(map(self._numbers.__getitem__, encoded.ids))
+        begins = np.fromiter((begin for begin, _ in encoded.offsets), np.int64, len(ids))
+        ends = np.searchsorted(begins, np.cumsum([len(word) + 1 for word in words])).tolist()
+        for word, begin, end in zip(words, [0, *ends], ends):
+            self._ids[word] = tuple(ids[begin:end])
+
 
 @lru_cache(maxsize=1)
 def shared_encoder(definition: str) -> WordEncoder:

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from perpscope.llm import packing
+from perpscope.llm import packing, tokens
 from perpscope.llm.packing import closest_fill, pack_documents
 from perpscope.llm.sharding import LARGEST_KEY, SMALLEST_KEY, balanced_shards, find_splitters, write_shards
 from perpscope.llm.token_counts import token_length_histogram, truncated_total
@@ -28,6 +28,27 @@ def test_word_by_word_encoding_equals_whole_encoding(tokenizer):
         assert encoder.encode(text).tolist() == whole.encode(text or "", add_special_tokens=False).ids
 
 
+def test_new_words_of_a_text_are_encoded_together(monkeypatch, tokenizer):
+    whole, calls = Tokenizer.from_str(tokenizer), []
+
+    class Counted:
+        def encode(self, text, **options):
+            calls.append(text)
+            return whole.encode(text, **options)
+
+        def get_vocab_size(self):
+            return whole.get_vocab_size()
+
+    monkeypatch.setattr(tokens, "Tokenizer", SimpleNamespace(from_str=lambda _: Counted()))
+    encoder, text = WordEncoder(tokenizer), " ".join(words(500, 8))
+    calls.clear()
+    expected = whole.encode(text, add_special_tokens=False).ids
+    assert encoder.encode(text).tolist() == encoder.encode(text).tolist() == expected and len(calls) == 1
+    monkeypatch.setattr(tokens, "WORDS_AT_ONCE", 70)
+    monkeypatch.setattr(tokens, "CACHED_WORDS", 100)
+    assert WordEncoder(tokenizer).encode(text).tolist() == expected
+
+
 def test_histogram_answers_every_limit(make_docs, tokenizer):
     docs = make_docs(*enumerate(TEXTS + ["same words here"] * 3))
     encoder = WordEncoder(tokenizer)
