@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_right, insort
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -60,21 +60,25 @@ class Pool:
     """Pieces that wait for a sequence, by length."""
 
     by_length: dict[int, deque[Piece]] = field(default_factory=dict)
+    counts: dict[int, int] = field(default_factory=dict)
     lengths: list[int] = field(default_factory=list)
     tokens: int = 0
 
     def add(self, piece: Piece) -> None:
         if (n := len(piece.ids)) not in self.by_length:
             self.by_length[n] = deque()
+            self.counts[n] = 0
             insort(self.lengths, n)
         self.by_length[n].append(piece)
+        self.counts[n] += 1
         self.tokens += n
 
     def take(self, length: int) -> Piece:
         pieces = self.by_length[length]
         piece = pieces.popleft()
+        self.counts[length] -= 1
         if not pieces:
-            del self.by_length[length]
+            del self.by_length[length], self.counts[length]
             self.lengths.remove(length)
         self.tokens -= length
         return piece
@@ -87,8 +91,7 @@ class Pool:
         """
         sequence = [self.take(self.lengths[-1])]
         room = capacity - len(sequence[0].ids)
-        counts = {n: len(pieces) for n, pieces in self.by_length.items() if n <= room}
-        for length, n in closest_fill(counts, self.lengths, room).items():
+        for length, n in closest_fill(self.counts, self.lengths, room).items():
             sequence += [self.take(length) for _ in range(n)]
             room -= n * length
         if room > slack and self.lengths:
@@ -99,7 +102,9 @@ class Pool:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 1,
-                   waiting_tokens: int = 2_000_000, slack: int = 4, order: Sequence[Column] = ()) -> DataFrame:
+                   waiting_tokens: int = 2_000_000, slack: int = 4, order: Sequence[Column] = (),
+                   result: Callable[[pa.RecordBatch], pa.RecordBatch] = lambda pieces: pieces,
+                   schema: str = PIECES) -> DataFrame:
     """Pack documents into sequences of at most ``capacity`` tokens.
 
     Reads ``doc_id`` and ``text``; ``tokenizer`` is the content of a tokenizer
@@ -118,6 +123,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
     With ``order``, columns of ``docs``, the table is sorted by them first and
     sequence numbers follow that order: a piece is moved only as far as the
     ``waiting_tokens`` around it reach.
+
+    ``result`` turns a batch of these pieces into rows of ``schema`` in the
+    task that packed them, for callers who derive something from the token
+    ids and needn't move them.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, pool = shared_encoder(tokenizer), Pool()
@@ -135,8 +144,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
             next_id += 1
 
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = np.append(encoder.encode(text.as_py()), np.int32(end_id))
+            for doc_id, text_ids in zip(batch.column("doc_id").to_pylist(), encoder.encode_each(batch.column("text"))):
+                ids = np.append(text_ids, np.int32(end_id))
                 whole = len(ids) - len(ids) % capacity
                 for at in range(0, whole, capacity):
                     put([Piece(doc_id, at, len(ids), ids[at:at + capacity])])
@@ -147,15 +156,15 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
                     while pool.tokens > waiting_tokens // 2:
                         put(pool.next_sequence(capacity, slack))
                 if size > waiting_tokens:
-                    yield _piece_batch(done)
+                    yield result(_piece_batch(done))
                     done, size = [], 0
         while pool.lengths:
             put(pool.next_sequence(capacity, slack))
-        yield _piece_batch(done)
+        yield result(_piece_batch(done))
 
     if order:
         docs = docs.repartitionByRange(*order).sortWithinPartitions(*order)
-    return docs.select("doc_id", "text").mapInArrow(pack, PIECES)
+    return docs.select("doc_id", "text").mapInArrow(pack, schema)
 
 
 def _piece_batch(done: list[tuple[Piece, int, int]]) -> pa.RecordBatch:

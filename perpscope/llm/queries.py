@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -72,18 +71,15 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each run of a document's tokens lies in sequences of 2048, with a checksum."""
-    def checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("ids")
-            values, ends = ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()
-            crc = np.array([zlib.crc32(values[a:b]) for a, b in zip(ends[:-1], ends[1:])], np.int64)
-            kept = batch.drop_columns(["ids"])
-            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(crc)], [*kept.schema.names, "ids_crc32"])
-
-    pieces = pack_documents(read_table(spark, folder, "documents"), word_tokenizer())
-    columns = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset"]
-    return (pieces.mapInArrow(checksums, ", ".join(f"{c} long" for c in [*columns, "ids_crc32"]))
-                  .select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"))
+    def checksums(pieces: pa.RecordBatch) -> pa.RecordBatch:
+        ids = pieces.column("ids")
+        values, ends = ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()
+        crc = np.array([zlib.crc32(values[a:b]) for a, b in zip(ends[:-1], ends[1:])], np.int64)
+        return pieces.append_column("ids_crc32", pa.array(crc)).select(columns)
+
+    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    return pack_documents(read_table(spark, folder, "documents"), word_tokenizer(),
+                          result=checksums, schema=", ".join(f"{c} long" for c in columns))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

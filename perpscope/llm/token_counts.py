@@ -32,7 +32,7 @@ def token_length_histogram(docs: DataFrame, tokenizer: str) -> DataFrame:
         encoder = shared_encoder(tokenizer)
         counts: Counter[int] = Counter()
         for batch in batches:
-            counts.update(len(encoder.encode(text.as_py())) for text in batch.column("text"))
+            counts.update(map(len, encoder.encode_each(batch.column("text"))))
         yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.int64()), pa.array(list(counts.values()), pa.int64())],
                                          ["tokens", "documents"])
 

@@ -49,6 +49,18 @@ def test_new_words_of_a_text_are_encoded_together(monkeypatch, tokenizer):
     assert WordEncoder(tokenizer).encode(text).tolist() == expected
 
 
+def test_texts_of_a_batch_share_a_call_for_new_words(monkeypatch, tokenizer):
+    encoder, learnt, learn = WordEncoder(tokenizer), [], WordEncoder._learn
+    monkeypatch.setattr(WordEncoder, "_learn", lambda self, new: (learnt.append(new), learn(self, new)))
+    expected = [WordEncoder(tokenizer).encode(text).tolist() for text in TEXTS]
+    learnt.clear()
+    assert [ids.tolist() for ids in encoder.encode_each(pa.array(TEXTS))] == expected and len(learnt) == 1
+    monkeypatch.setattr(tokens, "BYTES_AT_ONCE", 100)
+    monkeypatch.setattr(tokens, "NEW_WORDS_AT_ONCE", 7)
+    assert [ids.tolist() for ids in WordEncoder(tokenizer).encode_each(pa.array(TEXTS))] == expected
+    assert not list(encoder.encode_each(pa.array([], pa.string())))
+
+
 def test_histogram_answers_every_limit(make_docs, tokenizer):
     docs = make_docs(*enumerate(TEXTS + ["same words here"] * 3))
     encoder = WordEncoder(tokenizer)
@@ -98,6 +110,15 @@ def test_packed_pieces_restore_every_document(make_docs, tokenizer):
     assert pack_documents(make_docs(), tokenizer).isEmpty()
 
 
+def test_pieces_are_summed_up_in_the_task_that_packs_them(make_docs, tokenizer):
+    def last_ids(pieces):
+        return pa.RecordBatch.from_pydict({"doc_id": pieces.column("doc_id"), "last": [ids[-1] for ids in pieces.column("ids").to_pylist()]})
+
+    docs = make_docs(*enumerate(TEXTS)).coalesce(1)
+    got = pack_documents(docs, tokenizer, result=last_ids, schema="doc_id long, last long").collect()
+    assert sorted(map(tuple, got)) == sorted((p.doc_id, p.ids[-1]) for p in pack_documents(docs, tokenizer).collect())
+
+
 def test_shards_are_equal_in_bytes_and_gapless(make_docs, spark, tmp_path):
     rows = [(i, "ab" * (i % 50)) for i in range(3000)] + [(5000 + i, "hot text") for i in range(1500)] + [(None, None), (7, "é"), (7, "é")]
     sharded = balanced_shards(make_docs(*rows), 8)
